@@ -16,7 +16,8 @@ def spark():
         master="local[4]", app_name="eventide-tests",
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.default.parallelism": "8",
-              "spark.driver.memory": "4g"})
+              "spark.driver.memory": "4g",
+              "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
