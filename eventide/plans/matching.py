@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from eventide.operators import joins
 from eventide.operators.records import encode_orders
 from eventide.plans.messages import purchases, users
+from eventide.plans.sqlparts import (
+    DECODED_PURCHASES_SQL, DECODED_USERS_SQL, VALID_PURCHASES_SQL, VALID_USERS_SQL,
+    with_ctes)
 
 # Tags written on every audit record when the caller gives none.
 DEFAULT_AUDIT_TAGS = {
@@ -52,3 +55,43 @@ def order_audit_records(spark: SparkSession, data_dir: str,
     """One audit record per transport order."""
     orders = transport_orders_job(spark, data_dir, clock)
     return joins.audit_records(orders, tags or DEFAULT_AUDIT_TAGS, clock)
+
+
+# Reference SQL (DuckDB) for the clock-free matching jobs above.
+
+_BOTH = with_ctes(DECODED_USERS_SQL, VALID_USERS_SQL, DECODED_PURCHASES_SQL,
+                  VALID_PURCHASES_SQL)
+
+USER_ORDER_COUNTS_SQL = _BOTH + """
+SELECT u.uid, u.user_messages, p.purchase_messages, u.user_messages * p.purchase_messages AS orders
+FROM (SELECT id AS uid, count(*) AS user_messages FROM users GROUP BY id) u
+JOIN (SELECT uid, count(*) AS purchase_messages FROM purchases GROUP BY uid) p USING (uid)"""
+
+_FIRSTS = _BOTH.rstrip("\n") + """,
+first_user AS (
+  SELECT id AS uid, address FROM (SELECT *, row_number() OVER (PARTITION BY id
+      ORDER BY "timestamp", "partition", "offset") AS rn FROM users) WHERE rn = 1),
+first_purchase AS (
+  SELECT uid, product FROM (SELECT *, row_number() OVER (PARTITION BY uid
+      ORDER BY "timestamp", "partition", "offset") AS rn FROM purchases) WHERE rn = 1)
+"""
+
+FIRST_ORDER_PER_USER_SQL = _FIRSTS + """
+SELECT uid, address, product FROM first_user JOIN first_purchase USING (uid)"""
+
+FIRST_MATCH_ORDERS_SQL = _FIRSTS.rstrip("\n") + """,
+msgs AS (
+  SELECT id AS uid, topic, "partition", "offset", "timestamp" FROM users
+  UNION ALL SELECT uid, topic, "partition", "offset", "timestamp" FROM purchases),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY uid
+      ORDER BY "timestamp", topic, "partition", "offset") AS rn FROM msgs),
+starts AS (
+  SELECT uid, greatest(min(rn) FILTER (WHERE topic = 'users'),
+                       min(rn) FILTER (WHERE topic = 'purchases')) AS start
+  FROM ranked GROUP BY uid)
+SELECT r.topic AS trigger_topic, r."partition" AS trigger_partition,
+       r."offset" AS trigger_offset, r.uid, fu.address, fp.product
+FROM ranked r JOIN starts s USING (uid) JOIN first_user fu USING (uid)
+JOIN first_purchase fp USING (uid)
+WHERE s.start IS NOT NULL AND r.rn >= s.start"""

@@ -15,6 +15,9 @@ from eventide.operators.windows import repair_order_times as _repair
 from eventide.schemas import USER_FIELDS
 from eventide.session import ensure_utc
 from eventide.sources import read_topic_table
+from eventide.plans.sqlparts import (
+    DECODED_ORDERS_SQL, DECODED_PURCHASES_SQL, DECODED_USERS_SQL, VALID_ORDERS_SQL,
+    VALID_PURCHASES_SQL, VALID_USERS_SQL, iso_text_sql, with_ctes)
 
 USERS, PURCHASES, ORDERS = "user_topic", "purchase_topic", "order_topic"
 
@@ -102,3 +105,61 @@ def latest_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
     u = users(spark, data_dir)
     return latest_by(u, ["id"], F.struct("timestamp", "partition", "offset"),
                      ["partition", "offset", *USER_FIELDS[1:]])
+
+
+# Reference SQL (DuckDB) over the topic tables, one statement per job above.
+
+DECODE_USER_MESSAGES_SQL = with_ctes(DECODED_USERS_SQL, VALID_USERS_SQL) + """
+SELECT "partition", "offset", id, first_name, last_name, email, gender, ip_address, address
+FROM users"""
+
+USER_MESSAGE_REJECTS_SQL = with_ctes(DECODED_USERS_SQL) + """
+SELECT "partition", "offset", text AS value, reason FROM users_checked WHERE reason IS NOT NULL"""
+
+DECODE_PURCHASE_MESSAGES_SQL = with_ctes(DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL) + """
+SELECT "partition", "offset", uid, credit_card, invoice_address, price, product, ts, amount
+FROM purchases"""
+
+PURCHASE_MESSAGE_REJECTS_SQL = with_ctes(DECODED_PURCHASES_SQL) + """
+SELECT "partition", "offset", text AS value, reason FROM purchases_checked
+WHERE reason IS NOT NULL"""
+
+DECODE_ORDER_MESSAGES_SQL = with_ctes(DECODED_ORDERS_SQL, VALID_ORDERS_SQL) + """
+SELECT "partition", "offset", uid, address, product, ts FROM orders"""
+
+DISPLAY_USERS_SQL = with_ctes(DECODED_USERS_SQL, VALID_USERS_SQL) + """
+SELECT "partition", "offset",
+  'User{id=' || CAST(id AS VARCHAR) || ', first_name=''' || first_name
+  || ''', last_name=''' || last_name || ''', email=''' || email || ''', gender=''' || gender
+  || ''', ip_address=''' || ip_address || ''', address=''' || address || '''}' AS text
+FROM users"""
+
+_CARD = "CAST(abs(credit_card) AS VARCHAR)"
+DISPLAY_PURCHASES_SQL = with_ctes(DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL) + f"""
+SELECT "partition", "offset",
+  'Order{{uid=' || CAST(uid AS VARCHAR) || ', credit_card='''
+  || (CASE WHEN credit_card < 0 THEN '-' ELSE '' END)
+  || (CASE WHEN length({_CARD}) > 4 THEN repeat('*', length({_CARD}) - 4) || right({_CARD}, 4)
+      ELSE {_CARD} END)
+  || ''', invoice_address=''' || invoice_address || ''', price=''' || price
+  || ''', product=''' || product || ''', timestamp=' || {iso_text_sql('ts')} || '}}' AS text
+FROM purchases"""
+
+DISPLAY_TRANSPORT_ORDERS_SQL = with_ctes(DECODED_ORDERS_SQL, VALID_ORDERS_SQL) + f"""
+SELECT "partition", "offset",
+  'transportOrder{{uid=' || CAST(uid AS VARCHAR) || ', address=''' || address
+  || ''', product=''' || product || ''', timestamp=' || {iso_text_sql('ts')} || '}}' AS text
+FROM orders"""
+
+REPAIR_ORDER_TIMES_SQL = with_ctes(DECODED_ORDERS_SQL, VALID_ORDERS_SQL) + """
+SELECT "partition", "offset", uid, ts,
+  CASE WHEN year(ts) > 9999 THEN make_timestamp((epoch_us(ts) // 1000000) * 1000) ELSE ts END
+    AS corrected_ts,
+  year(ts) > 9999 AS repaired
+FROM orders"""
+
+LATEST_USER_RECORDS_SQL = with_ctes(DECODED_USERS_SQL, VALID_USERS_SQL) + """
+SELECT id, "partition", "offset", first_name, last_name, email, gender, ip_address, address
+FROM (SELECT *, row_number() OVER (PARTITION BY id
+        ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn FROM users)
+WHERE rn = 1"""

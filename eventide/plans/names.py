@@ -17,6 +17,7 @@ from eventide.operators.scan import HOT_ROWS, LineChunks
 from eventide.operators.windows import hour_bucket, tumbling_counts
 from eventide.session import ensure_utc
 from eventide.sources import read_line_table
+from eventide.plans.sqlparts import utc_sql, window_start_sql
 
 NAMES = "name_lines"
 LINE_ORDER = ["file_name", "line_no"]
@@ -81,3 +82,34 @@ def windowed_name_count(spark: SparkSession, data_dir: str,
     out = tumbling_counts(lines, ["key"], "arrived", length)
     return out.select("key", "window_start", "window_end", "count",
                       count_text(F.col("key"), F.col("count")).alias("text"))
+
+
+# Reference SQL (DuckDB) over name_lines, one statement per job above.
+
+COPY_TEXT_LINES_SQL = "SELECT file_name, line_no, value FROM name_lines"
+
+NAME_LINES_HOURLY_FOLDERS_SQL = f"""
+SELECT strftime({utc_sql('arrived')}, '%Y-%m-%d--%H') AS bucket, file_name, line_no, value
+FROM name_lines"""
+
+RUNNING_NAME_COUNT_SQL = """
+SELECT file_name, line_no, value AS key, count, value || CAST(count AS VARCHAR) AS text
+FROM (SELECT *, count(*) OVER (PARTITION BY value ORDER BY file_name, line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+      FROM name_lines)"""
+
+NAME_TOTALS_SQL = "SELECT value AS key, count(*) AS count FROM name_lines GROUP BY value"
+
+NAME_MILESTONES_SQL = """
+SELECT key, n, n AS total, key || CAST(n AS VARCHAR) AS text
+FROM (SELECT value AS key, count(*) OVER (PARTITION BY value ORDER BY file_name, line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+      FROM name_lines)
+WHERE n % 5 = 0"""
+
+WINDOWED_NAME_COUNT_SQL = f"""
+SELECT key, window_start, window_start + INTERVAL 20 SECOND AS window_end, count,
+       key || CAST(count AS VARCHAR) AS text
+FROM (SELECT value AS key, {window_start_sql(utc_sql('arrived'), 20)} AS window_start,
+             count(*) AS count
+      FROM name_lines GROUP BY 1, 2)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.keyed import key_totals
 from eventide.operators.tokens import parity
 from eventide.sources import read_line_table
+from eventide.plans.sqlparts import int_sql
 
 NUMBERS = "number_lines"
 
@@ -34,3 +35,13 @@ def parity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_parity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_totals(parity_split_numbers(spark, data_dir).select("label"), ["label"])
+
+
+# Reference SQL (DuckDB) over number_lines, one statement per job above.
+
+PARITY_SPLIT_NUMBERS_SQL = f"""
+SELECT line_id, n, CASE WHEN n % 2 = 0 THEN 'even' ELSE 'odd' END AS label
+FROM (SELECT line_id, {int_sql('value')} AS n FROM number_lines) WHERE n IS NOT NULL"""
+
+NUMBER_PARITY_COUNTS_SQL = f"""
+SELECT label, count(*) AS count FROM ({PARITY_SPLIT_NUMBERS_SQL}) GROUP BY label"""

@@ -15,6 +15,8 @@ from eventide.operators.keyed import (
 from eventide.operators.scan import HOT_ROWS, TimeChunks
 from eventide.operators.windows import split_late, tumbling_counts
 from eventide.plans.messages import purchases
+from eventide.plans.sqlparts import (
+    DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL, window_start_sql, with_ctes)
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 BY_BROKER_TIME = TimeChunks("timestamp")
@@ -109,3 +111,69 @@ def late_purchase_rows(spark: SparkSession, data_dir: str,
     """The purchases dropped as late, with the watermark that closed their window."""
     return _late_split(spark, data_dir, length).where(F.col("late")).select(
         "partition", "offset", "uid", "ts", "window_end", "watermark")
+
+
+# Reference SQL (DuckDB) over the purchase topic, one statement per job above.
+
+_PURCHASES = with_ctes(DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL)
+_RUNNING = _PURCHASES.rstrip("\n") + """,
+running AS (
+  SELECT *, count(*) OVER w AS running_count, sum(amount) OVER w AS running_total
+  FROM purchases
+  WINDOW w AS (PARTITION BY uid ORDER BY "timestamp", "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+PURCHASE_RUNNING_SPEND_SQL = _RUNNING + """
+SELECT "partition", "offset", uid, running_count, running_total FROM running"""
+
+PURCHASE_SPEND_MILESTONES_SQL = _RUNNING + """
+SELECT uid, running_count AS n, running_total AS total FROM running WHERE running_count % 5 = 0"""
+
+PRODUCT_PURCHASE_COUNTS_SQL = _PURCHASES + """
+SELECT product, count(*) AS purchases, sum(amount) AS total FROM purchases GROUP BY product"""
+
+DAILY_USER_SPEND_SQL = _PURCHASES + """
+SELECT uid, CAST(ts AS DATE) AS day, count(*) AS purchases, sum(amount) AS total
+FROM purchases GROUP BY uid, CAST(ts AS DATE)"""
+
+_WINDOWS = _RUNNING.rstrip("\n") + """,
+windows AS (
+  SELECT uid, (running_count - 1) // 10 AS window_no, sum(amount) / 10.0 AS average
+  FROM running GROUP BY uid, (running_count - 1) // 10 HAVING count(*) = 10)
+"""
+
+PURCHASE_COUNT_WINDOW_AVERAGES_SQL = _WINDOWS + """
+SELECT uid, window_no, average FROM windows"""
+
+LATEST_USER_AVERAGE_SQL = _WINDOWS + """
+SELECT CAST(uid AS BIGINT) AS uid, arg_max(average, window_no) AS average
+FROM windows GROUP BY uid"""
+
+PURCHASE_TIME_WINDOW_AVERAGE_SQL = _PURCHASES + f"""
+SELECT uid, {window_start_sql('ts', 3600)} AS window_start,
+  {window_start_sql('ts', 3600)} + INTERVAL 1 HOUR AS window_end,
+  count(*) AS purchases, sum(amount) AS total, sum(amount) / count(*) AS average
+FROM purchases GROUP BY uid, {window_start_sql('ts', 3600)}"""
+
+PRODUCT_WINDOW_COUNTS_SQL = _PURCHASES + f"""
+SELECT product, {window_start_sql('ts', 20)} AS window_start,
+  {window_start_sql('ts', 20)} + INTERVAL 20 SECOND AS window_end, count(*) AS count
+FROM purchases GROUP BY product, {window_start_sql('ts', 20)}"""
+
+_LATENESS = _PURCHASES.rstrip("\n") + f""",
+tagged AS (
+  SELECT *, {window_start_sql('ts', 2)} AS window_start,
+    {window_start_sql('ts', 2)} + INTERVAL 2 SECOND AS window_end,
+    max(ts) OVER (ORDER BY "timestamp", "partition", "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM purchases)
+"""
+
+PURCHASE_WINDOW_PASSTHROUGH_SQL = _LATENESS + """
+SELECT "partition", "offset", uid, product, ts, window_start, window_end FROM tagged
+WHERE watermark IS NULL OR watermark < window_end"""
+
+LATE_PURCHASE_ROWS_SQL = _LATENESS + """
+SELECT "partition", "offset", uid, ts, window_end, watermark FROM tagged
+WHERE watermark >= window_end"""
