@@ -69,3 +69,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpoint_location(spark: SparkSession, name: str) -> str:
     """A new, unique checkpoint folder for a streaming query called ``name``."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Stateful stream processors run in Python workers, which import the
+    package.  When it is not installed on the workers (as with a source
+    checkout), it is zipped once per application and added with
+    ``addPyFile``, the programmatic form of ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="eventide-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "eventide"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
