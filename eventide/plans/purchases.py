@@ -177,3 +177,9 @@ WHERE watermark IS NULL OR watermark < window_end"""
 LATE_PURCHASE_ROWS_SQL = _LATENESS + """
 SELECT "partition", "offset", uid, ts, window_end, watermark FROM tagged
 WHERE watermark >= window_end"""
+
+# The averages table after the upsert: untouched rows, then each user's latest.
+PURCHASE_AVERAGES_UPSERT_SQL = f"""
+WITH latest AS ({LATEST_USER_AVERAGE_SQL})
+SELECT uid, average FROM averages WHERE uid NOT IN (SELECT uid FROM latest)
+UNION ALL SELECT uid, average FROM latest"""
