@@ -31,6 +31,10 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # An integer written as an optional sign and one or more Unicode decimal digits.
 INTEGER_PATTERN = r"^[+-]?\p{Nd}+\z"
+ASCII_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+
+# The characters a Java-style trim removes, U+0000 to U+0020.
+_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 @lru_cache(maxsize=1)
@@ -49,8 +53,8 @@ def unicode_digit_map() -> tuple[str, str]:
 
 
 def java_trim(c: Column) -> Column:
-    """Remove characters up to U+0020 from both ends."""
-    return F.regexp_replace(c, TRIM_PATTERN, "")
+    """Remove characters up to U+0020 from both ends (a plain, regex-free trim)."""
+    return F.btrim(c, F.lit(_TRIM_CHARS))
 
 
 def split_fields(c: Column, sep: str = ",") -> Column:
@@ -59,9 +63,12 @@ def split_fields(c: Column, sep: str = ",") -> Column:
     ``a,,b,,`` gives ``[a, "", b]``; a text of only separators gives ``[]``;
     the empty text gives ``[""]``.  A null text gives null.
     """
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
     esc = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(c, f"(?:{esc})+\\z", "")
-    return (F.when(c.rlike(f"^(?:{esc})+\\z"), F.array().cast("array<string>"))
+    stripped = F.rtrim(c, F.lit(sep))
+    # Only separators: Java's split gives no field at all.
+    return (F.when((stripped == "") & (c != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, esc, -1)))
 
 
@@ -87,7 +94,9 @@ def parse_int(c: Column, bits: int = 32) -> Column:
     point and out-of-range values give null.
     """
     target = "int" if bits == 32 else "bigint"
-    return F.when(c.rlike(INTEGER_PATTERN), _ascii_digits(c).try_cast(target))
+    # ASCII digits are the common case; other decimal digits are mapped first.
+    return (F.when(c.rlike(ASCII_INTEGER_PATTERN), c.try_cast(target))
+            .when(c.rlike(INTEGER_PATTERN), _ascii_digits(c).try_cast(target)))
 
 
 def parse_decimal_text(c: Column) -> Column:

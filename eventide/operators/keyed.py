@@ -31,12 +31,13 @@ def count_text(key: Column, count: Column) -> Column:
 def running_totals(df: DataFrame, keys: list[str], order: list[str],
                    chunking: LineChunks | TimeChunks, value: str | None = None,
                    count_name: str = "running_count", total_name: str = "running_total",
-                   hot_rows: int = HOT_ROWS) -> DataFrame:
+                   hot_rows: int = HOT_ROWS, materialize: bool = False) -> DataFrame:
     """One output per input: the key's count (and sum of ``value``) so far."""
     aggs = {count_name: ("count", None)}
     if value is not None:
         aggs[total_name] = ("sum", value)
-    return keyed_scan(df, keys, order, aggs, chunking, hot_rows=hot_rows)
+    return keyed_scan(df, keys, order, aggs, chunking, hot_rows=hot_rows,
+                      materialize=materialize)
 
 
 def key_totals(df: DataFrame, keys: list[str], value: str | None = None,
@@ -51,20 +52,20 @@ def key_totals(df: DataFrame, keys: list[str], value: str | None = None,
 def milestones(df: DataFrame, keys: list[str], order: list[str],
                chunking: LineChunks | TimeChunks, value: str, every: int = 5,
                count_name: str = "n", total_name: str = "total",
-               hot_rows: int = HOT_ROWS) -> DataFrame:
+               hot_rows: int = HOT_ROWS, materialize: bool = False) -> DataFrame:
     """On a key's ``every``-th, 2*``every``-th, ... row, its cumulative sum.
 
     The count restarts after each milestone but the sum never does, so the
     totals keep growing.  A last run shorter than ``every`` emits nothing.
     """
     scanned = running_totals(df, keys, order, chunking, value, count_name,
-                             total_name, hot_rows=hot_rows)
+                             total_name, hot_rows=hot_rows, materialize=materialize)
     return scanned.where(F.col(count_name) % every == 0)
 
 
 def count_windows(df: DataFrame, keys: list[str], order: list[str],
                   chunking: LineChunks | TimeChunks, value: str, size: int = 10,
-                  hot_rows: int = HOT_ROWS) -> DataFrame:
+                  hot_rows: int = HOT_ROWS, materialize: bool = False) -> DataFrame:
     """Tumbling count windows: each run of ``size`` rows of a key.
 
     Returns ``keys, window_no, count, total, average`` for complete windows
@@ -73,7 +74,8 @@ def count_windows(df: DataFrame, keys: list[str], order: list[str],
     the same task after the scan, so partial aggregation shrinks the second
     shuffle about ``size``-fold.
     """
-    scanned = running_totals(df, keys, order, chunking, hot_rows=hot_rows)
+    scanned = running_totals(df, keys, order, chunking, hot_rows=hot_rows,
+                             materialize=materialize)
     windows = scanned.withColumn(
         "window_no", F.floor((F.col("running_count") - 1) / size).cast("bigint"))
     agg = (windows.groupBy(*keys, "window_no")

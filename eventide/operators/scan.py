@@ -9,14 +9,19 @@ the key's earlier chunks:
 1. ``stats``: rows per key (partial aggregation, small output).  Keys with
    more than ``hot_rows`` rows are hot.
 2. Rows of hot keys get a chunk number that rises with the order; other keys
-   stay whole.  The join with the hot-key table is broadcast by adaptive
-   execution when it is small and falls back to a skew-split sort-merge
-   join otherwise.
+   stay whole.  The hot-key table is broadcast: it has at most
+   ``rows / hot_rows`` rows (250 thousand for a trillion rows).
 3. One shuffle on ``(key, chunk)`` feeds a window that computes the running
    values inside each chunk.
 4. ``carry``: per hot chunk, the totals of the same key's earlier chunks,
-   from a partial aggregation of hot rows only.  It is joined back on
-   ``(key, chunk)``.
+   from a partial aggregation of hot rows only.  It is broadcast into the
+   window's stage, so the scanned rows are not shuffled again: it has one
+   row per chunk of a hot key, at most ``rows / chunk_rows`` plus one per
+   input file.
+
+With ``materialize`` the input is written once to the checkpoint folder
+first, so an expensive input (decoding raw messages, say) is computed once
+rather than once per branch.
 
 Only order-preserving chunkings are valid: every row of chunk c must precede
 every row of chunk c+1 of the same key.  Two are provided.
@@ -30,6 +35,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
+
 # Rows a key may have before it is split.
 HOT_ROWS = 1 << 22
 # Rows aimed at per chunk of a hot key.
@@ -83,7 +90,7 @@ _AGGS = {"count", "sum", "max", "min"}
 def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
                aggs: dict[str, tuple[str, Column | str | None]],
                chunking: LineChunks | TimeChunks, inclusive: bool = True,
-               hot_rows: int = HOT_ROWS) -> DataFrame:
+               hot_rows: int = HOT_ROWS, materialize: bool = False) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of
@@ -95,6 +102,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     for kind, _ in aggs.values():
         if kind not in _AGGS:
             raise ValueError(f"unsupported running aggregate {kind!r}")
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     cols = df.columns
     vals = {name: (kind, F.lit(1) if kind == "count" else
                    (F.col(c) if isinstance(c, str) else c))
@@ -106,6 +116,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
              .where(F.col("_key_rows") > hot_rows))
     hot = stats.select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)],
                        *[c for c in stats.columns if c.startswith("_")])
+    hot = F.broadcast(hot)
     if keys:
         cond = [df[k].eqNullSafe(hot[f"_hk{i}"]) for i, k in enumerate(keys)]
         data = df.join(hot, on=cond, how="left")
@@ -136,6 +147,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     # The first chunk of a key has nothing before it.
     carry = carry.where(reduce(lambda a, b: a | b,
                                [F.col(f"_c_{n}").isNotNull() for n in vals]))
+    carry = F.broadcast(carry)
     jcond = [local[k].eqNullSafe(carry[f"_ck{i}"]) for i, k in enumerate(part)]
     joined = local.join(carry, on=jcond, how="left")
     return joined.select(*cols, *[

@@ -35,7 +35,7 @@ def with_window(df: DataFrame, ts: str, length: str) -> DataFrame:
 def with_watermark_before(df: DataFrame, event_ts: str, arrival: list[str],
                           chunk_ts: str, lag_seconds: float = 0.0,
                           name: str = "watermark",
-                          chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                          chunk_rows: int = CHUNK_ROWS, materialize: bool = True) -> DataFrame:
     """Add the watermark each row meets: the highest earlier event time, minus a lag.
 
     Rows form one sequence in ``arrival`` order, whose first column
@@ -44,7 +44,8 @@ def with_watermark_before(df: DataFrame, event_ts: str, arrival: list[str],
     """
     scanned = keyed_scan(
         df, [], arrival, {"_wm_micros": ("max", F.unix_micros(F.col(event_ts)))},
-        TimeChunks(chunk_ts, rows=chunk_rows), inclusive=False, hot_rows=chunk_rows)
+        TimeChunks(chunk_ts, rows=chunk_rows), inclusive=False, hot_rows=chunk_rows,
+        materialize=materialize)
     lag = int(lag_seconds * 1_000_000)
     return scanned.withColumn(name, F.timestamp_micros(F.col("_wm_micros") - F.lit(lag))) \
         .drop("_wm_micros")

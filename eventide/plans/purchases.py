@@ -21,13 +21,17 @@ from eventide.plans.sqlparts import (
 ARRIVAL = ["timestamp", "partition", "offset"]
 BY_BROKER_TIME = TimeChunks("timestamp")
 
+# The scans below read the decoded purchases in three branches (hot keys,
+# in-chunk values, chunk totals); ``materialize=True`` decodes the raw
+# messages once into the checkpoint folder instead of once per branch.
+
 
 def purchase_running_spend(spark: SparkSession, data_dir: str,
                            hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per purchase with the user's purchase count and spend so far."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
     out = running_totals(p, ["uid"], ARRIVAL, BY_BROKER_TIME, value="amount",
-                         hot_rows=hot_rows)
+                         hot_rows=hot_rows, materialize=True)
     return out.select("partition", "offset", "uid", "running_count", "running_total")
 
 
@@ -36,7 +40,7 @@ def purchase_spend_milestones(spark: SparkSession, data_dir: str, every: int = 5
     """On every fifth purchase of a user, its cumulative spend, never reset."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
     out = milestones(p, ["uid"], ARRIVAL, BY_BROKER_TIME, "amount", every=every,
-                     hot_rows=hot_rows)
+                     hot_rows=hot_rows, materialize=True)
     return out.select("uid", "n", "total")
 
 
@@ -57,7 +61,7 @@ def purchase_count_window_averages(spark: SparkSession, data_dir: str, size: int
     """Average price of every complete run of ``size`` consecutive purchases per user."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
     wins = count_windows(p, ["uid"], ARRIVAL, BY_BROKER_TIME, "amount", size=size,
-                         hot_rows=hot_rows)
+                         hot_rows=hot_rows, materialize=True)
     return wins.select("uid", "window_no", "average")
 
 
