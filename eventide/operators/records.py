@@ -40,12 +40,23 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Append ``cols``, each evaluated exactly once per row.
+
+    Catalyst inlines a projected expression into every later reference and
+    into filters pushed below it, so an expensive parse referenced several
+    times would run several times.  A one-row generator is a barrier to
+    both: its expressions run once and later operators read its output.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def _parsed(topic: DataFrame) -> DataFrame:
-    text = utf8_text(F.col("value"))
     keep = [c for c in _POSITION if c in topic.columns]
-    return topic.select(*keep, text.alias("text"),
-                        split_fields(text).alias("_fields")).withColumn(
-        "_n", F.size("_fields"))
+    with_text = evaluate_once(topic.select(*keep, "value"),
+                              utf8_text(F.col("value")).alias("text")).drop("value")
+    split = evaluate_once(with_text, split_fields(F.col("text")).alias("_fields"))
+    return split.withColumn("_n", F.size("_fields"))
 
 
 # Users --------------------------------------------------------------------
@@ -58,11 +69,10 @@ def parse_user_messages(topic: DataFrame) -> DataFrame:
     """
     p = _parsed(topic)
     fields = F.col("_fields")
-    out = p.select(
-        *[c for c in p.columns if not c.startswith("_")],
-        parse_int(_field(fields, 0)).alias("id"),
-        *[_field(fields, i).alias(name) for i, name in enumerate(USER_FIELDS) if i > 0],
-        F.col("_n"))
+    out = evaluate_once(
+        p, parse_int(_field(fields, 0)).alias("id"),
+        *[_field(fields, i).alias(name) for i, name in enumerate(USER_FIELDS) if i > 0]
+    ).drop("_fields")
     reason = _first_failure([
         (F.col("text").isNull(), "null_value"),
         (F.col("_n") < 7, "too_few_fields"),
@@ -90,16 +100,14 @@ def parse_purchase_messages(topic: DataFrame) -> DataFrame:
     """
     p = _parsed(topic)
     fields = F.col("_fields")
-    out = p.select(
-        *[c for c in p.columns if not c.startswith("_")],
-        parse_int(_field(fields, 0)).alias("uid"),
+    out = evaluate_once(
+        p, parse_int(_field(fields, 0)).alias("uid"),
         parse_int(_field(fields, 1), bits=64).alias("credit_card"),
         _field(fields, 2).alias("invoice_address"),
         _field(fields, 3).alias("price"),
         _field(fields, 4).alias("product"),
         parse_instant(_field(fields, 5)).alias("ts"),
-        parse_money(_field(fields, 3)).alias("amount"),
-        F.col("_n"))
+        parse_money(_field(fields, 3)).alias("amount")).drop("_fields")
     reason = _first_failure([
         (F.col("text").isNull(), "null_value"),
         (F.col("_n") < 6, "too_few_fields"),
@@ -130,13 +138,11 @@ def parse_order_messages(topic: DataFrame) -> DataFrame:
     """
     p = _parsed(topic)
     fields = F.col("_fields")
-    out = p.select(
-        *[c for c in p.columns if not c.startswith("_")],
-        parse_int(_field(fields, 0)).alias("uid"),
+    out = evaluate_once(
+        p, parse_int(_field(fields, 0)).alias("uid"),
         _field(fields, 1).alias("address"),
         _field(fields, 2).alias("product"),
-        parse_instant(_field(fields, 3)).alias("ts"),
-        F.col("_n"))
+        parse_instant(_field(fields, 3)).alias("ts")).drop("_fields")
     reason = _first_failure([
         (F.col("text").isNull(), "null_value"),
         (F.col("_n") < 4, "too_few_fields"),

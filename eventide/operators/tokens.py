@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import (
-    INTEGER_PATTERN, is_number_literal, java_trim, parse_int, split_fields, utf16_length)
+    is_number_literal, java_trim, parse_int, split_fields, utf16_length)
+from eventide.operators.records import evaluate_once
 
 
 def comma_tokens(df: DataFrame, text: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def parity(df: DataFrame, text: str = "value") -> DataFrame:
 
     Adds ``n`` (null for an invalid line) and ``label``.
     """
-    n = F.when(F.col(text).rlike(INTEGER_PATTERN), parse_int(F.col(text)))
-    return df.withColumn("n", n).withColumn(
+    parsed = evaluate_once(df, parse_int(F.col(text)).alias("n"))
+    return parsed.withColumn(
         "label", F.when(F.col("n") % 2 == 0, F.lit("even"))
         .when(F.col("n").isNotNull(), F.lit("odd")))

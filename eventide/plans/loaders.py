@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import format_instant, join_fields, parse_instant_or_epoch, parse_int
-from eventide.operators.records import has_comma
+from eventide.operators.records import evaluate_once, has_comma
 from eventide.schemas import USER_FIELDS
 from eventide.session import ensure_utc
 from eventide.sources import csv_fields, is_blank, read_line_table
@@ -32,12 +32,13 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 def parse_user_csv(lines: DataFrame) -> DataFrame:
     """Every non-blank line with its typed user fields and ``reason`` (null if valid)."""
     f = F.col("_f")
-    parsed = (lines.where(~is_blank(F.col("value")))
-              .select("file_name", "line_no", F.col("value").alias("line"),
-                      csv_fields(F.col("value")).alias("_f"))
-              .select("file_name", "line_no", "line", F.size(f).alias("_n"),
-                      parse_int(F.get(f, 0)).alias("id"),
-                      *[F.get(f, i).alias(n) for i, n in enumerate(USER_FIELDS) if i > 0]))
+    split = evaluate_once(
+        lines.where(~is_blank(F.col("value"))).select(
+            "file_name", "line_no", F.col("value").alias("line")),
+        csv_fields(F.col("line")).alias("_f"))
+    parsed = evaluate_once(
+        split, F.size(f).alias("_n"), parse_int(F.get(f, 0)).alias("id"),
+        *[F.get(f, i).alias(n) for i, n in enumerate(USER_FIELDS) if i > 0]).drop("_f")
     reason = _first_failure([(F.col("_n") != 7, "field_count"),
                              (F.col("id").isNull(), "bad_id")])
     return parsed.withColumn("reason", reason).drop("_n")
@@ -47,15 +48,16 @@ def parse_purchase_csv(lines: DataFrame) -> DataFrame:
     """Every non-blank line with its typed purchase fields and ``reason``."""
     f = F.col("_f")
     card_text = F.get(f, 1)
-    parsed = (lines.where(~is_blank(F.col("value")))
-              .select("file_name", "line_no", F.col("value").alias("line"),
-                      csv_fields(F.col("value")).alias("_f"))
-              .select("file_name", "line_no", "line", F.size(f).alias("_n"),
-                      parse_int(F.get(f, 0)).alias("uid"),
-                      (card_text == "").alias("_no_card"),
-                      parse_int(card_text, bits=64).alias("credit_card"),
-                      *[F.get(f, i).alias(n) for i, n in zip((2, 3, 4), PURCHASE_TEXT)],
-                      parse_instant_or_epoch(F.get(f, 5)).alias("ts")))
+    split = evaluate_once(
+        lines.where(~is_blank(F.col("value"))).select(
+            "file_name", "line_no", F.col("value").alias("line")),
+        csv_fields(F.col("line")).alias("_f"))
+    parsed = evaluate_once(
+        split, F.size(f).alias("_n"), parse_int(F.get(f, 0)).alias("uid"),
+        (card_text == "").alias("_no_card"),
+        parse_int(card_text, bits=64).alias("credit_card"),
+        *[F.get(f, i).alias(n) for i, n in zip((2, 3, 4), PURCHASE_TEXT)],
+        parse_instant_or_epoch(F.get(f, 5)).alias("ts")).drop("_f")
     reason = _first_failure([
         (F.col("_n") != 6, "field_count"),
         (F.col("uid").isNull(), "bad_uid"),
