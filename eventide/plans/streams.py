@@ -26,7 +26,7 @@ from eventide.sinks.keyed import UpsertLog
 from eventide.sinks.topics import publish
 from eventide.sources import read_line_table, read_table, read_topic_table
 from eventide.streaming import transforms as T
-from eventide.streaming.runner import Feed, run_with_restarts, stage_in_order
+from eventide.streaming.runner import Feed, drain, stage_in_order
 
 PIECES = 4
 LINE_ORDER = ["file_name", "line_no"]
@@ -65,20 +65,16 @@ def run_fed_stream(spark: SparkSession, name: str, table: DataFrame, order: list
     query = None
     try:
         for i, piece in enumerate(staged):
-            if query is None:
-                query = run_with_restarts(start, until_idle=False)
             feed.add(piece)
-            query.processAllAvailable()
+            query = drain(query, start)
             if stop_after is not None and i + 1 == stop_after:
                 query.stop()
                 query = None
         if closing is not None:
-            if query is None:
-                query = run_with_restarts(start, until_idle=False)
             feed.add(closing)
-            query.processAllAvailable()
+            query = drain(query, start)
             # One more trigger lets the advanced watermark close the last windows.
-            query.processAllAvailable()
+            query = drain(query, start)
     finally:
         if query is not None:
             query.stop()
@@ -234,35 +230,36 @@ def order_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     table.write_base(read_table(spark, data_dir, "averages").select("uid", "average"))
     orders_out = os.path.join(work, "orders")
 
-    def start_all():
+    def start_orders():
         stream = feed.stream()
         users = records.user_messages(stream.where(F.col("topic") == "users"))
         purchases = records.purchase_messages(stream.where(F.col("topic") == "purchases"))
         orders = T.orders_between_streams(users, purchases).withColumn(
             "value", records.encode_orders("order_time"))
-        q1 = (orders.writeStream.format("parquet")
-              .option("checkpointLocation", os.path.join(work, "ckpt-orders"))
-              .option("path", orders_out).start())
+        return (orders.writeStream.format("parquet")
+                .option("checkpointLocation", os.path.join(work, "ckpt-orders"))
+                .option("path", orders_out).trigger(processingTime="6 seconds").start())
+
+    def start_averages():
         windows, upsert = _averages_branch(
-            stream.where(F.col("topic") == "purchases"), table)
-        q2 = (windows.writeStream.option("checkpointLocation", os.path.join(work, "ckpt-avg"))
-              .foreachBatch(upsert).start())
-        return [q1, q2]
+            feed.stream().where(F.col("topic") == "purchases"), table)
+        return (windows.writeStream.option("checkpointLocation", os.path.join(work, "ckpt-avg"))
+                .foreachBatch(upsert).trigger(processingTime="6 seconds").start())
 
-    queries = None
+    starts = [start_orders, start_averages]
+    queries = [None, None]
     try:
         for i, piece in enumerate(staged):
-            queries = queries or start_all()
             feed.add(piece)
-            for q in queries:
-                q.processAllAvailable()
+            queries = [drain(q, start) for q, start in zip(queries, starts)]
             if i + 1 == PIECES // 2:
                 for q in queries:
                     q.stop()
-                queries = None
+                queries = [None, None]
     finally:
-        for q in queries or []:
-            q.stop()
+        for q in queries:
+            if q is not None:
+                q.stop()
     return table.read(spark)
 
 

@@ -11,25 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_with_restarts(start: Callable[[], StreamingQuery], attempts: int = 3,
-                      delay: float = 0.1, until_idle: bool = True) -> StreamingQuery:
-    """Start a query and restart it from its checkpoint if it fails.
+def drain(query: StreamingQuery | None, start: Callable[[], StreamingQuery],
+          attempts: int = 3, delay: float = 0.1) -> StreamingQuery:
+    """Process all available input, restarting from the checkpoint on failure.
 
-    ``start`` must build the query on a fixed checkpoint location, so every
-    restart resumes where the last committed batch ended.  Gives up after
-    ``attempts`` restarts, ``delay`` seconds apart.
+    ``query`` may be None (not running yet).  A failed query is stopped and a
+    new one is started with ``start`` on the same checkpoint, ``delay``
+    seconds later, at most ``attempts`` times; batches it had committed are
+    not run again, and the failed batch is run again from its start.
     """
     for attempt in range(attempts + 1):
-        query = start()
+        if query is None:
+            query = start()
         try:
-            if until_idle:
-                query.processAllAvailable()
+            query.processAllAvailable()
             return query
         except Exception:
             try:
                 query.stop()
             except Exception:
                 pass
+            query = None
             if attempt == attempts:
                 raise
             time.sleep(delay)

@@ -46,3 +46,29 @@ def test_late_drop_stream_keeps_every_window_row_once(spark, small):
     assert got.count() == got.select("partition", "offset").distinct().count()
     valid = messages.decode_purchase_messages(spark, path).count()
     assert 0 < got.count() <= valid
+
+
+def test_failed_batch_is_retried_from_the_checkpoint(spark, small, tmp_path):
+    """A sink that fails once mid-run: the restart loses and repeats nothing."""
+    from eventide.plans.streams import run_fed_stream
+    from eventide.sinks.keyed import UpsertLog
+    from eventide.streaming.transforms import name_totals
+    path, con = small
+    lines = spark.read.parquet(os.path.join(path, "name_lines.parquet")).select(
+        "line_id", "file_name", "line_no", "value", "arrived")
+    flag = tmp_path / "failed-once"
+
+    def build(stream, checkpoint, out, trigger):
+        table = UpsertLog(out, ["key"], ["count"])
+
+        def write(batch, batch_id):
+            table.write_batch(batch, batch_id)
+            if batch_id == 2 and not flag.exists():
+                flag.write_text("x")
+                raise RuntimeError("injected failure after writing batch 2")
+        return (name_totals(stream).writeStream.outputMode("update")
+                .option("checkpointLocation", checkpoint).foreachBatch(write)
+                .trigger(**trigger).start())
+    out = run_fed_stream(spark, "retry_test", lines, ["file_name", "line_no"], build)
+    assert flag.exists()
+    assert_same(UpsertLog(out, ["key"], ["count"]).read(spark), con, names.NAME_TOTALS_SQL)
