@@ -52,10 +52,10 @@ def run_parity_split(spark: SparkSession, data_dir: str, output: str) -> None:
     """Write each label's numbers to ``output/<label>`` and bad lines to ``output/rejects``."""
     labelled = numbers.parity_split_numbers(spark, data_dir)
     (labelled.select("label", F.col("n").cast("string").alias("value"))
-     .write.mode("overwrite").partitionBy("label").text(os.path.join(output, "labelled")))
+     .write.partitionBy("label").text(os.path.join(output, "labelled")))
     for label in ("even", "odd"):
         write_lines(labelled.where(F.col("label") == label), "n", os.path.join(output, label))
-    numbers.parity_rejects(spark, data_dir).write.mode("overwrite").parquet(
+    numbers.parity_rejects(spark, data_dir).write.parquet(
         os.path.join(output, "rejects"))
 
 
@@ -75,7 +75,7 @@ def run_load_users(spark: SparkSession, data_dir: str, output: str,
     """Publish valid users to the ``users`` topic; set bad lines aside."""
     publish(loaders.load_users_to_topic(spark, data_dir), "value", "users", bootstrap_servers,
             os.path.join(output, "users"))
-    loaders.load_users_rejects(spark, data_dir).write.mode("overwrite").parquet(
+    loaders.load_users_rejects(spark, data_dir).write.parquet(
         os.path.join(output, "rejects"))
     if show:
         loaders.read_user_csv(spark, data_dir).show(truncate=False)
@@ -86,7 +86,7 @@ def run_load_purchases(spark: SparkSession, data_dir: str, output: str,
     """Publish valid purchases to the ``purchases`` topic; set bad lines aside."""
     publish(loaders.load_purchases_to_topic(spark, data_dir), "value", "purchases",
             bootstrap_servers, os.path.join(output, "purchases"))
-    loaders.load_purchases_rejects(spark, data_dir).write.mode("overwrite").parquet(
+    loaders.load_purchases_rejects(spark, data_dir).write.parquet(
         os.path.join(output, "rejects"))
 
 

@@ -22,6 +22,7 @@ from eventide.operators.keyed import latest_by
 from eventide.plans.matching import DEFAULT_AUDIT_TAGS
 from eventide.session import checkpoint_location, ensure_utc, ship_package
 from eventide.sinks.files import write_json_partitioned
+from eventide.sinks.batches import read_batches, write_batch
 from eventide.sinks.keyed import UpsertLog
 from eventide.sinks.topics import publish
 from eventide.sources import read_line_table, read_table, read_topic_table
@@ -204,8 +205,7 @@ def purchase_averages_upsert(spark: SparkSession, data_dir: str,
 
     def build(stream, checkpoint, out, trigger):
         table = UpsertLog(out, ["uid"], ["average"])
-        if not os.path.exists(os.path.join(out, "base")):
-            table.write_base(averages)
+        table.write_base(averages)
         windows, upsert = _averages_branch(stream, table)
         return (windows.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(upsert).trigger(**trigger).start())
@@ -310,20 +310,19 @@ def stream_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         def write(batch, batch_id):
             parsed = records.parse_purchase_messages(batch).persist()
             try:
-                parsed.where(F.col("reason").isNull()).select(
+                write_batch(parsed.where(F.col("reason").isNull()).select(
                     "partition", "offset", "uid", "credit_card", "invoice_address", "price",
-                    "product", "ts", "amount").write.mode("overwrite").parquet(
-                    os.path.join(out, "purchases", f"batch={batch_id}"))
-                parsed.where(F.col("reason").isNotNull()).select(
-                    "partition", "offset", F.col("text").alias("value"), "reason").write.mode(
-                    "overwrite").parquet(os.path.join(out, "rejects", f"batch={batch_id}"))
+                    "product", "ts", "amount"), os.path.join(out, "purchases"), batch_id)
+                write_batch(parsed.where(F.col("reason").isNotNull()).select(
+                    "partition", "offset", F.col("text").alias("value"), "reason"),
+                    os.path.join(out, "rejects"), batch_id)
             finally:
                 parsed.unpersist()
         return (stream.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(write).trigger(**trigger).start())
     out = run_fed_stream(spark, "purchase_ingest", _topic(spark, data_dir, "purchase_topic"),
                          ARRIVAL, build, stop_after=PIECES // 2)
-    return spark.read.parquet(os.path.join(out, "purchases")).drop("batch")
+    return read_batches(spark, os.path.join(out, "purchases"))
 
 
 def stream_purchase_windows_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:

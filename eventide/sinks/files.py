@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
-    """Write one UTF-8 text line per row from ``column``."""
+def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
+    """Write one UTF-8 text line per row from ``column`` into a new folder."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
@@ -31,7 +31,7 @@ def write_bucketed_lines(df: DataFrame, bucket: str, column: str, path: str) ->
     ``value`` afterwards.  Renames stay inside this job's own output folder.
     """
     (df.select(F.col(bucket), F.col(column).cast("string").alias("value"))
-     .repartition(bucket).write.mode("overwrite").partitionBy(bucket).text(path))
+     .repartition(bucket).write.partitionBy(bucket).text(path))
     jvm = df.sparkSession._jvm
     conf = df.sparkSession._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,11 +1,11 @@
 """Keyed tables written by upsert.
 
 ``UpsertLog`` keeps a keyed table as a base snapshot plus one folder of
-changed rows per micro-batch, named by the batch id.  Writing a batch again
-overwrites its own folder, so a replayed batch changes nothing.  Reading
-takes, per key, the row from the latest batch: a partial ``max_by``
-aggregation, so no key gathers in one task.  ``compact`` folds the changes
-into a new base.
+changed rows per micro-batch, named by the batch id (see
+``sinks.batches``): a replayed batch is not written twice and nothing is
+ever deleted.  Reading takes, per key, the row from the latest batch: a
+partial ``max_by`` aggregation, so no key gathers in one task.  ``compact``
+folds the changes into a new base.
 
 ``merge_into_jdbc`` is the same upsert against a database table: the batch
 is staged through Spark's JDBC writer and one ``MERGE`` statement applies it.
@@ -19,6 +19,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.sinks.batches import finished_paths, read_batches, write_batch
+
 BATCH_COL = "_batch"
 
 
@@ -37,23 +39,19 @@ class UpsertLog:
         return os.path.join(self.path, "base")
 
     def write_base(self, df: DataFrame) -> None:
-        """Set the table's starting contents."""
-        df.select(*self.keys, *self.values).write.mode("overwrite").parquet(self._base)
+        """Set the table's starting contents, once."""
+        write_batch(df.select(*self.keys, *self.values), self._base, -1)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Upsert one batch; its rows must have one row per key."""
-        out = os.path.join(self._changes, f"{BATCH_COL}={batch_id}")
-        df.select(*self.keys, *self.values).write.mode("overwrite").parquet(out)
+        write_batch(df.select(*self.keys, *self.values), self._changes, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table now: per key, the row of the latest batch that wrote it."""
         parts = []
-        if _exists(spark, self._base):
-            parts.append(spark.read.parquet(self._base).withColumn(
-                BATCH_COL, F.lit(-1).cast("bigint")))
-        if _exists(spark, self._changes):
-            parts.append(spark.read.parquet(self._changes).withColumn(
-                BATCH_COL, F.col(BATCH_COL).cast("bigint")))
+        for root in (self._base, self._changes):
+            if finished_paths(spark, root):
+                parts.append(read_batches(spark, root, batch_col=BATCH_COL))
         if not parts:
             raise FileNotFoundError(self.path)
         rows = parts[0]
@@ -69,12 +67,6 @@ class UpsertLog:
         return table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_statement(table: str, staging: str, keys: list[str], values: list[str]) -> str:
     """``MERGE`` of ``staging`` into ``table`` on ``keys``: update, else insert."""
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)

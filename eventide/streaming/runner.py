@@ -47,7 +47,7 @@ def stage_in_order(df: DataFrame, order: list[str], folder: str, pieces: int) ->
     """
     staged = os.path.join(folder, "staged")
     (df.repartitionByRange(pieces, *order).withColumn("_piece", F.spark_partition_id())
-     .write.mode("overwrite").partitionBy("_piece").parquet(staged))
+     .write.partitionBy("_piece").parquet(staged))
     spark = df.sparkSession
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(staged)
