@@ -108,3 +108,22 @@ def run_socket_copy(spark: SparkSession, host: str, port: int, checkpoint: str,
     if output:
         return writer.format("text").option("path", output).start()
     return writer.format("console").option("truncate", "false").start()
+
+
+def run_topic_relay_stream(spark: SparkSession, bootstrap_servers: str, checkpoint: str,
+                           source: str = "test", target: str = "test-out",
+                           show: bool = True):
+    """Relay a Kafka topic from its earliest offset to another, prefixing each message.
+
+    Each micro-batch is written to ``target`` without a key (at least once)
+    and, with ``show``, printed to the console.  Returns the running query.
+    """
+    from eventide.sources import read_kafka
+    relayed = relay.relay_messages(read_kafka(spark, bootstrap_servers, source))
+
+    def fan_out(batch, batch_id):
+        publish(batch, "value", target, bootstrap_servers)
+        if show:
+            print_lines(batch, "value")
+    return (relayed.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(fan_out).start())

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Remove a DataFrame's reliable checkpoint files once it is unreachable.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -91,7 +93,14 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
     import tempfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="eventide-pkg-")
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # A remote shared folder: build the archive on the driver for addPyFile
+        # to upload.
+        staging = tempfile.mkdtemp(prefix="eventide-pkg-")
+    else:
+        staging = os.path.join(root.removeprefix("file:"), f"pyfiles-{app}")
+        os.makedirs(staging, exist_ok=True)
     archive = shutil.make_archive(os.path.join(staging, "eventide"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
