@@ -4,9 +4,9 @@ Three semantics are offered:
 
 * ``transport_orders``: every pair of a user message and a purchase message
   with the same id (an inner equi-join with no time bound).
-* ``first_match_orders``: the match as the original order job coded it.  On
-  every arrival of an id's message, once both sides of the id exist, it emits
-  the id's first user with its first purchase.
+* ``first_match_orders``: on every arrival of an id's message, once both
+  sides of the id exist, the id's first user with its first purchase; later
+  addresses and products are never used.
 * ``first_order_per_user``: the distinct rows of the above, one per id.
 
 All are joins and aggregations.  The per-id side of each join has one row per
@@ -71,7 +71,7 @@ def first_order_per_user(users: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def first_match_orders(users: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The as-coded match: one row per message arriving once both sides exist.
+    """First-match orders: one row per message arriving once both sides exist.
 
     A message triggers when its arrival is at or after the later of the id's
     first user and first purchase; the row always carries the first address

@@ -40,7 +40,7 @@ def user_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_match_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The as-coded match: first user with first purchase, on every later arrival."""
+    """The first-match orders: first user with first purchase, on every later arrival."""
     return joins.first_match_orders(users(spark, data_dir), purchases(spark, data_dir))
 
 

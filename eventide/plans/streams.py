@@ -287,7 +287,7 @@ def stream_stream_transport_orders(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_first_match_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The as-coded first-user, first-purchase match on both topics as one stream."""
+    """The first-user, first-purchase match on both topics as one stream."""
     both = (_topic(spark, data_dir, "user_topic")
             .unionByName(_topic(spark, data_dir, "purchase_topic")))
 

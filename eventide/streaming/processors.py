@@ -112,7 +112,7 @@ class CountWindowProcessor(StatefulProcessor):
 
 
 class FirstMatchProcessor(StatefulProcessor):
-    """The as-coded user/purchase match on one stream of both topics.
+    """The first-user, first-purchase match on one stream of both topics.
 
     Input rows carry ``topic`` (``users`` or ``purchases``), ``partition``,
     ``offset``, ``timestamp``, ``address`` and ``product``.  State keeps only

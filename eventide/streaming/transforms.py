@@ -2,7 +2,7 @@
 
 Each takes streaming DataFrames and returns one, to be written by a sink.
 Aggregations and joins use Spark's own stateful operators; per-row running
-values, count windows and the as-coded match use the keyed processors.
+values, count windows and the first-match orders use the keyed processors.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def orders_between_streams(users: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def first_match_orders(users: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The as-coded match on two streams, keeping each id's first user and purchase."""
+    """First-match orders on two streams, keeping each id's first user and purchase."""
     cols = ["timestamp", "topic", "partition", "offset"]
     u = users.select(F.col("id").alias("uid"), *cols, "address",
                      F.lit(None).cast("string").alias("product"))

@@ -108,6 +108,7 @@ def test_join_fields_prints_null(spark):
 
 
 def test_mask_digits(spark):
+    # Made-up card numbers.
     df = spark.createDataFrame([(4000000000000002,), (-123456,), (12,)], "c bigint")
     assert [r.s for r in df.select(E.mask_digits(F.col("c")).alias("s")).collect()] == [
         "************0002", "-**3456", "12"]
