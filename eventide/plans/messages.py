@@ -163,3 +163,27 @@ SELECT id, "partition", "offset", first_name, last_name, email, gender, ip_addre
 FROM (SELECT *, row_number() OVER (PARTITION BY id
         ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn FROM users)
 WHERE rn = 1"""
+
+
+def user_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose re-sent records changed their address.
+
+    Per id with at least two distinct addresses among its valid messages:
+    message count, distinct addresses, and the first and latest address by
+    broker time, partition and offset.  Orders always ship to the first
+    address of the first-match form, so these users are the ones to check.
+    """
+    u = users(spark, data_dir).withColumn("_arrival", F.struct("timestamp", "partition", "offset"))
+    agg = u.groupBy("id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("address").alias("addresses"),
+        F.min_by("address", "_arrival").alias("first_address"),
+        F.max_by("address", "_arrival").alias("latest_address"))
+    return agg.where(F.col("addresses") >= 2)
+
+
+USER_ADDRESS_CHANGES_SQL = with_ctes(DECODED_USERS_SQL, VALID_USERS_SQL) + """
+SELECT id, count(*) AS messages, count(DISTINCT address) AS addresses,
+  arg_min(address, ("timestamp", "partition", "offset")) AS first_address,
+  arg_max(address, ("timestamp", "partition", "offset")) AS latest_address
+FROM users GROUP BY id HAVING count(DISTINCT address) >= 2"""

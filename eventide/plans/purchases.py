@@ -14,7 +14,9 @@ from eventide.operators.keyed import (
     count_windows, key_totals, latest_by, milestones, running_totals)
 from eventide.operators.scan import HOT_ROWS, TimeChunks
 from eventide.operators.windows import split_late, tumbling_counts
+from eventide.operators import records
 from eventide.plans.messages import purchases
+from eventide.sources import read_topic_table
 from eventide.plans.sqlparts import (
     DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL, window_start_sql, with_ctes)
 
@@ -187,3 +189,64 @@ PURCHASE_AVERAGES_UPSERT_SQL = f"""
 WITH latest AS ({LATEST_USER_AVERAGE_SQL})
 SELECT uid, average FROM averages WHERE uid NOT IN (SELECT uid FROM latest)
 UNION ALL SELECT uid, average FROM latest"""
+
+
+# Delivery quality ------------------------------------------------------------
+
+# Bands of the delay between a purchase and its arrival at the broker.
+LAG_BANDS = [(1, "under_1s"), (60, "under_1m"), (3600, "under_1h")]
+LAG_OVER = "1h_or_more"
+LAG_NEGATIVE = "negative"
+
+
+def _lag_band(seconds):
+    band = F.when(seconds < 0, F.lit(LAG_NEGATIVE))
+    for limit, name in LAG_BANDS:
+        band = band.when(seconds < limit, F.lit(name))
+    return band.otherwise(F.lit(LAG_OVER))
+
+
+def purchase_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late purchases reach the broker, per UTC day of purchase and lag band.
+
+    The lag is broker time minus purchase time.  Event-time windows drop rows
+    that arrive after the watermark passes them, so this distribution is what
+    a watermark delay should be chosen from.
+    """
+    p = purchases(spark, data_dir).select(
+        F.to_date("ts").alias("day"),
+        ((F.unix_micros("timestamp") - F.unix_micros("ts")) / 1e6).alias("lag"))
+    return (p.groupBy("day", _lag_band(F.col("lag")).alias("lag_band"))
+            .agg(F.count(F.lit(1)).alias("purchases"), F.max("lag").alias("max_lag_seconds")))
+
+
+def deduplicated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct purchase message: its first delivery and copy count.
+
+    Delivery is at least once, so the same message can arrive again at a
+    later offset.  The first delivery is the earliest by broker time,
+    partition and offset; a partial ``min_by`` keeps repeats from gathering.
+    """
+    p = (records.parse_purchase_messages(read_topic_table(spark, data_dir, "purchase_topic"))
+         .where(F.col("reason").isNull()).withColumn("_arrival", F.struct(*ARRIVAL)))
+    first = F.min_by(F.struct("partition", "offset", "uid", "product", "ts", "amount"),
+                     F.col("_arrival")).alias("_first")
+    return (p.groupBy("text").agg(first, F.count(F.lit(1)).alias("deliveries"))
+            .select("_first.*", "deliveries"))
+
+
+PURCHASE_ARRIVAL_LAG_SQL = _PURCHASES + """
+SELECT CAST(ts AS DATE) AS day,
+  CASE WHEN lag < 0 THEN 'negative' WHEN lag < 1 THEN 'under_1s' WHEN lag < 60 THEN 'under_1m'
+       WHEN lag < 3600 THEN 'under_1h' ELSE '1h_or_more' END AS lag_band,
+  count(*) AS purchases, max(lag) AS max_lag_seconds
+FROM (SELECT ts, (epoch_us("timestamp") - epoch_us(ts)) / 1e6 AS lag FROM purchases)
+GROUP BY 1, 2"""
+
+DEDUPLICATED_PURCHASES_SQL = _PURCHASES + """
+SELECT "partition", "offset", uid, product, ts, amount, deliveries
+FROM (SELECT *, row_number() OVER (PARTITION BY text
+                                   ORDER BY "timestamp", "partition", "offset") AS rn,
+             count(*) OVER (PARTITION BY text) AS deliveries
+      FROM purchases)
+WHERE rn = 1"""

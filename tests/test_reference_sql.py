@@ -51,6 +51,10 @@ CASES = {
     "user_order_counts": (matching.user_order_counts, matching.USER_ORDER_COUNTS_SQL),
     "first_order_per_user": (matching.first_order_per_user, matching.FIRST_ORDER_PER_USER_SQL),
     "first_match_orders": (matching.first_match_orders, matching.FIRST_MATCH_ORDERS_SQL),
+    "purchase_arrival_lag": (purchases.purchase_arrival_lag, purchases.PURCHASE_ARRIVAL_LAG_SQL),
+    "deduplicated_purchases": (purchases.deduplicated_purchases,
+                               purchases.DEDUPLICATED_PURCHASES_SQL),
+    "user_address_changes": (messages.user_address_changes, messages.USER_ADDRESS_CHANGES_SQL),
 }
 
 
