@@ -74,3 +74,30 @@ def test_loaders_publish_and_quarantine(spark, sf001, out):
     users = spark.read.parquet(os.path.join(out, "users"))
     rejects = spark.read.parquet(os.path.join(out, "rejects"))
     assert users.count() > 0 and set(rejects.columns) == {"file_name", "line_no", "line", "reason"}
+
+
+def test_text_files_read_back_with_line_numbers(spark, out):
+    from eventide.sources import read_text_files
+    folder = os.path.join(out, "texts")
+    os.makedirs(folder)
+    # Made-up name files, with an empty line and a trailing space kept.
+    contents = {"a.txt": ["Ann", "", "ann ", "Ann"], "b.txt": ["Bo"]}
+    for name, lines in contents.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    got = {(os.path.basename(r.file_name), r.line_no, r.value)
+           for r in read_text_files(spark, folder).collect()}
+    assert got == {(n, i + 1, v) for n, lines in contents.items() for i, v in enumerate(lines)}
+
+
+def test_order_job_fans_out_to_topic_and_audit(spark, sf001, out):
+    from eventide.plans import matching
+    from eventide.plans.streams import run_transport_orders_job
+    run_transport_orders_job(spark, sf001, out, trigger={"processingTime": "0 seconds"})
+    topic = spark.read.parquet(os.path.join(out, "transport_orders"))
+    audit = spark.read.json(os.path.join(out, "audit"))
+    batch = matching.transport_orders_job(spark, sf001)
+    assert topic.count() == batch.count() == audit.count()
+    sent = topic.selectExpr("substring_index(decode(value, 'UTF-8'), ',', 3) as v")
+    expected = batch.selectExpr("concat_ws(',', cast(uid as string), address, product) as v")
+    assert sent.exceptAll(expected).count() == 0 and expected.exceptAll(sent).count() == 0
