@@ -52,7 +52,7 @@ def with_watermark_before(df: DataFrame, event_ts: str, arrival: list[str],
 
 
 def split_late(df: DataFrame, event_ts: str, arrival: list[str], chunk_ts: str,
-               length: str, lag_seconds: float = 0.0) -> DataFrame:
+               length: str, lag_seconds: float = 0.0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Tag rows of an event-time window stream as late or on time.
 
     A row is late when the watermark before it is at or past the end of its
@@ -60,7 +60,7 @@ def split_late(df: DataFrame, event_ts: str, arrival: list[str], chunk_ts: str,
     Adds ``window_start``, ``window_end``, ``watermark`` and ``late``.
     """
     tagged = with_watermark_before(with_window(df, event_ts, length), event_ts,
-                                   arrival, chunk_ts, lag_seconds)
+                                   arrival, chunk_ts, lag_seconds, chunk_rows=chunk_rows)
     return tagged.withColumn(
         "late", F.coalesce(F.col("watermark") >= F.col("window_end"), F.lit(False)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.keyed import (
     count_windows, key_totals, latest_by, milestones, running_totals)
-from eventide.operators.scan import HOT_ROWS, TimeChunks
+from eventide.operators.scan import CHUNK_ROWS, HOT_ROWS, TimeChunks
 from eventide.operators.windows import split_late, tumbling_counts
 from eventide.operators import records
 from eventide.plans.messages import purchases
@@ -21,27 +21,32 @@ from eventide.plans.sqlparts import (
     DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL, window_start_sql, with_ctes)
 
 ARRIVAL = ["timestamp", "partition", "offset"]
-BY_BROKER_TIME = TimeChunks("timestamp")
+
+
+def _by_broker_time(chunk_rows: int) -> TimeChunks:
+    """Chunks of a hot user's purchases: slices of broker time of about ``chunk_rows``."""
+    return TimeChunks("timestamp", rows=chunk_rows)
+
 
 # The scans below read the decoded purchases in three branches (hot keys,
 # in-chunk values, chunk totals); ``materialize=True`` decodes the raw
 # messages once into the checkpoint folder instead of once per branch.
 
 
-def purchase_running_spend(spark: SparkSession, data_dir: str,
-                           hot_rows: int = HOT_ROWS) -> DataFrame:
+def purchase_running_spend(spark: SparkSession, data_dir: str, hot_rows: int = HOT_ROWS,
+                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per purchase with the user's purchase count and spend so far."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
-    out = running_totals(p, ["uid"], ARRIVAL, BY_BROKER_TIME, value="amount",
+    out = running_totals(p, ["uid"], ARRIVAL, _by_broker_time(chunk_rows), value="amount",
                          hot_rows=hot_rows, materialize=True)
     return out.select("partition", "offset", "uid", "running_count", "running_total")
 
 
 def purchase_spend_milestones(spark: SparkSession, data_dir: str, every: int = 5,
-                              hot_rows: int = HOT_ROWS) -> DataFrame:
+                              hot_rows: int = HOT_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """On every fifth purchase of a user, its cumulative spend, never reset."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
-    out = milestones(p, ["uid"], ARRIVAL, BY_BROKER_TIME, "amount", every=every,
+    out = milestones(p, ["uid"], ARRIVAL, _by_broker_time(chunk_rows), "amount", every=every,
                      hot_rows=hot_rows, materialize=True)
     return out.select("uid", "n", "total")
 
@@ -59,21 +64,22 @@ def daily_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_count_window_averages(spark: SparkSession, data_dir: str, size: int = 10,
-                                   hot_rows: int = HOT_ROWS) -> DataFrame:
+                                   hot_rows: int = HOT_ROWS,
+                                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Average price of every complete run of ``size`` consecutive purchases per user."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
-    wins = count_windows(p, ["uid"], ARRIVAL, BY_BROKER_TIME, "amount", size=size,
+    wins = count_windows(p, ["uid"], ARRIVAL, _by_broker_time(chunk_rows), "amount", size=size,
                          hot_rows=hot_rows, materialize=True)
     return wins.select("uid", "window_no", "average")
 
 
 def latest_user_average(spark: SparkSession, data_dir: str, size: int = 10,
-                        hot_rows: int = HOT_ROWS) -> DataFrame:
+                        hot_rows: int = HOT_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each user's average over its latest complete window: the averages table.
 
     Not a lifetime mean: only the highest-numbered complete window counts.
     """
-    wins = purchase_count_window_averages(spark, data_dir, size, hot_rows)
+    wins = purchase_count_window_averages(spark, data_dir, size, hot_rows, chunk_rows)
     latest = latest_by(wins, ["uid"], "window_no", ["average"])
     return latest.select(F.col("uid").cast("bigint").alias("uid"), "average")
 
@@ -95,27 +101,29 @@ def product_window_counts(spark: SparkSession, data_dir: str,
     return tumbling_counts(p, ["product"], "ts", length)
 
 
-def _late_split(spark: SparkSession, data_dir: str, length: str) -> DataFrame:
+def _late_split(spark: SparkSession, data_dir: str, length: str,
+                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     p = purchases(spark, data_dir).select("uid", "product", "ts", *ARRIVAL)
-    return split_late(p, "ts", ARRIVAL, "timestamp", length)
+    return split_late(p, "ts", ARRIVAL, "timestamp", length, chunk_rows=chunk_rows)
 
 
 def purchase_window_passthrough(spark: SparkSession, data_dir: str,
-                                length: str = "2 seconds") -> DataFrame:
+                                length: str = "2 seconds",
+                                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Purchases held in per-user event-time windows and passed on unchanged.
 
     The watermark before a purchase is the highest purchase time of all
     earlier purchases, with zero lag; a purchase whose window had closed by
     then is late and dropped.  All windows close at the end of input.
     """
-    return _late_split(spark, data_dir, length).where(~F.col("late")).select(
+    return _late_split(spark, data_dir, length, chunk_rows).where(~F.col("late")).select(
         "partition", "offset", "uid", "product", "ts", "window_start", "window_end")
 
 
 def late_purchase_rows(spark: SparkSession, data_dir: str,
-                       length: str = "2 seconds") -> DataFrame:
+                       length: str = "2 seconds", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The purchases dropped as late, with the watermark that closed their window."""
-    return _late_split(spark, data_dir, length).where(F.col("late")).select(
+    return _late_split(spark, data_dir, length, chunk_rows).where(F.col("late")).select(
         "partition", "offset", "uid", "ts", "window_end", "watermark")
 
 

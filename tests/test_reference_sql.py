@@ -71,3 +71,23 @@ def test_query_matches_reference_sql(spark, dataset, name):
     path, con = dataset
     fn, sql = CASES[name]
     assert_same(fn(spark, path), con, sql)
+
+
+KEYED = {"hot_rows": 50, "chunk_rows": 20}
+SPLIT = [
+    ("running_name_count", names.running_name_count, KEYED),
+    ("name_milestones", names.name_milestones, KEYED),
+    ("purchase_running_spend", purchases.purchase_running_spend, KEYED),
+    ("purchase_spend_milestones", purchases.purchase_spend_milestones, KEYED),
+    ("purchase_count_window_averages", purchases.purchase_count_window_averages, KEYED),
+    ("latest_user_average", purchases.latest_user_average, KEYED),
+    ("late_purchase_rows", purchases.late_purchase_rows, {"chunk_rows": 500}),
+    ("purchase_window_passthrough", purchases.purchase_window_passthrough, {"chunk_rows": 500}),
+]
+
+
+@pytest.mark.parametrize("name, fn, knobs", SPLIT, ids=[s[0] for s in SPLIT])
+def test_split_hot_keys_give_the_same_rows(spark, data_root, name, fn, knobs):
+    """Force splitting on the real tables: keys over 50 rows cut into ~20-row chunks."""
+    path = os.path.join(data_root, "sf0.01")
+    assert_same(fn(spark, path, **knobs), duck(path), CASES[name][1])
