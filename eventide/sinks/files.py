@@ -24,14 +24,19 @@ def write_or_print(df: DataFrame, column: str, path: str | None) -> None:
         print_lines(df, column)
 
 
-def write_bucketed_lines(df: DataFrame, bucket: str, column: str, path: str) -> None:
+def write_bucketed_lines(df: DataFrame, bucket: str, column: str, path: str,
+                         max_records_per_file: int = 5_000_000) -> None:
     """Write each bucket's lines as text under a folder named by the bucket value.
 
-    Spark names partition folders ``bucket=value``; they are renamed to just
-    ``value`` afterwards.  Renames stay inside this job's own output folder.
+    Every task writes its own share of each bucket it holds, so a busy bucket
+    (an hour with a burst of lines) is written in parallel rather than by one
+    task; files are capped at ``max_records_per_file`` lines.  Spark names
+    partition folders ``bucket=value``; they are renamed to just ``value``
+    afterwards, inside this job's own new output folder.
     """
     (df.select(F.col(bucket), F.col(column).cast("string").alias("value"))
-     .repartition(bucket).write.partitionBy(bucket).text(path))
+     .write.option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(bucket).text(path))
     jvm = df.sparkSession._jvm
     conf = df.sparkSession._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
