@@ -31,16 +31,29 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files as lines: ``file_name, line_no, value``.
 
     Spark's text reader keeps no line numbers, so they are recovered from the
-    read order within each file.  Each file is numbered by one task; files
-    are the unit of parallelism.  Inputs that must be ordered across files
-    should carry their own sequence column instead.
+    read order.  ``monotonically_increasing_id`` holds the input split in its
+    upper bits and the row's place in the split below, and a split holds
+    consecutive lines of a file.  A line's number is the count of its file's
+    lines in earlier splits plus its place in its own split.  Only the small
+    per-(file, split) table is aggregated and broadcast back (one row per
+    split and file), so large files are numbered in parallel and the lines
+    are never shuffled.
     """
     df = (spark.read.text(path)
           .withColumn("file_name", F.input_file_name())
-          .withColumn("_pos", F.monotonically_increasing_id()))
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return df.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"),
-                     "value")
+          .withColumn("_pos", F.monotonically_increasing_id())
+          .withColumn("_split", F.shiftright(F.col("_pos"), 33)))
+    splits = df.groupBy("file_name", "_split").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        F.col("file_name").alias("_file"), F.col("_split").alias("_s"), "_first",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    joined = df.join(F.broadcast(offsets), (df["file_name"] == offsets["_file"])
+                     & (df["_split"] == offsets["_s"]))
+    line_no = F.col("_before") + F.col("_pos") - F.col("_first") + 1
+    return joined.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
 
 
 def stream_text_files(spark: SparkSession, path: str,

@@ -101,3 +101,20 @@ def test_order_job_fans_out_to_topic_and_audit(spark, sf001, out):
     sent = topic.selectExpr("substring_index(decode(value, 'UTF-8'), ',', 3) as v")
     expected = batch.selectExpr("concat_ws(',', cast(uid as string), address, product) as v")
     assert sent.exceptAll(expected).count() == 0 and expected.exceptAll(sent).count() == 0
+
+
+def test_text_files_split_over_many_tasks_keep_line_numbers(spark, out):
+    from eventide.sources import read_text_files
+    folder = os.path.join(out, "big")
+    os.makedirs(folder)
+    lines = [f"name{i % 37}" for i in range(60000)]  # made-up lines
+    with open(os.path.join(folder, "big.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_text_files(spark, folder)
+        assert df.rdd.getNumPartitions() > 1
+        got = {r.line_no: r.value for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i + 1: v for i, v in enumerate(lines)}
