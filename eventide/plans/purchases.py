@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import java_trim
+from eventide.functions.unicode import nfc
+from eventide.operators import records
 from eventide.operators.keyed import (
     count_windows, key_totals, latest_by, milestones, running_totals)
 from eventide.operators.scan import CHUNK_ROWS, HOT_ROWS, TimeChunks
 from eventide.operators.windows import split_late, tumbling_counts
-from eventide.operators import records
 from eventide.plans.messages import purchases
-from eventide.sources import read_topic_table
 from eventide.plans.sqlparts import (
-    DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL, window_start_sql, with_ctes)
+    DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL, trim_sql, window_start_sql, with_ctes)
+from eventide.session import ship_package
+from eventide.sources import read_topic_table
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 
@@ -258,3 +261,27 @@ FROM (SELECT *, row_number() OVER (PARTITION BY text
              count(*) OVER (PARTITION BY text) AS deliveries
       FROM purchases)
 WHERE rn = 1"""
+
+
+def normalised_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per product with case, outer spaces and accent forms merged.
+
+    The key is the product text trimmed of characters up to U+0020, lower
+    cased and put in Unicode NFC form, so ``Oak lamp``, ``OAK LAMP `` and a
+    decomposed accent count as one product.  ``variants`` is how many
+    distinct raw texts were merged.  Normalisation runs once per distinct raw
+    text, after a partial aggregation, not once per purchase.
+    """
+    ship_package(spark)
+    by_text = key_totals(purchases(spark, data_dir).select("product", "amount"),
+                         ["product"], "amount", count_name="purchases")
+    keyed = by_text.withColumn("product_key", nfc(F.lower(java_trim(F.col("product")))))
+    return keyed.groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("purchases").alias("purchases"),
+        F.sum("total").alias("total"))
+
+
+NORMALISED_PRODUCT_COUNTS_SQL = _PURCHASES + f"""
+SELECT nfc_normalize(lower({trim_sql('product')})) AS product_key,
+  count(DISTINCT product) AS variants, count(*) AS purchases, sum(amount) AS total
+FROM purchases GROUP BY 1"""

@@ -55,6 +55,8 @@ CASES = {
     "deduplicated_purchases": (purchases.deduplicated_purchases,
                                purchases.DEDUPLICATED_PURCHASES_SQL),
     "user_address_changes": (messages.user_address_changes, messages.USER_ADDRESS_CHANGES_SQL),
+    "normalised_product_counts": (purchases.normalised_product_counts,
+                                  purchases.NORMALISED_PRODUCT_COUNTS_SQL),
 }
 
 
