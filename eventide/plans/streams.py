@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,16 +46,35 @@ def _prepare(spark: SparkSession) -> None:
 def run_fed_stream(spark: SparkSession, name: str, table: DataFrame, order: list[str],
                    build: Callable[[DataFrame], object], pieces: int = PIECES,
                    stop_after: int | None = None, closing: DataFrame | None = None,
-                   trigger: dict | None = None) -> str:
+                   trigger: dict | None = None, state_partitions: int | None = None) -> str:
     """Feed ``table`` in ordered pieces to the query that ``build`` starts.
 
     ``build(stream, checkpoint, out)`` returns a started query writing under
     ``out``.  With ``stop_after`` the query is stopped after that many
     pieces and started again on the same checkpoint.  ``closing`` rows are
     fed last (an end-of-input marker that closes open event-time windows).
-    Returns ``out``.
+    ``state_partitions`` (default: the cluster's parallelism) is the number
+    of partitions of keyed state; a checkpoint keeps it for good.  Returns
+    ``out``.
     """
     _prepare(spark)
+    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        return _run_fed(spark, name, table, order, build, pieces, stop_after, closing, trigger)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int):
+    # Stateful operators take their partition count from this setting when a
+    # checkpoint is first written.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _run_fed(spark, name, table, order, build, pieces, stop_after, closing, trigger) -> str:
     work = checkpoint_location(spark, name)
     feed = Feed(spark, os.path.join(work, "feed"), table.schema)
     staged = stage_in_order(table, order, work, pieces)
@@ -248,6 +268,12 @@ def order_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     starts = [start_orders, start_averages]
     queries = [None, None]
+    with _shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+        _feed_both(staged, feed, queries, starts)
+    return table.read(spark)
+
+
+def _feed_both(staged, feed, queries, starts) -> None:
     try:
         for i, piece in enumerate(staged):
             feed.add(piece)
@@ -260,7 +286,6 @@ def order_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         for q in queries:
             if q is not None:
                 q.stop()
-    return table.read(spark)
 
 
 def stream_transport_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Stateful stream processors run in Python workers, which import the
     package.  When it is not installed on the workers (as with a source
-    checkout), it is zipped once per application and added with
-    ``addPyFile``, the programmatic form of ``--py-files``.
+    checkout), it is zipped once per application, added with ``addPyFile``
+    (the programmatic form of ``--py-files``) and put on the workers'
+    ``PYTHONPATH``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -105,4 +106,8 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
+    # Workers that start outside a task (as the stateful processors' set-up
+    # worker does) take their path from the context's worker environment.
+    paths = [archive] + [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    sc.environment["PYTHONPATH"] = os.pathsep.join(paths)
     _SHIPPED.add(app)
