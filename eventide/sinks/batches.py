@@ -59,18 +59,18 @@ def finished_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 def read_batches(spark: SparkSession, root: str, schema=None,
                  batch_col: str | None = None) -> DataFrame:
-    """All finished batches as one DataFrame, optionally tagged with the batch id."""
-    parts = []
-    for batch_id, path in finished_paths(spark, root):
-        df = spark.read.parquet(path)
-        if batch_col:
-            df = df.withColumn(batch_col, F.lit(batch_id).cast("bigint"))
-        parts.append(df)
-    if not parts:
+    """All finished batches as one DataFrame, optionally tagged with the batch id.
+
+    One scan over the finished attempt folders; the batch id comes from each
+    file's path.
+    """
+    paths = [path for _, path in finished_paths(spark, root)]
+    if not paths:
         if schema is None:
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    df = spark.read.parquet(*paths)
+    if batch_col:
+        df = df.withColumn(batch_col, F.regexp_extract(
+            F.input_file_name(), r"/batch=(-?\d+)/", 1).cast("bigint"))
+    return df
