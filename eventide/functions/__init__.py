@@ -2,7 +2,7 @@
 
 from eventide.functions.text import (
     DECIMAL_PATTERN, INTEGER_PATTERN, NUMBER_LITERAL_PATTERN, TRIM_PATTERN,
-    is_number_literal, java_trim, join_fields, mask_digits, null_text,
+    first_failure, is_number_literal, java_trim, join_fields, mask_digits, null_text,
     parse_decimal_text, parse_int, parse_money, split_fields, unicode_digit_map,
     utf16_length, utf8_text)
 from eventide.functions.time import (
@@ -11,7 +11,7 @@ from eventide.functions.time import (
 
 __all__ = [
     "DECIMAL_PATTERN", "INTEGER_PATTERN", "NUMBER_LITERAL_PATTERN",
-    "TRIM_PATTERN", "ISO_INSTANT_PATTERN", "format_instant",
+    "TRIM_PATTERN", "ISO_INSTANT_PATTERN", "first_failure", "format_instant",
     "is_number_literal", "java_trim", "join_fields", "mask_digits",
     "null_text", "parse_decimal_text", "parse_instant",
     "parse_instant_or_epoch", "parse_int", "parse_money",

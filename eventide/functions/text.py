@@ -127,3 +127,15 @@ def join_fields(*cols: Column, sep: str = ",") -> Column:
 def mask_digits(c: Column, keep: int = 4) -> Column:
     """Replace every digit except the last ``keep`` with ``*``."""
     return F.regexp_replace(c.cast("string"), rf"\d(?=\d{{{keep}}})", "*")
+
+
+def first_failure(checks: list[tuple[Column, str]]) -> Column:
+    """The label of the first check that fails, or null when all pass.
+
+    ``checks`` pairs a failure condition with its label, in the order the
+    checks apply.
+    """
+    out = None
+    for failed, label in checks:
+        out = F.when(failed, F.lit(label)) if out is None else out.when(failed, F.lit(label))
+    return out

@@ -20,21 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import (
-    format_instant, join_fields, mask_digits, parse_instant, parse_int,
+    first_failure, format_instant, join_fields, mask_digits, parse_instant, parse_int,
     parse_money, split_fields, utf8_text)
 from eventide.schemas import USER_FIELDS
 
 _POSITION = ["topic", "partition", "offset", "timestamp"]
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """The label of the first failing check, or null when all pass."""
-    out = None
-    for failed, label in checks:
-        out = F.when(failed, F.lit(label)) if out is None else out.when(failed, F.lit(label))
-    return out
-
-
 def _field(fields: Column, i: int) -> Column:
     # get() yields null past the end, so short records never raise.
     return F.get(fields, i)
@@ -73,7 +65,7 @@ def parse_user_messages(topic: DataFrame) -> DataFrame:
         p, parse_int(_field(fields, 0)).alias("id"),
         *[_field(fields, i).alias(name) for i, name in enumerate(USER_FIELDS) if i > 0]
     ).drop("_fields")
-    reason = _first_failure([
+    reason = first_failure([
         (F.col("text").isNull(), "null_value"),
         (F.col("_n") < 7, "too_few_fields"),
         (F.col("id").isNull(), "bad_id"),
@@ -108,7 +100,7 @@ def parse_purchase_messages(topic: DataFrame) -> DataFrame:
         _field(fields, 4).alias("product"),
         parse_instant(_field(fields, 5)).alias("ts"),
         parse_money(_field(fields, 3)).alias("amount")).drop("_fields")
-    reason = _first_failure([
+    reason = first_failure([
         (F.col("text").isNull(), "null_value"),
         (F.col("_n") < 6, "too_few_fields"),
         (F.col("uid").isNull(), "bad_uid"),
@@ -143,7 +135,7 @@ def parse_order_messages(topic: DataFrame) -> DataFrame:
         _field(fields, 1).alias("address"),
         _field(fields, 2).alias("product"),
         parse_instant(_field(fields, 3)).alias("ts")).drop("_fields")
-    reason = _first_failure([
+    reason = first_failure([
         (F.col("text").isNull(), "null_value"),
         (F.col("_n") < 4, "too_few_fields"),
         (F.col("uid").isNull(), "bad_uid"),

@@ -9,10 +9,11 @@ number and the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions import format_instant, join_fields, parse_instant_or_epoch, parse_int
+from eventide.functions import (
+    first_failure, format_instant, join_fields, parse_instant_or_epoch, parse_int)
 from eventide.operators.records import evaluate_once, has_comma
 from eventide.schemas import USER_FIELDS
 from eventide.session import ensure_utc
@@ -22,13 +23,6 @@ USER_FILE, PURCHASE_FILE = "user_file", "purchase_file"
 PURCHASE_TEXT = ["invoice_address", "price", "product"]
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
-    out = None
-    for failed, label in checks:
-        out = F.when(failed, F.lit(label)) if out is None else out.when(failed, F.lit(label))
-    return out
-
-
 def parse_user_csv(lines: DataFrame) -> DataFrame:
     """Every non-blank line with its typed user fields and ``reason`` (null if valid)."""
     f = F.col("_f")
@@ -39,7 +33,7 @@ def parse_user_csv(lines: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         split, F.size(f).alias("_n"), parse_int(F.get(f, 0)).alias("id"),
         *[F.get(f, i).alias(n) for i, n in enumerate(USER_FIELDS) if i > 0]).drop("_f")
-    reason = _first_failure([(F.col("_n") != 7, "field_count"),
+    reason = first_failure([(F.col("_n") != 7, "field_count"),
                              (F.col("id").isNull(), "bad_id")])
     return parsed.withColumn("reason", reason).drop("_n")
 
@@ -58,7 +52,7 @@ def parse_purchase_csv(lines: DataFrame) -> DataFrame:
         parse_int(card_text, bits=64).alias("credit_card"),
         *[F.get(f, i).alias(n) for i, n in zip((2, 3, 4), PURCHASE_TEXT)],
         parse_instant_or_epoch(F.get(f, 5)).alias("ts")).drop("_f")
-    reason = _first_failure([
+    reason = first_failure([
         (F.col("_n") != 6, "field_count"),
         (F.col("uid").isNull(), "bad_uid"),
         (~F.col("_no_card") & F.col("credit_card").isNull(), "bad_card"),
