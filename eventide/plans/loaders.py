@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions import (
-    first_failure, format_instant, join_fields, parse_instant_or_epoch, parse_int)
-from eventide.operators.records import evaluate_once, has_comma
+from eventide.functions import first_failure, parse_instant_or_epoch, parse_int
+from eventide.operators.records import (
+    encode_purchases, encode_users, evaluate_once, has_comma)
 from eventide.schemas import USER_FIELDS
 from eventide.session import ensure_utc
 from eventide.sources import csv_fields, is_blank, read_line_table
@@ -101,7 +101,7 @@ def _user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_users_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid users as wire text for the users topic: the seven fields, comma-joined."""
     msgs = _user_messages(spark, data_dir).where(F.col("reason").isNull())
-    return msgs.select("id", join_fields(*[F.col(c) for c in USER_FIELDS]).alias("value"))
+    return msgs.select("id", encode_users().alias("value"))
 
 
 def load_users_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +120,7 @@ def _purchase_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_purchases_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid purchases as wire text: a missing card prints ``null``, the time as ISO-8601."""
     msgs = _purchase_messages(spark, data_dir).where(F.col("reason").isNull())
-    value = join_fields(F.col("uid"), F.col("credit_card"), *[F.col(c) for c in PURCHASE_TEXT],
-                        format_instant(F.col("ts")))
-    return msgs.select("uid", value.alias("value"))
+    return msgs.select("uid", encode_purchases().alias("value"))
 
 
 def load_purchases_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
