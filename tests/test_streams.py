@@ -72,3 +72,11 @@ def test_failed_batch_is_retried_from_the_checkpoint(spark, small, tmp_path):
     out = run_fed_stream(spark, "retry_test", lines, ["file_name", "line_no"], build)
     assert flag.exists()
     assert_same(UpsertLog(out, ["key"], ["count"]).read(spark), con, names.NAME_TOTALS_SQL)
+
+
+def test_wall_clock_windows_count_every_line_once(spark, small):
+    path, _ = small
+    got = streams.wall_clock_name_windows(spark, path)
+    lines = spark.read.parquet(os.path.join(path, "name_lines.parquet")).count()
+    assert got.agg({"count": "sum"}).first()[0] == lines
+    assert got.where("window_end != window_start + INTERVAL 20 SECONDS").count() == 0
