@@ -182,11 +182,23 @@ def stream_windowed_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wall_clock_name_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names counted per 20-second window of the time each line is read."""
-    lines = _lines(spark, data_dir)
-    out = run_fed_stream(spark, "wall_clock_windows", lines, LINE_ORDER,
-                         _append_sink(T.wall_clock_name_windows))
-    return spark.read.parquet(out)
+    """Names counted per 20-second window of the time each line is read.
+
+    Updated counts are published after every micro-batch into a table keyed
+    by name and window, so windows still open when the input ends are
+    counted too; the watermark on the read time lets Spark drop a window's
+    state once the clock has passed it.
+    """
+    keys, values = ["key", "window_start", "window_end"], ["count"]
+
+    def build(stream, checkpoint, out, trigger):
+        table = UpsertLog(out, keys, values)
+        return (T.wall_clock_name_windows(stream).writeStream.outputMode("update")
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id))
+                .trigger(**trigger).start())
+    out = run_fed_stream(spark, "wall_clock_windows", _lines(spark, data_dir), LINE_ORDER, build)
+    return UpsertLog(out, keys, values).read(spark)
 
 
 # Topics -----------------------------------------------------------------------
