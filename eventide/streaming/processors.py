@@ -28,6 +28,9 @@ def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
 class RunningCountProcessor(StatefulProcessor):
     """Running count and sum per key: one output per input row.
 
+    Output columns: ``carry`` (passed through), the key under the name
+    ``key``, ``count`` and ``total``.
+
     With ``every`` set, only rows whose count is a multiple of ``every`` are
     emitted (milestones); the sum is never reset.  State: ``(count, total)``.
     With ``keep_history`` every value is also appended to a list state, the
@@ -60,7 +63,7 @@ class RunningCountProcessor(StatefulProcessor):
         if self.keep_history:
             self.history.appendList([(float(v),) for v in vals])
         out = pdf[self.carry].copy()
-        out["key"] = key[0]
+        out[self.key] = key[0]
         out["count"] = counts
         out["total"] = totals
         if self.every:
