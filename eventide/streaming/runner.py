@@ -38,15 +38,21 @@ def drain(query: StreamingQuery | None, start: Callable[[], StreamingQuery],
     raise RuntimeError("unreachable")
 
 
-def stage_in_order(df: DataFrame, order: list[str], folder: str, pieces: int) -> list[str]:
+def stage_in_order(df: DataFrame, order: list[str], folder: str, pieces: int,
+                   partitions: int | None = None) -> list[str]:
     """Cut a bounded table into ``pieces`` contiguous runs of ``order``.
 
-    Range partitioning keeps each run a contiguous stretch of the order;
-    the runs are written once under ``folder`` and their paths returned in
-    order, ready to be fed to a stream one micro-batch at a time.
+    The table is range partitioned into ``partitions`` (default: the
+    cluster's parallelism, at least ``pieces``) ordered partitions, and each
+    run takes a block of consecutive ones, so every run is a contiguous
+    stretch of the order and is still written by many tasks.  The runs are
+    written once under ``folder`` and their paths returned in order, ready
+    to be fed to a stream one micro-batch at a time.
     """
     staged = os.path.join(folder, "staged")
-    (df.repartitionByRange(pieces, *order).withColumn("_piece", F.spark_partition_id())
+    parts = max(pieces, partitions or df.sparkSession.sparkContext.defaultParallelism)
+    piece = F.floor(F.spark_partition_id() * pieces / parts).cast("int")
+    (df.repartitionByRange(parts, *order).withColumn("_piece", piece)
      .write.partitionBy("_piece").parquet(staged))
     spark = df.sparkSession
     jvm = spark._jvm

@@ -80,3 +80,17 @@ def test_wall_clock_windows_count_every_line_once(spark, small):
     lines = spark.read.parquet(os.path.join(path, "name_lines.parquet")).count()
     assert got.agg({"count": "sum"}).first()[0] == lines
     assert got.where("window_end != window_start + INTERVAL 20 SECONDS").count() == 0
+
+
+def test_staged_runs_are_contiguous_and_ordered(spark, small, tmp_path):
+    from eventide.streaming.runner import stage_in_order
+    path, _ = small
+    lines = spark.read.parquet(os.path.join(path, "name_lines.parquet"))
+    runs = stage_in_order(lines, ["file_name", "line_no"], str(tmp_path), 3, partitions=12)
+    assert len(runs) == 3
+    bounds = [spark.read.parquet(r).selectExpr("min(struct(file_name, line_no)) as lo",
+                                               "max(struct(file_name, line_no)) as hi",
+                                               "count(*) as n").first() for r in runs]
+    assert sum(b.n for b in bounds) == lines.count()
+    for before, after in zip(bounds, bounds[1:]):
+        assert tuple(before.hi) < tuple(after.lo)
