@@ -40,17 +40,18 @@ def format_instant(c: Column) -> Column:
     """
     micros = F.unix_micros(c)
     frac = F.pmod(micros, F.lit(1_000_000))
-    seconds_text = F.format_string(
-        "%04d-%02d-%02dT%02d:%02d:%02d",
-        F.year(c), F.month(c), F.dayofmonth(c),
-        F.hour(c), F.minute(c), F.second(c))
+    # date_format covers four-digit years; later years are built by parts.
+    far = F.concat(F.lit("+"), F.format_string(
+        "%d-%02d-%02dT%02d:%02d:%02d", F.year(c), F.month(c), F.dayofmonth(c),
+        F.hour(c), F.minute(c), F.second(c)))
+    seconds_text = F.when(F.year(c) > 9999, far).otherwise(
+        F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"))
     fraction_text = (
         F.when(frac == 0, F.lit(""))
-        .when(frac % 1000 == 0, F.format_string(".%03d", (frac / 1000).cast("int")))
-        .otherwise(F.format_string(".%06d", frac)))
-    sign = F.when(F.year(c) > 9999, F.lit("+")).otherwise(F.lit(""))
-    return F.when(c.isNotNull(),
-                  F.concat(sign, seconds_text, fraction_text, F.lit("Z")))
+        .when(frac % 1000 == 0, F.concat(F.lit("."), F.lpad(
+            (frac / 1000).cast("int").cast("string"), 3, "0")))
+        .otherwise(F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0"))))
+    return F.when(c.isNotNull(), F.concat(seconds_text, fraction_text, F.lit("Z")))
 
 
 def seconds_read_as_millis(c: Column) -> Column:
