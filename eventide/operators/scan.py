@@ -123,6 +123,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     else:
         # One sequence: the statistics are a single row, or none when small.
         data = df.join(hot, on=F.lit(True), how="left")
+    # 2. Chunk numbers: rising with the order for hot keys, one chunk otherwise.
     data = data.withColumn("_hot", F.col("_key_rows").isNotNull()).withColumn(
         "_chunk", F.when(F.col("_hot"), chunking.chunk()).otherwise(
             F.struct(F.lit(None).cast("string").alias("f"), F.lit(0).cast("bigint").alias("n"))))
@@ -132,7 +133,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     end = Window.currentRow if inclusive else -1
     frame = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, end)
-    local = data.select(*cols, "_chunk", "_hot", *[
+    local = data.select(*cols, "_chunk", *[
         _window_agg(kind, v, frame).alias(f"_l_{name}") for name, (kind, v) in vals.items()])
 
     # 4. Totals of earlier chunks of the same hot key.
