@@ -88,3 +88,32 @@ def test_first_match_orders_follow_the_sequence(spark, events):
     model = first_match_model([((t, side, i), side, uid, p)
                                for i, (t, side, uid, p) in enumerate(events)])
     assert got == sorted((side, key[2], uid, a, p) for side, key, uid, a, p in model)
+
+
+def count_window_model(rows, size):
+    """Per key, in order, every complete run of ``size`` rows and its mean."""
+    by_key = {}
+    for key, t, off, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        by_key.setdefault(key, []).append(v)
+    out = []
+    for key, vals in by_key.items():
+        for w in range(len(vals) // size):
+            out.append((key, w, sum(vals[w * size:(w + 1) * size]) / size))
+    return sorted(out)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 40), st.integers(0, 1000)),
+                min_size=1, max_size=80),
+       st.sampled_from([10**9, 5]))
+def test_count_windows_match_model(spark, purchases, hot_rows):
+    from eventide.operators.keyed import count_windows
+    from eventide.operators.scan import TimeChunks
+    rows = [(uid, BASE + timedelta(seconds=t), i, float(cents) / 100)
+            for i, (uid, t, cents) in enumerate(purchases)]
+    df = spark.createDataFrame(rows, "uid int, timestamp timestamp, offset bigint, amount double")
+    got = count_windows(df, ["uid"], ["timestamp", "offset"], TimeChunks("timestamp", rows=3),
+                        "amount", size=4, hot_rows=hot_rows)
+    got = sorted((r.uid, r.window_no, round(r.average, 9)) for r in got.collect())
+    exp = [(k, w, round(a, 9)) for k, w, a in count_window_model(rows, 4)]
+    assert got == exp
