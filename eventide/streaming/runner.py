@@ -64,16 +64,35 @@ def stage_in_order(df: DataFrame, order: list[str], folder: str, pieces: int,
 
 
 class Feed:
-    """A folder that a file stream reads, filled one staged piece at a time."""
+    """A folder that a file stream reads, filled one complete piece at a time.
+
+    Each piece is published by renaming its finished folder into the watched
+    folder, one atomic step, so a listing never sees part of a piece and the
+    micro-batches keep the pieces' order.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema):
         self.spark, self.folder, self.schema = spark, folder, schema
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+        self._count = 0
+        self._fs, root = self._path(folder)
+        self._fs.mkdirs(root)
+
+    def _path(self, path: str):
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.folder)
+        return self.spark.readStream.schema(self.schema).parquet(
+            os.path.join(self.folder, "piece-*"))
 
     def add(self, piece: str | DataFrame) -> None:
-        df = self.spark.read.parquet(piece) if isinstance(piece, str) else piece
-        df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.folder)
+        """Publish a staged piece folder, or write a DataFrame first and publish it."""
+        if not isinstance(piece, str):
+            written = f"{self.folder}-pending-{self._count:05d}"
+            piece.select(*self.schema.fieldNames()).write.parquet(written)
+            piece = written
+        _, source = self._path(piece)
+        _, target = self._path(os.path.join(self.folder, f"piece-{self._count:05d}"))
+        if not self._fs.rename(source, target):
+            raise OSError(f"could not publish {piece}")
+        self._count += 1
