@@ -71,6 +71,25 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                          F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), *carry)
 
 
+def first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, less all copies but the one that stays.
+
+    Rows are told apart by their id and a hash of their text, so an id that
+    occurs with several texts does no harm.  Rows that repeat both stay once.
+    """
+    mark = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    groups = exact_groups(docs, id_col, text_col, carry={"mark": mark})
+    copies = groups.where("group_size > 1").groupBy("doc_id", "mark", "kept").agg(
+        F.count(F.lit(1)).alias("n"))
+    marked = docs.withColumn("_mark", mark)
+    same = (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.col("_mark") == F.col("mark"))
+    dropped, repeated = (apart(copies.where(c).select(F.col("doc_id").alias("_id"), "mark"))
+                         for c in ("NOT kept OR n > 1", "kept AND n > 1"))
+    single = marked.join(dropped, same, "left_anti")
+    once = marked.join(repeated, same, "left_semi").dropDuplicates([id_col, "_mark"])
+    return single.union(once).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts and the normalised text's digest."""
     digest = F.sha2(without_white_space(F.col("text")), 256)

@@ -15,7 +15,7 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import apart, connected_components, map_batches, store
@@ -55,18 +55,28 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big")
 
 
+def text_mark(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the ``print`` of each row, the 64 bits as a signed bigint."""
+    """``doc_id`` and the ``print`` of each row, the 64 bits as a signed bigint.
+
+    ``mark`` is another hash of the text, by which rows that repeat an id can
+    be told apart.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)],
+                ["doc_id", "print", "mark"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_batches(docs.select(F.col(id_col), F.col(text_col).cast("string")), run,
-                       f"doc_id {kind}, print bigint")
+    text = F.col(text_col).cast("string")
+    return map_batches(docs.select(F.col(id_col), text, text_mark(text)), run,
+                       f"doc_id {kind}, print bigint, mark bigint")
 
 
 def _bit_counts(prints: DataFrame) -> np.ndarray:
@@ -156,7 +166,7 @@ def _flips(bits: list[int], radius: int) -> list[int]:
     return [_signed(sum(1 << b for b in chosen)) for chosen in some]
 
 
-def _around(value, masks: list[int]):
+def _around(value: Column, masks: list[int]) -> Column:
     """A row for each number that the masks make of ``value``."""
     return F.explode(F.transform(F.lit(np.array(masks, np.int64)), lambda m: value.bitwiseXOR(m)))
 
@@ -215,7 +225,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
                     crowded: int = CROWDED) -> DataFrame:
     """Group documents whose fingerprints are linked within ``distance`` bits.
 
-    Returns one row per input row: ``doc_id``, ``print`` (signed) and
+    Returns one row per input row: ``doc_id``, ``print`` (signed), ``mark`` and
     ``component_id``, the smallest id that links reach.  Equal texts have
     equal prints and meet before the search, once per distinct print.  Null
     and blank texts share print 0.  Rows with a null id are grouped like any
@@ -227,7 +237,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     found = connected_components(links, "a", "b")
     named = distinct.join(found, distinct["owner"] == found["node"], "left").select(
         "print", F.coalesce("component", "owner").alias("component_id"))
-    return prints.join(apart(named), "print").select("doc_id", "print", "component_id")
+    return prints.join(apart(named), "print").select(
+        "doc_id", "print", "mark", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose id names their group.
+
+    Rows without an id stay, as nothing tells which of them to keep.
+    """
+    dropped = near_duplicates(docs, words, distance, id_col, text_col).where(
+        "doc_id != component_id").select(F.col("doc_id").alias("_id"), "mark").distinct()
+    return docs.join(apart(dropped), (F.col(id_col) == F.col("_id"))
+                     & (text_mark(F.col(text_col)) == F.col("mark")), "left_anti")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
