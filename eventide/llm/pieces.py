@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -55,6 +55,9 @@ class Pieces:
                  if not (own.is_byte(i) or own.is_control(i) or own.is_unknown(i))]
         self.id = {self.text[i]: i for i in usual}
         self.score = {self.text[i]: own.get_score(i) for i in usual}
+        # Every ending of a piece: its score if it is a piece itself, else None.
+        self.tails = {piece[at:]: None for piece in self.score for at in range(len(piece))}
+        self.tails |= {piece: score or -1e-9 for piece, score in self.score.items()}
         self.longest = max(map(len, self.score))
         self.least = min(self.score.values()) - BYTE_PENALTY
         self.raw = {i: bytes([b]) for b, i in self.byte.items()}
@@ -64,48 +67,54 @@ class Pieces:
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.score)
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def stream(self, characters: Iterator[str]) -> Iterator[int]:
+    def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """Ids of the best pieces, given out while characters still arrive."""
-        held = ""                   # characters since the last common boundary
-        # For each end of a path in ``held``: its score and the boundary before it.
-        best: list[tuple[float, int]] = [(0.0, -1)]
-        for character in characters:
+        tails, worst, longest, given = self.tails, self.least, self.longest, 0
+        held = ""                     # characters since the last common boundary
+        best, back = [0.0], [-1]      # score and last boundary of the best path to each end
+        for end, character in enumerate(characters, 1):
+            end -= given
             held += character
-            end = len(held)
-            choice = (best[end - 1][0] + self.least, end - 1)
-            for start in range(max(0, end - self.longest), end):
-                score = self.score.get(held[start:])
-                if score is not None:
-                    choice = max(choice, (best[start][0] + score, start))
-            best.append(choice)
-            # All ends that a later piece can start from, traced back together.
-            live = set(range(max(0, end - self.longest + 1), end + 1))
-            while len(live) > 1:
-                last = max(live)
-                live.remove(last)
-                live.add(best[last][1])
-                if -1 in live:
-                    live = {0}
-            common = live.pop()
-            if common > 0:
-                yield from self._path(held, best, common)
-                held = held[common:]
-                start = best[common][0]
-                best = [(0.0, -1)] + [(s - start, b - common) for s, b in best[common + 1:]]
-        yield from self._path(held, best, len(held))
-
-    def _path(self, held: str, best: list[tuple[float, int]], end: int) -> list[int]:
-        cuts = [end]
-        while cuts[-1] > 0:
-            cuts.append(best[cuts[-1]][1])
+            top, origin = best[-1] + worst, end - 1
+            for start in range(end - 1, -1, -1):
+                score = tails.get(held[start:end], 0)
+                if score == 0:        # no piece ends like this
+                    break
+                if score is not None and best[start] + score > top:
+                    top, origin = best[start] + score, start
+            best.append(top)
+            back.append(origin)
+            if end >= 2 * longest:
+                common = self._common(back, end)
+                if common:
+                    yield from self._path(held, back, common)
+                    held, given = held[common:], given + common
+                    base = best[common]
+                    best = [score - base for score in best[common:]]
+                    back = [-1] + [place - common for place in back[common + 1:]]
+        yield from self._path(held, back, len(held))
+
+    def _common(self, back: list[int], end: int) -> int:
+        """The last boundary that all paths to the ends still in reach go through, or 0."""
+        live = set(range(end - self.longest + 1, end + 1))
+        while len(live) > 1:
+            last = max(live)
+            live.remove(last)
+            live.add(back[last])
+        return live.pop()
+
+    def _path(self, held: str, back: list[int], end: int) -> list[int]:
         out: list[int] = []
-        for stop, start in zip(cuts[-2::-1], cuts[:0:-1]):
-            piece = held[start:stop]
-            if piece in self.id:
-                out.append(self.id[piece])
+        while end > 0:
+            start = back[end]
+            piece = self.id.get(held[start:end])
+            if piece is None:
+                out += [self.byte[b] for b in reversed(held[start:end].encode(
+                    "utf-8", "surrogatepass"))]
             else:
-                out += [self.byte[b] for b in piece.encode("utf-8", "surrogatepass")]
-        return out
+                out.append(piece)
+            end = start
+        return out[::-1]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text.  Spaces become the space character of the pieces;
@@ -118,7 +127,7 @@ class Pieces:
             for word in _WORD_START.split(literal) if self.by_word else [literal]:
                 ids = self.known.get(word)
                 if ids is None:
-                    ids = tuple(self.stream(iter(word)))
+                    ids = tuple(self.stream(word))
                     if len(self.known) < REMEMBERED and len(word) < 40:
                         self.known[word] = ids
                 out += ids
