@@ -197,10 +197,22 @@ def close_prints(prints: DataFrame, distance: int = MAX_DISTANCE, parts: int = 2
     signs = store(signs.join(apart(shared), ["part", "sign"]), "signatures")
 
     few = signs.where(F.col("n") <= crowded)
+    # A pair shares several signatures; it is formed at the one halfway between its prints.
+    mask = F.element_at(F.lit(np.array([_signed(sum(1 << b for b in g)) for g in groups], np.int64)),
+                        F.col("part") + 1)
+    differs = F.col("p").bitwiseXOR(F.col("q")).bitwiseAND(mask)
+    halfway, rest = F.col("p").bitwiseAND(mask), differs
+    for flipped in range((distance + 1) // 2):
+        # The smallest number has no opposite; it is its own lowest bit.
+        lowest = rest.bitwiseAND(F.coalesce(F.try_subtract(F.lit(0).cast("bigint"), rest), rest))
+        halfway = F.when(F.bit_count(differs) > 2 * flipped,
+                         halfway.bitwiseXOR(lowest)).otherwise(halfway)
+        rest = rest.bitwiseXOR(lowest)
     left, right = (few.select("part", "sign", F.col("owner").alias(o), F.col("print").alias(p))
                    for o, p in (("a", "p"), ("b", "q")))
     pairs = left.join(right, ["part", "sign"]).where(
-        (F.col("a") < F.col("b")) & (F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= distance))
+        (F.col("a") < F.col("b")) & (F.col("sign") == halfway)
+        & (F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= distance))
     many = signs.where(F.col("n") > crowded).select("owner", "print").distinct()
     return pairs.select("a", "b").union(_hubs(many, distance)).distinct()
 
