@@ -20,6 +20,8 @@ import numpy as np
 
 PREDICTORS = 5
 GATES, CELLS = 81, 41
+# Bytes turned into grams at once.
+SPAN = 1 << 18
 # Stands before a text; no text has it once its words are joined by spaces.
 START = b"\x0a"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -30,10 +32,14 @@ _CLASSES[0] = 0
 
 def grams(text: bytes) -> np.ndarray:
     """A gram for every byte of a text."""
-    data = np.frombuffer(START * PREDICTORS + text, np.uint8).astype(np.uint64)
-    out = data[PREDICTORS:].copy()
-    for back in range(1, PREDICTORS + 1):
-        out |= data[PREDICTORS - back:len(data) - back] << np.uint64(8 * back)
+    data = np.frombuffer(START * PREDICTORS + text, np.uint8)
+    out = np.empty(len(text), np.uint64)
+    for at in range(0, len(out), SPAN):
+        part = data[at:at + SPAN + PREDICTORS].astype(np.uint64)
+        own = out[at:at + SPAN]
+        own[:] = part[PREDICTORS:]
+        for back in range(1, PREDICTORS + 1):
+            own |= part[PREDICTORS - back:len(part) - back] << np.uint64(8 * back)
     return out
 
 

@@ -85,10 +85,10 @@ def score_block(mixer: Mixer, texts: list[list[bytes]], tokens: np.ndarray) -> n
     values = np.concatenate([mixer.log10(found[at:at + BATCH_GRAMS])
                              for at in range(0, len(found), BATCH_GRAMS)])
     values[(found & np.uint64(255)) == START[0]] = 0
-    sums = np.cumsum(values[codes])
-    del codes
     letters = np.frombuffer(data, np.uint8)
-    model = np.diff(sums[(letters == 32) | (letters == 0)], prepend=0.0)
+    ends = np.flatnonzero((letters == 32) | (letters == 0))
+    model = np.add.reduceat(values[codes], np.append(0, ends[:-1] + 1))
+    del codes
     lengths = np.array([len(words) + 1 for words in texts])
     firsts = np.cumsum(lengths) - lengths
     text = np.repeat(np.arange(len(texts)), lengths)
@@ -109,7 +109,7 @@ def score_block(mixer: Mixer, texts: list[list[bytes]], tokens: np.ndarray) -> n
 def _tokenized(docs: DataFrame, mixer: Mixer) -> DataFrame:
     """Scored documents as numbers of their block's distinct tokens, and those tokens.
 
-    A row is either a document (``tokens`` holds 32-bit numbers) or a block's
+    A row is either a document (``tokens`` holds packed 32-bit numbers) or a block's
     list of tokens (``words``, with how often training documents have each).
     """
     schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("trains", pa.bool_()),
@@ -130,7 +130,7 @@ def _tokenized(docs: DataFrame, mixer: Mixer) -> DataFrame:
                 if trains:
                     np.add.at(counts, own, 1)
             yield pa.RecordBatch.from_pylist(
-                [{"block": block, "doc_id": doc_id, "trains": trains, "tokens": own.tobytes(),
+                [{"block": block, "doc_id": doc_id, "trains": trains, "tokens": zlib.compress(own, 1),
                   "score": score} for (doc_id, trains, _), own, score in zip(rows, found, scores)],
                 schema)
             yield pa.RecordBatch.from_pylist(
@@ -227,7 +227,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
         out = []
         for data, score in zip(texts["tokens"], texts["score"]):
-            own = np.frombuffer(data, np.uint32)
+            own = np.frombuffer(zlib.decompress(data), np.uint32)
             out.append((len(own), int((count[own] > 0).sum()), total, base[own].sum(),
                         -score * math.log2(10) / (int(size[own].sum()) + len(own))))
         sums = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score",
