@@ -11,7 +11,9 @@ ISO_INSTANT_PATTERN = (
     r"^(\d{4}|[+-]\d{5,9})-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z")
 
 # Whole epoch seconds, as some CSV producers write the purchase time.
-EPOCH_SECONDS_PATTERN = r"^[+-]?\d{1,12}\z"
+EPOCH_SECONDS_PATTERN = r"^[+-]?\d+\z"
+# Seconds that a timestamp can hold, on either side of the epoch.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def parse_instant(c: Column) -> Column:
@@ -26,10 +28,9 @@ def parse_instant(c: Column) -> Column:
 
 def parse_instant_or_epoch(c: Column) -> Column:
     """An ISO-8601 ``...Z`` instant, or whole epoch seconds, as a timestamp."""
-    return F.coalesce(
-        parse_instant(c),
-        F.when(c.rlike(EPOCH_SECONDS_PATTERN),
-               F.timestamp_seconds(c.try_cast("bigint"))))
+    seconds = F.when(c.rlike(EPOCH_SECONDS_PATTERN), c.try_cast("bigint"))
+    return F.coalesce(parse_instant(c), F.when(
+        seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds)))
 
 
 def format_instant(c: Column) -> Column:

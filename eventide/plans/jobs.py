@@ -3,7 +3,7 @@
 The functions in the other plan modules return DataFrames; these wrap them
 with their outputs: text files, per-hour or per-label folders, reject
 tables, topics and JSON audit folders.  When a job prints instead of
-writing, it shows the first rows on the console, as a console sink does.
+writing, the tasks print every row.
 """
 
 from __future__ import annotations
@@ -51,8 +51,6 @@ def run_course_token_filter(spark: SparkSession, data_dir: str, output: str | No
 def run_parity_split(spark: SparkSession, data_dir: str, output: str) -> None:
     """Write each label's numbers to ``output/<label>`` and bad lines to ``output/rejects``."""
     labelled = numbers.parity_split_numbers(spark, data_dir)
-    (labelled.select("label", F.col("n").cast("string").alias("value"))
-     .write.partitionBy("label").text(os.path.join(output, "labelled")))
     for label in ("even", "odd"):
         write_lines(labelled.where(F.col("label") == label), "n", os.path.join(output, label))
     numbers.parity_rejects(spark, data_dir).write.parquet(
@@ -78,7 +76,8 @@ def run_load_users(spark: SparkSession, data_dir: str, output: str,
     loaders.load_users_rejects(spark, data_dir).write.parquet(
         os.path.join(output, "rejects"))
     if show:
-        loaders.read_user_csv(spark, data_dir).show(truncate=False)
+        users = loaders.read_user_csv(spark, data_dir)
+        print_lines(users.select(F.to_json(F.struct("*")).alias("value")), "value")
 
 
 def run_load_purchases(spark: SparkSession, data_dir: str, output: str,
@@ -122,8 +121,10 @@ def run_topic_relay_stream(spark: SparkSession, bootstrap_servers: str, checkpoi
     relayed = relay.relay_messages(read_kafka(spark, bootstrap_servers, source))
 
     def fan_out(batch, batch_id):
+        batch.persist()
         publish(batch, "value", target, bootstrap_servers)
         if show:
             print_lines(batch, "value")
+        batch.unpersist()
     return (relayed.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(fan_out).start())

@@ -11,9 +11,17 @@ def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexist
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def print_lines(df: DataFrame, column: str, rows: int = 20) -> None:
-    """Show the first ``rows`` lines on the console, as a debugging sink does."""
-    df.select(column).show(rows, truncate=False)
+def print_lines(df: DataFrame, column: str) -> None:
+    """Print every row's text, one per line, to the output of the task that has it.
+
+    In local mode that is the console; on a cluster, the executors' output.
+    Nothing passes through the driver, so a table of any size can be printed.
+    """
+    def show(rows):
+        for row in rows:
+            print(row[0], flush=True)
+
+    df.select(F.col(column).cast("string")).foreachPartition(show)
 
 
 def write_or_print(df: DataFrame, column: str, path: str | None) -> None:

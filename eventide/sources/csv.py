@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from eventide.functions import java_trim
 
-# A comma followed by an even number of quotes up to the end of the line,
-# that is a comma outside any quoted field.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field after its comma: quoted from end to end, or else up to the next comma.
+# A stray quote inside an unquoted field is ordinary text.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:
     """All fields of a CSV line, trailing empty fields included."""
-    raw = F.split(line, _UNQUOTED_COMMA, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
-        f.rlike(r'^".*"\z'),
+        f.rlike(r'(?s)^".*"\z'),
         F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(f))
 

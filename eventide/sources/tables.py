@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Ask the path's own file system, which need not be a local one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` as a stream of new files.
@@ -33,7 +39,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     # A single Parquet file: stream its folder, filtered to that file.
     return (reader.option("pathGlobFilter", os.path.basename(path))
