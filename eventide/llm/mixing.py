@@ -13,6 +13,7 @@ ones, so counting, learning and scoring work on each of them once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -83,6 +84,15 @@ class Mixer:
     weights: np.ndarray      # gates, predictors
     corrected: np.ndarray    # weighted ones and weighted total; gates, cells
 
+    def __getstate__(self) -> dict:
+        """Most slots are empty, so counts travel packed."""
+        return vars(self) | {"counts": (zlib.compress(self.counts, 1), self.counts.shape)}
+
+    def __setstate__(self, state: dict) -> None:
+        data, shape = state["counts"]
+        vars(self).update(state, counts=np.frombuffer(
+            zlib.decompress(data), np.uint32).reshape(shape))
+
     @classmethod
     def start(cls, counts: np.ndarray) -> Mixer:
         """A mixer that mostly trusts the longest context that has been seen often."""

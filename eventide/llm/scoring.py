@@ -24,8 +24,8 @@ from eventide.llm.mixing import GATES, PREDICTORS, START, Mixer, count_bits, gra
 from eventide.llm.tables import apart, map_batches, store
 from eventide.sources.tables import read_table
 
-# Bytes of text per block of documents.
-BLOCK_BYTES = 1 << 23
+# Bytes of text that are scored at once, and for which tokens are listed together.
+BLOCK_BYTES, LISTED_BYTES = 1 << 23, 1 << 25
 # Slots per predictor grow with the corpus, up to 2**21 (40 MB for all).
 LEAST_SLOTS, MOST_SLOTS = 16, 21
 # Slots that are added up together when the tasks' counts are combined.
@@ -118,23 +118,32 @@ def _tokenized(docs: DataFrame, mixer: Mixer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(mixer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for block, rows in enumerate(_blocks(batches), first):
-            numbers: dict[bytes, int] = {b"": 0}
+        block = TaskContext.get().partitionId() << 32
+        size, numbers, counts = 0, {b"": 0}, np.zeros(1, np.int64)
+
+        def listed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist(
+                [{"block": block, "words": list(numbers), "counts": counts}], schema)
+
+        for rows in _blocks(batches):
             texts = [_words(text) for *_, text in rows]
             found = [np.array([numbers.setdefault(w, len(numbers)) for w in words] + [0], np.uint32)
                      for words in texts]
             scores = score_block(shared.value, texts, np.concatenate(found))
-            counts = np.zeros(len(numbers), np.int64)
+            counts = np.append(counts, np.zeros(len(numbers) - len(counts), np.int64))
             for (_, trains, _), own in zip(rows, found):
                 if trains:
                     np.add.at(counts, own, 1)
             yield pa.RecordBatch.from_pylist(
-                [{"block": block, "doc_id": doc_id, "trains": trains, "tokens": zlib.compress(own, 1),
-                  "score": score} for (doc_id, trains, _), own, score in zip(rows, found, scores)],
-                schema)
-            yield pa.RecordBatch.from_pylist(
-                [{"block": block, "words": list(numbers), "counts": counts}], schema)
+                [{"block": block, "doc_id": doc_id, "trains": trains,
+                  "tokens": zlib.compress(own, 1), "score": score}
+                 for (doc_id, trains, _), own, score in zip(rows, found, scores)], schema)
+            size += sum(len(text or "") for *_, text in rows)
+            if size >= LISTED_BYTES:
+                yield listed()
+                block += 1
+                size, numbers, counts = 0, {b"": 0}, np.zeros(1, np.int64)
+        yield listed()
 
     return map_batches(docs, run, "block bigint, doc_id bigint, trains boolean, tokens binary, "
                                   "score double, words array<binary>, counts array<bigint>")
@@ -177,10 +186,11 @@ def fit_mixer(texts: DataFrame) -> Mixer:
     counted = store(_count_grams(texts).sortWithinPartitions(F.xxhash64("gram")), "grams")
     slots = min(MOST_SLOTS, max(LEAST_SLOTS, math.ceil(math.log2(counted.count() + 1)) + 2))
     counts = _count_contexts(counted, slots)
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    mixer = Mixer.start(counts)
+    shared = texts.sparkSession.sparkContext.broadcast(mixer)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, seen = Mixer.start(shared.value), 0
+        mixer, seen = Mixer.start(shared.value.counts), 0
         for batch in batches:
             found, often = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
             mixer.learn(found, often)
@@ -190,9 +200,9 @@ def fit_mixer(texts: DataFrame) -> Mixer:
             yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(len(numbers))),
                                               "value": pa.array(numbers)})
 
-    mixer = Mixer.start(counts)
     learned = map_batches(counted, learn, "place bigint, value double")
     sums = learned.groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    shared.destroy()
     if len(sums):
         values = sums.sort_values("place")["value"].to_numpy()
         weights = GATES * PREDICTORS
