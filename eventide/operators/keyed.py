@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import HOT_ROWS, LineChunks, TimeChunks, keyed_scan
+from eventide.operators.scan import CHUNK_ROWS, keyed_scan
 
 
 def pair_with_one(df: DataFrame, text: str = "value", key: str = "key") -> DataFrame:
@@ -29,15 +29,14 @@ def count_text(key: Column, count: Column) -> Column:
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[str],
-                   chunking: LineChunks | TimeChunks, value: str | None = None,
-                   count_name: str = "running_count", total_name: str = "running_total",
-                   hot_rows: int = HOT_ROWS, materialize: bool = False) -> DataFrame:
+                   value: str | None = None, count_name: str = "running_count",
+                   total_name: str = "running_total", chunk_rows: int = CHUNK_ROWS,
+                   materialize: bool = False) -> DataFrame:
     """One output per input: the key's count (and sum of ``value``) so far."""
     aggs = {count_name: ("count", None)}
     if value is not None:
         aggs[total_name] = ("sum", value)
-    return keyed_scan(df, keys, order, aggs, chunking, hot_rows=hot_rows,
-                      materialize=materialize)
+    return keyed_scan(df, keys, order, aggs, chunk_rows, materialize=materialize)
 
 
 def key_totals(df: DataFrame, keys: list[str], value: str | None = None,
@@ -50,22 +49,21 @@ def key_totals(df: DataFrame, keys: list[str], value: str | None = None,
 
 
 def milestones(df: DataFrame, keys: list[str], order: list[str],
-               chunking: LineChunks | TimeChunks, value: str, every: int = 5,
-               count_name: str = "n", total_name: str = "total",
-               hot_rows: int = HOT_ROWS, materialize: bool = False) -> DataFrame:
+               value: str, every: int = 5, count_name: str = "n", total_name: str = "total",
+               chunk_rows: int = CHUNK_ROWS, materialize: bool = False) -> DataFrame:
     """On a key's ``every``-th, 2*``every``-th, ... row, its cumulative sum.
 
     The count restarts after each milestone but the sum never does, so the
     totals keep growing.  A last run shorter than ``every`` emits nothing.
     """
-    scanned = running_totals(df, keys, order, chunking, value, count_name,
-                             total_name, hot_rows=hot_rows, materialize=materialize)
+    scanned = running_totals(df, keys, order, value, count_name, total_name, chunk_rows,
+                             materialize)
     return scanned.where(F.col(count_name) % every == 0)
 
 
 def count_windows(df: DataFrame, keys: list[str], order: list[str],
-                  chunking: LineChunks | TimeChunks, value: str, size: int = 10,
-                  hot_rows: int = HOT_ROWS, materialize: bool = False) -> DataFrame:
+                  value: str, size: int = 10, chunk_rows: int = CHUNK_ROWS,
+                  materialize: bool = False) -> DataFrame:
     """Tumbling count windows: each run of ``size`` rows of a key.
 
     Returns ``keys, window_no, count, total, average`` for complete windows
@@ -74,8 +72,7 @@ def count_windows(df: DataFrame, keys: list[str], order: list[str],
     the same task after the scan, so partial aggregation shrinks the second
     shuffle about ``size``-fold.
     """
-    scanned = running_totals(df, keys, order, chunking, hot_rows=hot_rows,
-                             materialize=materialize)
+    scanned = running_totals(df, keys, order, chunk_rows=chunk_rows, materialize=materialize)
     windows = scanned.withColumn(
         "window_no", F.floor((F.col("running_count") - 1) / size).cast("bigint"))
     agg = (windows.groupBy(*keys, "window_no")
@@ -94,11 +91,3 @@ def latest_by(df: DataFrame, keys: list[str], order: str | Column,
     order_col = F.col(order) if isinstance(order, str) else order
     picked = F.max_by(F.struct(*values), order_col).alias("_latest")
     return df.groupBy(*keys).agg(picked).select(*keys, "_latest.*")
-
-
-def earliest_by(df: DataFrame, keys: list[str], order: str | Column,
-                values: list[str]) -> DataFrame:
-    """Each key's values from its row that is first in ``order``."""
-    order_col = F.col(order) if isinstance(order, str) else order
-    picked = F.min_by(F.struct(*values), order_col).alias("_first")
-    return df.groupBy(*keys).agg(picked).select(*keys, "_first.*")

@@ -2,34 +2,30 @@
 
 A running count or sum per key needs each key's rows in order.  Ordering a
 whole key in one window partition puts a hot key (a third of all rows, say)
-in one task.  ``keyed_scan`` splits such keys into chunks that follow the
-order, scans each chunk in its own task, and adds to every row the totals of
-the key's earlier chunks:
-
-1. ``stats``: rows per key (partial aggregation, small output).  Keys with
-   more than ``hot_rows`` rows are hot.
-2. Rows of hot keys get a chunk number that rises with the order; other keys
-   stay whole.  The hot-key table is broadcast: it has at most
-   ``rows / hot_rows`` rows (250 thousand for a trillion rows).
-3. One shuffle on ``(key, chunk)`` feeds a window that computes the running
+in one task.  ``keyed_scan`` cuts such keys into chunks that follow the order,
+scans each chunk in its own task, and adds to every row the totals of the
+key's earlier chunks:
+
+1. ``chunk_bounds``: a fixed share of the rows, chosen by a hash of their key
+   and position, is gathered per key and sorted; every few of them are the
+   key's bounds.  Chunks so hold about ``chunk_rows`` rows however the rows
+   lie in time or over files.  A key of fewer rows has no bounds and stays
+   whole.  All keys together have about ``rows / chunk_rows`` bounds, which
+   are broadcast.
+2. One shuffle on ``(key, chunk)`` feeds a window that computes the running
    values inside each chunk.
-4. ``carry``: per hot chunk, the totals of the same key's earlier chunks,
-   from a partial aggregation of hot rows only.  It is broadcast into the
-   window's stage, so the scanned rows are not shuffled again: it has one
-   row per chunk of a hot key, at most ``rows / chunk_rows`` plus one per
-   input file.
+3. ``carry``: per chunk of a split key, the totals of the key's earlier
+   chunks, from a partial aggregation.  It has one row per bound and one per
+   split key, and is broadcast into the window's stage, so the scanned rows
+   are not shuffled again.
 
 With ``materialize`` the input is written once to the checkpoint folder
 first, so an expensive input (decoding raw messages, say) is computed once
 rather than once per branch.
-
-Only order-preserving chunkings are valid: every row of chunk c must precede
-every row of chunk c+1 of the same key.  Two are provided.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,60 +33,58 @@ from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_root
 
-# Rows a key may have before it is split.
-HOT_ROWS = 1 << 22
-# Rows aimed at per chunk of a hot key.
-CHUNK_ROWS = 1 << 20
-
-
-@dataclass(frozen=True)
-class LineChunks:
-    """Chunks for inputs ordered by ``(file, line number)``.
-
-    A chunk is a run of ``lines`` consecutive line numbers of one file, so no
-    chunk of any key holds more than ``lines`` rows.
-    """
-    file_col: str = "file_name"
-    line_col: str = "line_no"
-    lines: int = CHUNK_ROWS
-
-    def stats(self) -> list[Column]:
-        return []
+# Rows aimed at per chunk of a key.
+CHUNK_ROWS = 1 << 21
+# Rows gathered per chunk to place its bound: more of them even out the chunks.
+SAMPLES = 8
+# Steps of the search for a row's chunk, for up to two billion bounds a key.
+_STEPS = [1 << i for i in range(30, -1, -1)]
 
-    def chunk(self) -> Column:
-        return F.struct(F.col(self.file_col).alias("f"),
-                        F.floor(F.col(self.line_col) / self.lines).alias("n"))
+_AGGS = {"count", "sum", "max", "min"}
 
 
-@dataclass(frozen=True)
-class TimeChunks:
-    """Chunks for inputs ordered by a timestamp first.
+def chunk_bounds(df: DataFrame, keys: list[str], order: list[str],
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The positions that cut each large key into chunks: ``keys, _bounds``.
 
-    Each hot key's time span is cut into equal slices so that a slice holds
-    about ``rows`` rows when the key's rows are spread evenly over time.
+    ``_bounds`` is a sorted array of structs of the order columns.  Keys of
+    fewer than about ``chunk_rows`` rows are left out.
     """
-    ts_col: str = "timestamp"
-    rows: int = CHUNK_ROWS
-
-    def stats(self) -> list[Column]:
-        return [F.min(F.unix_micros(F.col(self.ts_col))).alias("_t0"),
-                F.max(F.unix_micros(F.col(self.ts_col))).alias("_t1")]
-
-    def chunk(self) -> Column:
-        slices = F.ceil(F.col("_key_rows") / F.lit(self.rows))
-        width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / slices))
-        start = F.unix_micros(F.col(self.ts_col)) - F.col("_t0")
-        return F.struct(F.lit(None).cast("string").alias("f"),
-                        F.floor(start / width).alias("n"))
+    share = max(1, chunk_rows // SAMPLES)
+    every = chunk_rows // share
+    picked = df.where(F.pmod(F.xxhash64(*keys, *order), F.lit(share)) == 0)
+    found = picked.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(*order))).alias("_found"))
+    bounds = F.filter("_found", lambda _, i: (i + 1) % every == 0)
+    return found.select(*keys, bounds.alias("_bounds")).where(F.size("_bounds") > 0)
 
 
-_AGGS = {"count", "sum", "max", "min"}
-
+def with_chunks(df: DataFrame, keys: list[str], order: list[str],
+                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add ``_chunk``, which rises with the order within a key.
 
-def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
+    It is the number of the key's bounds up to the row, and null for keys
+    that stay whole.
+    """
+    bounds = chunk_bounds(df, keys, order, chunk_rows)
+    bounds = F.broadcast(bounds.select(
+        *[F.col(k).alias(f"_bk{i}") for i, k in enumerate(keys)], "_bounds"))
+    # Without keys there is one sequence, and its bounds are a single row.
+    same_key = [df[k].eqNullSafe(bounds[f"_bk{i}"]) for i, k in enumerate(keys)] or F.lit(True)
+    here = F.struct(*order)
+    # A binary search: take each step that does not pass the row.
+    passed = F.aggregate(
+        F.array(*[F.lit(s) for s in _STEPS]), F.lit(0),
+        lambda at, step: F.when(F.get("_bounds", at + (step - 1)) <= here, at + step)
+        .otherwise(at))
+    return df.join(bounds, on=same_key, how="left").select(
+        *df.columns, F.when(F.col("_bounds").isNotNull(), passed).alias("_chunk"))
+
+
+def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
                aggs: dict[str, tuple[str, Column | str | None]],
-               chunking: LineChunks | TimeChunks, inclusive: bool = True,
-               hot_rows: int = HOT_ROWS, materialize: bool = False) -> DataFrame:
+               chunk_rows: int = CHUNK_ROWS, inclusive: bool = True,
+               materialize: bool = False) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of
@@ -109,26 +103,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     vals = {name: (kind, F.lit(1) if kind == "count" else
                    (F.col(c) if isinstance(c, str) else c))
             for name, (kind, c) in aggs.items()}
+    data = with_chunks(df, keys, order, chunk_rows)
 
-    # 1. Hot keys and the statistics their chunking needs.
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_key_rows"), *chunking.stats())
-             .where(F.col("_key_rows") > hot_rows))
-    hot = stats.select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)],
-                       *[c for c in stats.columns if c.startswith("_")])
-    hot = F.broadcast(hot)
-    if keys:
-        cond = [df[k].eqNullSafe(hot[f"_hk{i}"]) for i, k in enumerate(keys)]
-        data = df.join(hot, on=cond, how="left")
-    else:
-        # One sequence: the statistics are a single row, or none when small.
-        data = df.join(hot, on=F.lit(True), how="left")
-    # 2. Chunk numbers: rising with the order for hot keys, one chunk otherwise.
-    data = data.withColumn("_hot", F.col("_key_rows").isNotNull()).withColumn(
-        "_chunk", F.when(F.col("_hot"), chunking.chunk()).otherwise(
-            F.struct(F.lit(None).cast("string").alias("f"), F.lit(0).cast("bigint").alias("n"))))
-
-    # 3. Running values inside each (key, chunk).
+    # Running values inside each (key, chunk).
     part = keys + ["_chunk"]
     end = Window.currentRow if inclusive else -1
     frame = Window.partitionBy(*part).orderBy(*order).rowsBetween(
@@ -136,8 +113,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str],
     local = data.select(*cols, "_chunk", *[
         _window_agg(kind, v, frame).alias(f"_l_{name}") for name, (kind, v) in vals.items()])
 
-    # 4. Totals of earlier chunks of the same hot key.
-    totals = (data.where(F.col("_hot")).groupBy(*part)
+    # Totals of earlier chunks of the same key.
+    totals = (data.where(F.col("_chunk").isNotNull()).groupBy(*part)
               .agg(*[_group_agg(kind, v).alias(f"_t_{name}") for name, (kind, v) in vals.items()]))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)

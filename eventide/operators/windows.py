@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import seconds_read_as_millis
-from eventide.operators.scan import CHUNK_ROWS, TimeChunks, keyed_scan
+from eventide.operators.scan import CHUNK_ROWS, keyed_scan
 
 
 def tumbling_counts(df: DataFrame, keys: list[str], ts: str, length: str,
@@ -33,26 +33,25 @@ def with_window(df: DataFrame, ts: str, length: str) -> DataFrame:
 
 
 def with_watermark_before(df: DataFrame, event_ts: str, arrival: list[str],
-                          chunk_ts: str, lag_seconds: float = 0.0,
+                          lag_seconds: float = 0.0,
                           name: str = "watermark",
                           chunk_rows: int = CHUNK_ROWS, materialize: bool = True) -> DataFrame:
     """Add the watermark each row meets: the highest earlier event time, minus a lag.
 
-    Rows form one sequence in ``arrival`` order, whose first column
-    ``chunk_ts`` is a timestamp.  The running maximum is a parallel prefix
-    scan over chunks of that sequence, so no task holds the whole input.
+    Rows form one sequence in ``arrival`` order.  The running maximum is a
+    parallel prefix scan over chunks of that sequence, so no task holds the
+    whole input.
     """
     scanned = keyed_scan(
         df, [], arrival, {"_wm_micros": ("max", F.unix_micros(F.col(event_ts)))},
-        TimeChunks(chunk_ts, rows=chunk_rows), inclusive=False, hot_rows=chunk_rows,
-        materialize=materialize)
+        chunk_rows, inclusive=False, materialize=materialize)
     lag = int(lag_seconds * 1_000_000)
     return scanned.withColumn(name, F.timestamp_micros(F.col("_wm_micros") - F.lit(lag))) \
         .drop("_wm_micros")
 
 
-def split_late(df: DataFrame, event_ts: str, arrival: list[str], chunk_ts: str,
-               length: str, lag_seconds: float = 0.0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def split_late(df: DataFrame, event_ts: str, arrival: list[str], length: str,
+               lag_seconds: float = 0.0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Tag rows of an event-time window stream as late or on time.
 
     A row is late when the watermark before it is at or past the end of its
@@ -60,7 +59,7 @@ def split_late(df: DataFrame, event_ts: str, arrival: list[str], chunk_ts: str,
     Adds ``window_start``, ``window_end``, ``watermark`` and ``late``.
     """
     tagged = with_watermark_before(with_window(df, event_ts, length), event_ts,
-                                   arrival, chunk_ts, lag_seconds, chunk_rows=chunk_rows)
+                                   arrival, lag_seconds, chunk_rows=chunk_rows)
     return tagged.withColumn(
         "late", F.coalesce(F.col("watermark") >= F.col("window_end"), F.lit(False)))
 

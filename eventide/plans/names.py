@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.keyed import (
     count_text, key_totals, milestones, pair_with_one, running_totals)
-from eventide.operators.scan import CHUNK_ROWS, HOT_ROWS, LineChunks
+from eventide.operators.scan import CHUNK_ROWS
 from eventide.operators.windows import hour_bucket, tumbling_counts
 from eventide.session import ensure_utc
 from eventide.sources import read_line_table
@@ -23,11 +23,6 @@ NAMES = "name_lines"
 LINE_ORDER = ["file_name", "line_no"]
 
 
-def _by_line(chunk_rows: int) -> LineChunks:
-    """Chunks of a hot name's lines: runs of ``chunk_rows`` line numbers per file."""
-    return LineChunks("file_name", "line_no", lines=chunk_rows)
-
-
 def name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return read_line_table(spark, data_dir, NAMES)
@@ -44,12 +39,12 @@ def name_lines_hourly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
         hour_bucket(F.col("arrived")).alias("bucket"), "file_name", "line_no", "value")
 
 
-def running_name_count(spark: SparkSession, data_dir: str, hot_rows: int = HOT_ROWS,
+def running_name_count(spark: SparkSession, data_dir: str,
                        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per line: how many identical lines were seen up to it."""
     lines = pair_with_one(name_lines(spark, data_dir).select(*LINE_ORDER, "value"))
-    out = running_totals(lines, ["key"], LINE_ORDER, _by_line(chunk_rows), count_name="count",
-                         hot_rows=hot_rows)
+    out = running_totals(lines, ["key"], LINE_ORDER, count_name="count",
+                         chunk_rows=chunk_rows)
     return out.select("file_name", "line_no", "key", "count",
                       count_text(F.col("key"), F.col("count")).alias("text"))
 
@@ -61,7 +56,7 @@ def name_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_milestones(spark: SparkSession, data_dir: str, every: int = 5,
-                    hot_rows: int = HOT_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """On every fifth line of a name, the name's cumulative count.
 
     Each line carries the value 1 and the sum is never reset, so the total
@@ -69,8 +64,8 @@ def name_milestones(spark: SparkSession, data_dir: str, every: int = 5,
     streaming job produce these rows.
     """
     lines = pair_with_one(name_lines(spark, data_dir).select(*LINE_ORDER, "value"))
-    out = milestones(lines, ["key"], LINE_ORDER, _by_line(chunk_rows), "one", every=every,
-                     hot_rows=hot_rows)
+    out = milestones(lines, ["key"], LINE_ORDER, "one", every=every,
+                     chunk_rows=chunk_rows)
     return out.select("key", "n", F.col("total").cast("bigint").alias("total"),
                       count_text(F.col("key"), F.col("total")).alias("text"))
 

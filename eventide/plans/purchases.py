@@ -15,7 +15,7 @@ from eventide.functions.unicode import nfc
 from eventide.operators import records
 from eventide.operators.keyed import (
     count_windows, key_totals, latest_by, milestones, running_totals)
-from eventide.operators.scan import CHUNK_ROWS, HOT_ROWS, TimeChunks
+from eventide.operators.scan import CHUNK_ROWS
 from eventide.operators.windows import split_late, tumbling_counts
 from eventide.plans.messages import purchases
 from eventide.plans.sqlparts import (
@@ -26,31 +26,26 @@ from eventide.sources import read_topic_table
 ARRIVAL = ["timestamp", "partition", "offset"]
 
 
-def _by_broker_time(chunk_rows: int) -> TimeChunks:
-    """Chunks of a hot user's purchases: slices of broker time of about ``chunk_rows``."""
-    return TimeChunks("timestamp", rows=chunk_rows)
-
-
-# The scans below read the decoded purchases in three branches (hot keys,
-# in-chunk values, chunk totals); ``materialize=True`` decodes the raw
+# The scans below read the decoded purchases in three branches (chunk
+# bounds, in-chunk values, chunk totals); ``materialize=True`` decodes the raw
 # messages once into the checkpoint folder instead of once per branch.
 
 
-def purchase_running_spend(spark: SparkSession, data_dir: str, hot_rows: int = HOT_ROWS,
+def purchase_running_spend(spark: SparkSession, data_dir: str,
                            chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per purchase with the user's purchase count and spend so far."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
-    out = running_totals(p, ["uid"], ARRIVAL, _by_broker_time(chunk_rows), value="amount",
-                         hot_rows=hot_rows, materialize=True)
+    out = running_totals(p, ["uid"], ARRIVAL, value="amount",
+                         chunk_rows=chunk_rows, materialize=True)
     return out.select("partition", "offset", "uid", "running_count", "running_total")
 
 
 def purchase_spend_milestones(spark: SparkSession, data_dir: str, every: int = 5,
-                              hot_rows: int = HOT_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                              chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """On every fifth purchase of a user, its cumulative spend, never reset."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
-    out = milestones(p, ["uid"], ARRIVAL, _by_broker_time(chunk_rows), "amount", every=every,
-                     hot_rows=hot_rows, materialize=True)
+    out = milestones(p, ["uid"], ARRIVAL, "amount", every=every,
+                     chunk_rows=chunk_rows, materialize=True)
     return out.select("uid", "n", "total")
 
 
@@ -67,22 +62,21 @@ def daily_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_count_window_averages(spark: SparkSession, data_dir: str, size: int = 10,
-                                   hot_rows: int = HOT_ROWS,
                                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Average price of every complete run of ``size`` consecutive purchases per user."""
     p = purchases(spark, data_dir).select("uid", "amount", *ARRIVAL)
-    wins = count_windows(p, ["uid"], ARRIVAL, _by_broker_time(chunk_rows), "amount", size=size,
-                         hot_rows=hot_rows, materialize=True)
+    wins = count_windows(p, ["uid"], ARRIVAL, "amount", size=size,
+                         chunk_rows=chunk_rows, materialize=True)
     return wins.select("uid", "window_no", "average")
 
 
 def latest_user_average(spark: SparkSession, data_dir: str, size: int = 10,
-                        hot_rows: int = HOT_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each user's average over its latest complete window: the averages table.
 
     Not a lifetime mean: only the highest-numbered complete window counts.
     """
-    wins = purchase_count_window_averages(spark, data_dir, size, hot_rows, chunk_rows)
+    wins = purchase_count_window_averages(spark, data_dir, size, chunk_rows)
     latest = latest_by(wins, ["uid"], "window_no", ["average"])
     return latest.select(F.col("uid").cast("bigint").alias("uid"), "average")
 
@@ -107,7 +101,7 @@ def product_window_counts(spark: SparkSession, data_dir: str,
 def _late_split(spark: SparkSession, data_dir: str, length: str,
                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     p = purchases(spark, data_dir).select("uid", "product", "ts", *ARRIVAL)
-    return split_late(p, "ts", ARRIVAL, "timestamp", length, chunk_rows=chunk_rows)
+    return split_late(p, "ts", ARRIVAL, length, chunk_rows=chunk_rows)
 
 
 def purchase_window_passthrough(spark: SparkSession, data_dir: str,

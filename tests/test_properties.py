@@ -105,15 +105,14 @@ def count_window_model(rows, size):
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 40), st.integers(0, 1000)),
                 min_size=1, max_size=80),
-       st.sampled_from([10**9, 5]))
-def test_count_windows_match_model(spark, purchases, hot_rows):
+       st.sampled_from([10**9, 3]))
+def test_count_windows_match_model(spark, purchases, chunk_rows):
     from eventide.operators.keyed import count_windows
-    from eventide.operators.scan import TimeChunks
     rows = [(uid, BASE + timedelta(seconds=t), i, float(cents) / 100)
             for i, (uid, t, cents) in enumerate(purchases)]
     df = spark.createDataFrame(rows, "uid int, timestamp timestamp, offset bigint, amount double")
-    got = count_windows(df, ["uid"], ["timestamp", "offset"], TimeChunks("timestamp", rows=3),
-                        "amount", size=4, hot_rows=hot_rows)
+    got = count_windows(df, ["uid"], ["timestamp", "offset"], "amount",
+                        size=4, chunk_rows=chunk_rows)
     got = sorted((r.uid, r.window_no, round(r.average, 9)) for r in got.collect())
     exp = [(k, w, round(a, 9)) for k, w, a in count_window_model(rows, 4)]
     assert got == exp

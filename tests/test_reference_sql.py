@@ -75,7 +75,7 @@ def test_query_matches_reference_sql(spark, dataset, name):
     assert_same(fn(spark, path), con, sql)
 
 
-KEYED = {"hot_rows": 50, "chunk_rows": 20}
+KEYED = {"chunk_rows": 20}
 SPLIT = [
     ("running_name_count", names.running_name_count, KEYED),
     ("name_milestones", names.name_milestones, KEYED),
@@ -90,6 +90,6 @@ SPLIT = [
 
 @pytest.mark.parametrize("name, fn, knobs", SPLIT, ids=[s[0] for s in SPLIT])
 def test_split_hot_keys_give_the_same_rows(spark, data_root, name, fn, knobs):
-    """Force splitting on the real tables: keys over 50 rows cut into ~20-row chunks."""
+    """Force splitting on the real tables: keys are cut into chunks of about 20 rows."""
     path = os.path.join(data_root, "sf0.01")
     assert_same(fn(spark, path, **knobs), duck(path), CASES[name][1])

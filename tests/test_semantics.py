@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators import joins, records
 from eventide.operators.keyed import count_windows, latest_by
-from eventide.operators.scan import TimeChunks
 from eventide.operators.tokens import comma_tokens, is_word, parity
 from eventide.sinks.keyed import UpsertLog, merge_statement
 
@@ -122,7 +121,7 @@ def test_count_window_upsert_and_replay(spark, tmp_path):
     rows = [(i, 1, BASE + timedelta(seconds=i), float(i)) for i in range(1, 26)]
     rows += [(100 + i, 2, BASE + timedelta(seconds=i), 1.0) for i in range(9)]
     df = spark.createDataFrame(rows, "offset long, uid long, timestamp timestamp, amount double")
-    wins = count_windows(df, ["uid"], ["timestamp", "offset"], TimeChunks("timestamp"), "amount")
+    wins = count_windows(df, ["uid"], ["timestamp", "offset"], "amount")
     assert sorted((r.uid, r.window_no, r.average) for r in wins.collect()) == [
         (1, 0, 5.5), (1, 1, 15.5)]
     table = UpsertLog(str(tmp_path / "averages"), ["uid"], ["average"])
