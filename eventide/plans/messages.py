@@ -70,6 +70,7 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transport order messages that do not decode, with the first failed check."""
     ensure_utc(spark)
     return records.order_rejects(read_topic_table(spark, data_dir, ORDERS))
 

@@ -25,7 +25,7 @@ from eventide.session import checkpoint_location, ensure_utc, ship_package
 from eventide.sinks.files import write_json_partitioned
 from eventide.sinks.batches import read_batches, write_batch
 from eventide.sinks.keyed import UpsertLog
-from eventide.sinks.topics import publish
+from eventide.sinks.topics import as_messages, publish
 from eventide.sources import read_line_table, read_table, read_topic_table
 from eventide.streaming import transforms as T
 from eventide.streaming.runner import Feed, drain, stage_in_order
@@ -385,6 +385,33 @@ def stream_purchase_windows_late_drop(spark: SparkSession, data_dir: str) -> Dat
 
 # The order job with its side outputs ------------------------------------------
 
+def write_order_batch(batch: DataFrame, batch_id: int, output_dir: str,
+                      bootstrap_servers: str | None = None,
+                      tags: dict[str, object] | None = None) -> None:
+    """Fan one micro-batch of the order job out to its three outputs.
+
+    Rows with a ``reason`` are messages that did not decode and go to
+    ``rejects``; the others are orders.  An output that a failed attempt had
+    finished is not written again, so a retry repeats no record.  Only Kafka
+    may get an order twice.
+    """
+    batch = batch.persist()
+    try:
+        orders = batch.where(F.col("reason").isNull())
+        if bootstrap_servers:
+            publish(orders, "value", "transportOrders", bootstrap_servers)
+        else:
+            write_batch(as_messages(orders, "value", "transportOrders"),
+                        os.path.join(output_dir, "transport_orders"), batch_id)
+        write_batch(audit_records(orders, tags or DEFAULT_AUDIT_TAGS),
+                    os.path.join(output_dir, "audit"), batch_id, write_json_partitioned)
+        write_batch(batch.where(F.col("reason").isNotNull()).select(
+            "topic", "partition", "offset", "value", "reason"),
+            os.path.join(output_dir, "rejects"), batch_id)
+    finally:
+        batch.unpersist()
+
+
 def run_transport_orders_job(spark: SparkSession, data_dir: str, output_dir: str,
                              bootstrap_servers: str | None = None,
                              tags: dict[str, object] | None = None,
@@ -393,28 +420,26 @@ def run_transport_orders_job(spark: SparkSession, data_dir: str, output_dir: str
 
     Each micro-batch is persisted once and fanned out to the
     ``transportOrders`` topic (Kafka when ``bootstrap_servers`` is given,
-    otherwise a topic table under ``output_dir``) and to audit records as
-    JSON lines in year/month/day folders.  Checkpoints every 6 seconds.
+    otherwise a topic table under ``output_dir``), to audit records as JSON
+    lines in year/month/day folders of the batch, and to a table of the
+    messages that did not decode.  Checkpoints every 6 seconds.
     """
     both = (_topic(spark, data_dir, "user_topic")
             .unionByName(_topic(spark, data_dir, "purchase_topic")))
 
     def build(stream, checkpoint, out, trig):
-        users = records.user_messages(stream.where(F.col("topic") == "users"))
-        purchases = records.purchase_messages(stream.where(F.col("topic") == "purchases"))
-        orders = T.orders_between_streams(users, purchases).withColumn(
+        users = stream.where(F.col("topic") == "users")
+        purchases = stream.where(F.col("topic") == "purchases")
+        orders = T.orders_between_streams(
+            records.user_messages(users), records.purchase_messages(purchases)).withColumn(
             "value", records.encode_orders("order_time"))
-
-        def fan_out(batch, batch_id):
-            batch = batch.persist()
-            try:
-                publish(batch, "value", "transportOrders", bootstrap_servers,
-                        os.path.join(output_dir, "transport_orders"))
-                write_json_partitioned(audit_records(batch, tags or DEFAULT_AUDIT_TAGS),
-                                       os.path.join(output_dir, "audit"))
-            finally:
-                batch.unpersist()
-        return (orders.writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(fan_out).trigger(**trig).start())
+        rejects = (records.user_rejects(users).withColumn("topic", F.lit("users"))
+                   .unionByName(records.purchase_rejects(purchases)
+                                .withColumn("topic", F.lit("purchases"))))
+        return (orders.unionByName(rejects, allowMissingColumns=True).writeStream
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, batch_id: write_order_batch(
+                    batch, batch_id, output_dir, bootstrap_servers, tags))
+                .trigger(**trig).start())
     run_fed_stream(spark, "transport_orders_job", both, TOPIC_ORDER, build,
                    trigger=trigger or {"processingTime": "6 seconds"})

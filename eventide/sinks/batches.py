@@ -10,6 +10,7 @@ ignored rather than removed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,20 @@ def _finished(spark: SparkSession, batch_dir: str) -> list[str]:
     return sorted(out)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch once; a replay of a finished batch is skipped."""
+def write_batch(df: DataFrame, root: str, batch_id: int,
+                write: Callable[[DataFrame, str], None] | None = None) -> None:
+    """Write one micro-batch once; a replay of a finished batch is skipped.
+
+    ``write(df, path)`` writes the files, as Parquet unless it is given.
+    """
     batch_dir = f"{root.rstrip('/')}/batch={batch_id}"
     if _finished(df.sparkSession, batch_dir):
         return
-    df.write.parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
+    path = f"{batch_dir}/attempt={uuid.uuid4().hex}"
+    if write is None:
+        df.write.parquet(path)
+    else:
+        write(df, path)
 
 
 def finished_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:

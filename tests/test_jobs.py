@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from eventide.plans import jobs, names, numbers, relay
+from eventide.plans import jobs, messages, names, numbers, relay
 
 
 @pytest.fixture
@@ -101,6 +101,53 @@ def test_order_job_fans_out_to_topic_and_audit(spark, sf001, out):
     sent = topic.selectExpr("substring_index(decode(value, 'UTF-8'), ',', 3) as v")
     expected = batch.selectExpr("concat_ws(',', cast(uid as string), address, product) as v")
     assert sent.exceptAll(expected).count() == 0 and expected.exceptAll(sent).count() == 0
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    assert rejects.count() > 0
+    key = ["partition", "offset", "value", "reason"]
+    for name, find in (("users", messages.user_message_rejects),
+                       ("purchases", messages.purchase_message_rejects)):
+        got, all_bad = rejects.where(rejects.topic == name).select(key), find(spark, sf001)
+        assert got.exceptAll(all_bad.select(key)).count() == 0
+        assert all_bad.select(key).exceptAll(got).count() == 0
+
+
+def test_retried_order_batch_repeats_no_record(spark, out, monkeypatch):
+    """The first attempt fails after its audit records are written."""
+    from eventide.plans import streams
+    # Made-up orders and one bad message.
+    batch = spark.createDataFrame(
+        [(1, "1 Elm St", "lamp", "1,1 Elm St,lamp,t", None, None, None, None),
+         (2, "2 Oak St", "pen", "2,2 Oak St,pen,t", None, None, None, None),
+         (None, None, None, "x", "users", 0, 7, "too_few_fields")],
+        "uid int, address string, product string, value string, topic string, "
+        "partition int, offset long, reason string")
+    write = streams.write_batch
+
+    def failing(df, root, *rest):
+        if root.endswith("rejects"):
+            raise OSError("lost")
+        write(df, root, *rest)
+    monkeypatch.setattr(streams, "write_batch", failing)
+    with pytest.raises(OSError):
+        streams.write_order_batch(batch, 0, out)
+    monkeypatch.setattr(streams, "write_batch", write)
+    streams.write_order_batch(batch, 0, out)
+    audit = spark.read.json(os.path.join(out, "audit"))
+    assert sorted((r.uid, r["product"]) for r in audit.collect()) == [(1, "lamp"), (2, "pen")]
+    assert spark.read.parquet(os.path.join(out, "transport_orders")).count() == 2
+    assert [r.offset for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == [7]
+
+
+def test_order_messages_that_do_not_decode(spark, out):
+    # Made-up messages, one for each way to fail and one good one.
+    values = [None, "1,a,b", "x1,a,b,2026-03-02T00:00:00Z", "1,a, Apt 4,b,2026-03-02T00:00:00Z",
+              "1,a,b,2026-03-02T00:00:00Z", "1,a,b,+58135-07-06T07:17:50Z"]
+    rows = [(i, 0, None, v and v.encode(), "transportOrders", None) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "offset long, partition int, key binary, value binary, "
+                                "topic string, timestamp timestamp").write.parquet(
+        os.path.join(out, "order_topic.parquet"))
+    got = {r.offset: r.reason for r in messages.order_message_rejects(spark, out).collect()}
+    assert got == {0: "null_value", 1: "too_few_fields", 2: "bad_uid", 3: "bad_timestamp"}
 
 
 def test_text_files_split_over_many_tasks_keep_line_numbers(spark, out):
