@@ -9,8 +9,8 @@ Three semantics are offered:
   addresses and products are never used.
 * ``first_order_per_user``: the distinct rows of the above, one per id.
 
-All are joins and aggregations.  The per-id side of each join has one row per
-id, so adaptive execution can split a hot id's partition on the other side.
+All are joins and aggregations.  Both sides of a join over messages are
+shuffled for it, so adaptive execution can split a hot id's partition.
 """
 
 from __future__ import annotations
@@ -78,11 +78,16 @@ def first_match_orders(users: DataFrame, purchases: DataFrame) -> DataFrame:
     and the first product.
     """
     firsts = first_per_id(users, purchases)
-    msgs = (users.select(F.col("id").alias("_id"), "timestamp", "topic", "partition", "offset")
-            .unionByName(purchases.select(F.col("uid").alias("_id"), "timestamp", "topic",
-                                          "partition", "offset")))
+    place = ["timestamp", "topic", "partition", "offset"]
+    msgs = (users.select(F.col("id").alias("_id"), F.lit(0).alias("_side"), *place)
+            .unionByName(purchases.select(F.col("uid").alias("_id"), F.lit(1).alias("_side"),
+                                          *place)))
     msgs = msgs.withColumn("_arr", F.struct("timestamp", "topic", "partition", "offset"))
-    joined = msgs.join(firsts, msgs["_id"] == firsts["uid"], "inner")
+    # One row per id and side, so that the join shuffles both sides anew: only
+    # then can adaptive execution split a hot id's messages over tasks.
+    firsts = firsts.withColumn("_for", F.explode(F.array(F.lit(0), F.lit(1))))
+    joined = msgs.join(firsts, (msgs["_id"] == firsts["uid"])
+                       & (msgs["_side"] == firsts["_for"]), "inner")
     return joined.where(F.col("_arr") >= F.col("start")).select(
         F.col("topic").alias("trigger_topic"), F.col("partition").alias("trigger_partition"),
         F.col("offset").alias("trigger_offset"), "uid", "address", "product")

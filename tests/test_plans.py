@@ -71,3 +71,15 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
 def test_null_filter_reaches_the_scan(spark, sf001):
     plan = plan_text(relay.topic_relay(spark, sf001))
     assert re.search(r"PushedFilters: \[IsNotNull\(value\)\]", plan)
+
+
+def test_first_matches_shuffle_both_sides_of_the_last_join(spark, sf001):
+    """Adaptive execution splits a hot id only between two shuffles made for the join."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(matching.first_match_orders(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    by_id_and_side = re.findall(r"hashpartitioning\(\w+#\d+L?, _(?:side|for)#\d+, \d+\)", plan)
+    assert len(by_id_and_side) == 2, plan
