@@ -1,4 +1,4 @@
-"""Bit predictors over hashed contexts, mixed by gated logistic weights.
+"""Bit predictors over contexts, mixed by gated logistic weights.
 
 A text is predicted byte by byte and bit by bit.  For every bit, predictors
 look up how often it was 0 or 1 after the last one to five bytes.  A logistic
@@ -13,7 +13,6 @@ ones, so counting, learning and scoring work on each of them once.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,9 +24,8 @@ GATES, CELLS = 81, 41
 SPAN = 1 << 18
 # Stands before a text; no text has it once its words are joined by spaces.
 START = b"\x0a"
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_LOGS = np.log(np.arange(1 << 16, dtype=np.float32) + np.float32(0.3))
-_CLASSES = np.minimum(np.log2(np.arange(1 << 16) + 1).astype(np.int64) + 1, 8)
+# Classes of how often a context was seen; from 127 times on it is the last one.
+_CLASSES = np.log2(np.arange(128) + 1).astype(np.int64) + 1
 _CLASSES[0] = 0
 
 
@@ -44,78 +42,59 @@ def grams(text: bytes) -> np.ndarray:
     return out
 
 
-def _bits(found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the byte to predict: the bits before it as a node, and the bit."""
-    byte = found & np.uint64(255)
-    for i in range(8):
-        yield (np.uint64(1 << i) | (byte >> np.uint64(8 - i)),
-               ((byte >> np.uint64(7 - i)) & np.uint64(1)).astype(np.int64))
+class Follows:
+    """How often each byte followed each context of ``length`` bytes.
 
+    Bytes after a context that begin with the same bits are neighbours in the
+    order of the grams, so what followed is a difference of running sums.
+    """
 
-def _slots(found: np.ndarray, node: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Where each predictor keeps its counts for a bit."""
-    for k in range(PREDICTORS):
-        context = (found >> np.uint64(8)) & np.uint64((1 << 8 * (k + 1)) - 1)
-        mixed = ((context << np.uint64(8)) | node) * _STEP
-        mixed ^= mixed >> np.uint64(31)
-        yield ((mixed * _STEP) >> np.uint64(64 - size)).astype(np.int64)
+    def __init__(self, found: np.ndarray, counts: np.ndarray, length: int):
+        self.mask = np.uint64((1 << 8 * (length + 1)) - 1)
+        keys = found & self.mask
+        order = np.argsort(keys)
+        self.keys, self.sums = keys[order], np.append(0, np.cumsum(counts[order]))
 
-
-def count_bits(found: np.ndarray, counts: np.ndarray, table: np.ndarray) -> None:
-    """Add grams, each as often as it occurs, to ``table[predictor, slot * 2 + bit]``."""
-    size = table.shape[1].bit_length() - 2
-    for node, bit in _bits(found):
-        for k, slot in enumerate(_slots(found, node, size)):
-            np.add.at(table[k], slot * 2 + bit, counts)
-
-
-def packed(table: np.ndarray) -> np.ndarray:
-    """Both counts of each slot in one number, scaled down together above 16 bits."""
-    pairs = table.reshape(-1, 2)
-    scale = np.minimum(1.0, 65535 / np.maximum(pairs.max(axis=1), 1))
-    small = np.ceil(pairs * scale[:, None]).astype(np.uint32)
-    return small[:, 0] | (small[:, 1] << np.uint32(16))
+    def along(self, found: np.ndarray) -> np.ndarray:
+        """For each gram: how often its context came, followed by 0 to 8 bits of its byte."""
+        out = np.empty((9, len(found)), np.int64)
+        for i in range(9):
+            low = (found & self.mask) >> np.uint64(8 - i) << np.uint64(8 - i)
+            high = low + np.uint64(1 << (8 - i))
+            out[i] = (self.sums[np.searchsorted(self.keys, high)]
+                      - self.sums[np.searchsorted(self.keys, low)])
+        return out
 
 
 @dataclass
 class Mixer:
-    """Counts of all predictors with the mixer's weights and the correcting table."""
-    counts: np.ndarray       # predictors, slots
+    """The mixer's weights and the correcting table."""
     weights: np.ndarray      # gates, predictors
     corrected: np.ndarray    # weighted ones and weighted total; gates, cells
 
-    def __getstate__(self) -> dict:
-        """Most slots are empty, so counts travel packed."""
-        return vars(self) | {"counts": (zlib.compress(self.counts, 1), self.counts.shape)}
-
-    def __setstate__(self, state: dict) -> None:
-        data, shape = state["counts"]
-        vars(self).update(state, counts=np.frombuffer(
-            zlib.decompress(data), np.uint32).reshape(shape))
-
     @classmethod
-    def start(cls, counts: np.ndarray) -> Mixer:
+    def start(cls) -> Mixer:
         """A mixer that mostly trusts the longest context that has been seen often."""
         cells = 1 / (1 + np.exp(-(np.arange(CELLS) - CELLS // 2) / 2))
         table = np.stack([np.tile(cells, (GATES, 1)), np.ones((GATES, CELLS))]) * 4
         weights = np.tile([0.0, 0.1, 0.3, 0.4, 0.4], (GATES, 1))
-        return cls(counts, weights, table)
-
-    def _inputs(self, found: np.ndarray, node: np.ndarray, bit: np.ndarray | None):
-        """Each predictor's logit, and the gate; ``bit`` is left out of the counts if given."""
-        size = self.counts.shape[1].bit_length() - 1
-        logits = np.empty((PREDICTORS, len(node)), np.float32)
-        gate = 0
-        for k, slot in enumerate(_slots(found, node, size)):
-            both = self.counts[k][slot]
-            zeros, ones = (both & np.uint32(0xFFFF)).astype(np.int64), (both >> np.uint32(16))
-            if bit is not None:
-                ones = np.maximum(ones.astype(np.int64) - bit, 0)
-                zeros = np.maximum(zeros - 1 + bit, 0)
-            logits[k] = _LOGS[ones] - _LOGS[zeros]
-            if k >= PREDICTORS - 2:
-                gate = gate * 9 + _CLASSES[np.maximum(ones, zeros)]
-        return logits, gate
+        return cls(weights, table)
+
+    def _inputs(self, found: np.ndarray, seen: list[np.ndarray], own: int) -> Iterator[tuple]:
+        """For each bit of the byte: the bit, each predictor's logit of a 1, and the gate.
+
+        ``own`` occurrences of the gram itself are left out of the counts.
+        """
+        for i in range(8):
+            bit = ((found >> np.uint64(7 - i)) & np.uint64(1)).astype(np.int64)
+            logits = np.empty((PREDICTORS, len(found)))
+            gate = 0
+            for k, along in enumerate(seen):
+                same, other = np.maximum(along[i + 1] - own, 0), along[i] - along[i + 1]
+                logits[k] = (2 * bit - 1) * (np.log(same + 0.3) - np.log(other + 0.3))
+                if k >= PREDICTORS - 2:
+                    gate = gate * 9 + _CLASSES[np.minimum(np.maximum(same, other), 127)]
+            yield bit, logits, gate
 
     def _mixed(self, logits: np.ndarray, gate: np.ndarray) -> np.ndarray:
         mixed = sum(logits[k] * self.weights[gate, k] for k in range(PREDICTORS))
@@ -124,15 +103,15 @@ class Mixer:
     def _cell(self, mixed: np.ndarray) -> np.ndarray:
         return np.clip(np.rint(mixed * 2).astype(np.int64) + CELLS // 2, 0, CELLS - 1)
 
-    def learn(self, found: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, found: np.ndarray, counts: np.ndarray, seen: list[np.ndarray]) -> None:
         """One online Newton step for each bit position of some training grams.
 
         An occurrence is left out of the counts while its own bits are
         predicted, so that the weights suit texts that were not counted.
+        ``seen`` has what each predictor's :class:`Follows` tells of the grams.
         """
         weight = counts.astype(np.float64)
-        for node, bit in _bits(found):
-            logits, gate = self._inputs(found, node, bit)
+        for bit, logits, gate in self._inputs(found, seen, 1):
             mixed = self._mixed(logits, gate)
             one = 1 / (1 + np.exp(-mixed))
             slope = np.empty((GATES, PREDICTORS))
@@ -149,12 +128,11 @@ class Mixer:
             self.corrected[0] += np.bincount(cell, weight * bit, GATES * CELLS).reshape(GATES, -1)
             self.corrected[1] += np.bincount(cell, weight, GATES * CELLS).reshape(GATES, -1)
 
-    def log10(self, found: np.ndarray) -> np.ndarray:
+    def log10(self, found: np.ndarray, seen: list[np.ndarray]) -> np.ndarray:
         """The logarithm of the probability of each gram's last byte."""
         out = np.zeros(len(found))
         corrected = self.corrected[0] / self.corrected[1]
-        for node, bit in _bits(found):
-            logits, gate = self._inputs(found, node, None)
+        for bit, logits, gate in self._inputs(found, seen, 0):
             mixed = self._mixed(logits, gate)
             one = (1 / (1 + np.exp(-mixed)) + corrected[gate, self._cell(mixed)]) / 2
             out += np.log10(np.maximum(np.where(bit == 1, one, 1 - one), 1e-9))

@@ -1,10 +1,11 @@
 """Scoring whole texts with a language model learned from the same corpus.
 
-Tokens are words, and the end of a text.  A first pass counts the corpus's
-byte grams, from which the mixing model of :mod:`eventide.llm.mixing` is
-built.  A second pass scores the texts and lists the distinct tokens of each
-block of documents, so that a token is sent and counted once per block,
-however often it occurs there.
+Tokens are words, and the end of a text.  One pass over the texts lists the
+distinct tokens and byte grams of each block of documents, so that they are
+sent and counted once per block, however often they occur there.  The mixing
+model of :mod:`eventide.llm.mixing` keeps a count for every context of the
+corpus; they are dealt out by context, each distinct gram is scored where its
+contexts are, and its score is joined back to the blocks that have it.
 """
 
 from __future__ import annotations
@@ -20,17 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.mixing import GATES, PREDICTORS, START, Mixer, count_bits, grams, packed
+from eventide.llm.mixing import GATES, PREDICTORS, START, Follows, Mixer, grams
 from eventide.llm.tables import apart, map_batches, store
+from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
 # Bytes of text that are scored at once, and for which tokens are listed together.
 BLOCK_BYTES, LISTED_BYTES = 1 << 23, 1 << 25
-# Slots per predictor grow with the corpus, up to 2**21 (40 MB for all).
-LEAST_SLOTS, MOST_SLOTS = 16, 21
-# Slots that are added up together when the tasks' counts are combined.
-PART_SLOTS = 1 << 16
-BATCH_GRAMS = 50_000
+# Distinct grams aimed at per part of the model, and those learned or scored at once.
+PART_GRAMS, BATCH_GRAMS = 1 << 17, 10_000
+# Contexts up to this length have at most 2**24 grams in any corpus.
+SHORT = 2
 # Weight that a text's own earlier words get in the end, and after how many
 # words it has half of that.
 OWN_WORDS, OWN_AFTER = 0.2, 100
@@ -59,37 +60,147 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield rows
 
 
-def _count_grams(texts: DataFrame) -> DataFrame:
-    """How often each gram occurs in all texts: ``gram, count``."""
+def _summed(found: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of several lists, in order, with the sums of their counts."""
+    distinct, codes = np.unique(np.concatenate(found), return_inverse=True)
+    return distinct, np.bincount(codes, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
+def _listed(docs: DataFrame) -> DataFrame:
+    """Documents as numbers of their block's distinct tokens, and what their block has.
+
+    A row is either a document (``tokens`` holds packed 32-bit numbers), a
+    distinct token of a block (``item`` is its number, ``word`` its text) or a
+    distinct gram of a block (``item``, without a word).  ``count`` is how
+    often the block's training documents have the token or gram.
+    """
+    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("trains", pa.bool_()),
+                        ("tokens", pa.binary()), ("item", pa.int64()), ("word", pa.binary()),
+                        ("count", pa.int64())])
+
+    def table(block: int, size: int, **columns) -> pa.RecordBatch:
+        columns["block"] = np.full(size, block)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+             for f in schema], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        size, numbers, counts, found, often = 0, {b"": 0}, np.zeros(1, np.int64), [], []
+
+        def lists() -> Iterator[pa.RecordBatch]:
+            yield table(block, len(numbers), item=np.arange(len(numbers)), word=list(numbers),
+                        count=counts)
+            distinct, sums = _summed(found, often)
+            yield table(block, len(distinct), item=distinct.view(np.int64), count=sums)
+
         for rows in _blocks(batches):
-            data = b"".join(_spelled(_words(text)) for text, in rows)
-            codes, found = pd.factorize(grams(data))
-            counts = np.bincount(codes, minlength=len(found))
-            real = (found & np.uint64(255)) != START[0]
-            yield pa.RecordBatch.from_pydict({"gram": pa.array(found[real].view(np.int64)),
-                                              "count": pa.array(counts[real])})
+            rows.sort(key=lambda row: not row[1])
+            texts = [_words(text) for *_, text in rows]
+            own = [np.array([numbers.setdefault(w, len(numbers)) for w in words] + [0], np.uint32)
+                   for words in texts]
+            yield table(block, len(rows), doc_id=[row[0] for row in rows],
+                        trains=[row[1] for row in rows],
+                        tokens=[zlib.compress(tokens, 1) for tokens in own])
+            training = sum(bool(row[1]) for row in rows)
+            counts = np.append(counts, np.zeros(len(numbers) - len(counts), np.int64))
+            if training:
+                counts += np.bincount(np.concatenate(own[:training]), minlength=len(counts))
+            spelled = [_spelled(words) for words in texts]
+            codes, distinct = pd.factorize(grams(b"".join(spelled)))
+            sums = np.bincount(codes[:sum(map(len, spelled[:training]))], minlength=len(distinct))
+            real = (distinct & np.uint64(255)) != START[0]
+            found.append(distinct[real])
+            often.append(sums[real])
+            size += sum(len(text or "") for *_, text in rows)
+            if size >= LISTED_BYTES:
+                yield from lists()
+                block += 1
+                size, numbers, counts, found, often = 0, {b"": 0}, np.zeros(1, np.int64), [], []
+        if found:
+            yield from lists()
+
+    return map_batches(docs, run, "block bigint, doc_id bigint, trains boolean, tokens binary, "
+                                  "item bigint, word binary, count bigint")
+
+
+def score_grams(counted: DataFrame) -> DataFrame:
+    """The mixing model's log10 of each gram's probability: ``gram, value``.
+
+    ``counted`` has distinct grams with their ``count`` in the training texts.
+    Grams are dealt out by the last three bytes of their context, so a part
+    has all that followed its longer contexts, and there are more parts the
+    more grams there are.  Only counts after the last one or two bytes go to
+    every task.  Every part learns weights online, and they are averaged.
+    """
+    spark = counted.sparkSession
+    ship_package(spark)
+    few = counted.where("count > 0").groupBy(
+        F.col("gram").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("gram")).agg(
+        F.sum("count").alias("count")).toPandas()
+    short = spark.sparkContext.broadcast([
+        Follows(few["gram"].to_numpy(np.uint64), few["count"].to_numpy(np.int64), length)
+        for length in range(1, SHORT + 1)])
+    parts = math.ceil(counted.count() / PART_GRAMS) or 1
+    near = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    dealt = counted.withColumn("part", F.pmod(F.xxhash64(near), F.lit(parts))).groupBy("part")
+
+    def slices(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        found = rows.column("gram").to_numpy().view(np.uint64)
+        counts = rows.column("count").to_numpy()
+        # Online learning needs frequent and rare grams mixed, and always in the same order.
+        order = np.argsort(found * np.uint64(0x9E3779B97F4A7C15))
+        found, counts = found[order], counts[order]
+        follows = short.value + [Follows(found, counts, length)
+                                 for length in range(SHORT + 1, PREDICTORS + 1)]
+        for at in range(0, len(found), BATCH_GRAMS):
+            some = found[at:at + BATCH_GRAMS]
+            yield some, counts[at:at + BATCH_GRAMS], [each.along(some) for each in follows]
+
+    def learn(rows: pa.Table) -> pa.Table:
+        mixer, total = Mixer.start(), 0
+        for found, counts, seen in slices(rows):
+            known = counts > 0
+            mixer.learn(found[known], counts[known], [along[:, known] for along in seen])
+            total += int(counts.sum())
+        numbers = np.concatenate([mixer.weights.ravel() * total, mixer.corrected.ravel(), [total]])
+        return pa.table({"place": np.arange(len(numbers)), "value": numbers * (total > 0)})
+
+    sums = dealt.applyInArrow(learn, "place bigint, value double").groupBy("place").agg(
+        F.sum("value").alias("value")).toPandas()
+    mixer = Mixer.start()
+    values = sums.sort_values("place")["value"].to_numpy()
+    if len(values) and values[-1]:
+        weights = GATES * PREDICTORS
+        mixer.weights = values[:weights].reshape(GATES, PREDICTORS) / values[-1]
+        mixer.corrected = values[weights:-1].reshape(mixer.corrected.shape)
 
-    return map_batches(texts.select("text"), run, "gram bigint, count bigint").groupBy(
-        "gram").agg(F.sum("count").alias("count"))
+    def score(rows: pa.Table) -> pa.Table:
+        scored = [(found, mixer.log10(found, seen)) for found, _, seen in slices(rows)]
+        found, values = map(np.concatenate, zip(*scored))
+        return pa.table({"gram": found.view(np.int64), "value": values})
 
+    return dealt.applyInArrow(score, "gram bigint, value double")
 
-def score_block(mixer: Mixer, texts: list[list[bytes]], tokens: np.ndarray) -> np.ndarray:
-    """log10 of each text's probability; ``tokens`` numbers all texts' tokens in a row.
+
+def score_block(known: np.ndarray, logs: np.ndarray, texts: list[bytes],
+                tokens: list[np.ndarray]) -> np.ndarray:
+    """log10 of each spelled text's probability, from the scores of all ``known`` grams.
 
     The model's probability of a token is refined by how often the text has
     had it so far.
     """
-    data = b"".join(map(_spelled, texts))
+    data = b"".join(texts)
     codes, found = pd.factorize(grams(data))
-    values = np.concatenate([mixer.log10(found[at:at + BATCH_GRAMS])
-                             for at in range(0, len(found), BATCH_GRAMS)])
-    values[(found & np.uint64(255)) == START[0]] = 0
+    real = (found & np.uint64(255)) != START[0]
+    values = np.zeros(len(found))
+    values[real] = logs[np.searchsorted(known, found[real])]
     letters = np.frombuffer(data, np.uint8)
     ends = np.flatnonzero((letters == 32) | (letters == 0))
     model = np.add.reduceat(values[codes], np.append(0, ends[:-1] + 1))
     del codes
-    lengths = np.array([len(words) + 1 for words in texts])
+    lengths = np.array([len(own) for own in tokens])
+    tokens = np.concatenate(tokens)
     firsts = np.cumsum(lengths) - lengths
     text = np.repeat(np.arange(len(texts)), lengths)
     before = np.arange(len(tokens)) - firsts[text]
@@ -106,111 +217,6 @@ def score_block(mixer: Mixer, texts: list[list[bytes]], tokens: np.ndarray) -> n
     return np.add.reduceat(refined, firsts)
 
 
-def _tokenized(docs: DataFrame, mixer: Mixer) -> DataFrame:
-    """Scored documents as numbers of their block's distinct tokens, and those tokens.
-
-    A row is either a document (``tokens`` holds packed 32-bit numbers) or a block's
-    list of tokens (``words``, with how often training documents have each).
-    """
-    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("trains", pa.bool_()),
-                        ("tokens", pa.binary()), ("score", pa.float64()),
-                        ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64()))])
-    shared = docs.sparkSession.sparkContext.broadcast(mixer)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        size, numbers, counts = 0, {b"": 0}, np.zeros(1, np.int64)
-
-        def listed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist(
-                [{"block": block, "words": list(numbers), "counts": counts}], schema)
-
-        for rows in _blocks(batches):
-            texts = [_words(text) for *_, text in rows]
-            found = [np.array([numbers.setdefault(w, len(numbers)) for w in words] + [0], np.uint32)
-                     for words in texts]
-            scores = score_block(shared.value, texts, np.concatenate(found))
-            counts = np.append(counts, np.zeros(len(numbers) - len(counts), np.int64))
-            for (_, trains, _), own in zip(rows, found):
-                if trains:
-                    np.add.at(counts, own, 1)
-            yield pa.RecordBatch.from_pylist(
-                [{"block": block, "doc_id": doc_id, "trains": trains,
-                  "tokens": zlib.compress(own, 1), "score": score}
-                 for (doc_id, trains, _), own, score in zip(rows, found, scores)], schema)
-            size += sum(len(text or "") for *_, text in rows)
-            if size >= LISTED_BYTES:
-                yield listed()
-                block += 1
-                size, numbers, counts = 0, {b"": 0}, np.zeros(1, np.int64)
-        yield listed()
-
-    return map_batches(docs, run, "block bigint, doc_id bigint, trains boolean, tokens binary, "
-                                  "score double, words array<binary>, counts array<bigint>")
-
-
-def _count_contexts(counted: DataFrame, slots: int) -> np.ndarray:
-    """The predictors' counts over all training texts, added up part by part."""
-    parts = max(1, (1 << slots) // PART_SLOTS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((PREDICTORS, 2 << slots), np.float32)
-        for batch in batches:
-            count_bits(batch.column(0).to_numpy().view(np.uint64),
-                       batch.column(1).to_numpy().astype(np.float32), table)
-        for part, values in enumerate(table.reshape(PREDICTORS * parts, -1)):
-            if values.any():
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([part], pa.int32()),
-                    "sums": pa.array([zlib.compress(values.tobytes(), 1)], pa.binary())})
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2 << slots) // parts)
-        for batch in batches:
-            for sums in batch.column("sums"):
-                total += np.frombuffer(zlib.decompress(sums.as_py()), np.float32)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()),
-                                          "counts": pa.array([packed(total).tobytes()])})
-
-    sums = map_batches(counted, count, "part int, sums binary")
-    # One row for each part: at most 40 MB in all, whatever the corpus.
-    out = np.zeros((PREDICTORS * parts, (1 << slots) // parts), np.uint32)
-    for row in sums.groupBy("part").applyInArrow(add, "part int, counts binary").collect():
-        out[row["part"]] = np.frombuffer(row["counts"], np.uint32)
-    return out.reshape(PREDICTORS, -1)
-
-
-def fit_mixer(texts: DataFrame) -> Mixer:
-    """Count all texts' grams, let every task learn weights online, and average them."""
-    # Online learning needs frequent and rare grams mixed, not in the order they were met.
-    counted = store(_count_grams(texts).sortWithinPartitions(F.xxhash64("gram")), "grams")
-    slots = min(MOST_SLOTS, max(LEAST_SLOTS, math.ceil(math.log2(counted.count() + 1)) + 2))
-    counts = _count_contexts(counted, slots)
-    mixer = Mixer.start(counts)
-    shared = texts.sparkSession.sparkContext.broadcast(mixer)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, seen = Mixer.start(shared.value.counts), 0
-        for batch in batches:
-            found, often = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            mixer.learn(found, often)
-            seen += int(often.sum())
-        if seen:
-            numbers = np.concatenate([mixer.weights.ravel() * seen, mixer.corrected.ravel(), [seen]])
-            yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(len(numbers))),
-                                              "value": pa.array(numbers)})
-
-    learned = map_batches(counted, learn, "place bigint, value double")
-    sums = learned.groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-    shared.destroy()
-    if len(sums):
-        values = sums.sort_values("place")["value"].to_numpy()
-        weights = GATES * PREDICTORS
-        mixer.weights = values[:weights].reshape(GATES, PREDICTORS) / values[-1]
-        mixer.corrected = values[weights:-1].reshape(mixer.corrected.shape)
-    return mixer
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every text of ``doc_id, trains, text``, learning from rows that train.
 
@@ -220,33 +226,49 @@ def score_texts(docs: DataFrame) -> DataFrame:
     count as empty: they hold the end of a text alone.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "trains", F.col("text").cast("string"))
-    mixer = fit_mixer(docs.where("trains"))
-    rows = store(_tokenized(docs, mixer), "tokens")
-    lists = rows.where("words IS NOT NULL").select(
-        "block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
-        "block", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
+    rows = store(_listed(docs), "tokens")
+    lists = rows.where("word IS NOT NULL").select("block", "item", "word", "count")
     words = store(lists.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     total, distinct = words.where("count > 0").agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
-    placed = lists.select("block", "place", "word").join(apart(words), "word").select(
-        F.col("block").alias("own_block"), "place", "count", F.octet_length("word").alias("bytes"))
+    placed = lists.select("block", "item", "word").join(apart(words), "word").select(
+        F.col("block").alias("own_block"), "item", "word",
+        F.col("count").cast("double").alias("value"))
+    own = rows.where("item IS NOT NULL AND word IS NULL").select(
+        "block", F.col("item").alias("gram"), "count")
+    counted = store(own.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
+    scored = own.select("block", "gram").join(score_grams(counted), "gram").select(
+        F.col("block").alias("own_block"), F.col("gram").alias("item"),
+        F.lit(None).cast("binary").alias("word"), "value")
 
     def add_up(texts: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
-        facts = facts.sort_values("place")
-        count, size = facts["count"].to_numpy(), facts["bytes"].to_numpy()
+        facts = facts.sort_values("item")
+        named = facts["word"].notna().to_numpy()
+        item, value = facts["item"].to_numpy(), facts["value"].to_numpy()
+        known, logs, count = item[~named].view(np.uint64), value[~named], value[named]
+        words = facts["word"].to_numpy()[named]
+        size = np.array([len(word) for word in words])
         base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
-        out = []
-        for data, score in zip(texts["tokens"], texts["score"]):
+        out, scores, spelled, tokens, held = [], [], [], [], 0
+        for data in texts["tokens"]:
             own = np.frombuffer(zlib.decompress(data), np.uint32)
-            out.append((len(own), int((count[own] > 0).sum()), total, base[own].sum(),
-                        -score * math.log2(10) / (int(size[own].sum()) + len(own))))
+            length = int(size[own].sum()) + len(own)
+            out.append((len(own), int((count[own] > 0).sum()), total, base[own].sum(), length))
+            spelled.append(_spelled(words[own[:-1]]))
+            tokens.append(own)
+            held += length
+            if held >= BLOCK_BYTES or len(out) == len(texts):
+                scores.append(score_block(known, logs, spelled, tokens))
+                spelled, tokens, held = [], [], 0
         sums = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score",
-                                          "bits_per_byte"])
-        return pd.concat([texts[["doc_id", "trains", "score"]].reset_index(drop=True), sums],
-                         axis=1)
-
-    texts = rows.where("tokens IS NOT NULL").select("block", "doc_id", "trains", "tokens", "score")
-    return texts.groupBy("block").cogroup(placed.groupBy("own_block")).applyInPandas(
+                                          "length"])
+        sums["score"] = np.concatenate(scores)
+        sums["bits_per_byte"] = -sums["score"] * math.log2(10) / sums.pop("length")
+        return pd.concat([texts[["doc_id", "trains"]].reset_index(drop=True), sums], axis=1)
+
+    texts = rows.where("tokens IS NOT NULL").select("block", "doc_id", "trains", "tokens")
+    facts = placed.unionByName(scored).groupBy("own_block")
+    return texts.groupBy("block").cogroup(facts).applyInPandas(
         add_up, "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, "
                 "train_tokens bigint, base_score double, score double, bits_per_byte double")
 

@@ -1,6 +1,7 @@
 """Quality, scoring, attribution, chat, archive and embedding operators on odd small tables."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -31,6 +32,17 @@ def test_text_scores_match_brute_force(spark):
     assert scoring.score_texts(df.limit(0)).count() == 0
 
 
+def test_contexts_share_no_counts_in_a_corpus_of_a_million_grams(spark):
+    # Random letters, made up for the test.  Every text is there twice, so its
+    # contexts tell what follows.
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(2500))
+             for _ in range(60)]
+    rows = [(n, True, text) for n, text in enumerate(texts * 2)] + [(-1, False, texts[0])]
+    df = spark.createDataFrame(rows, "doc_id bigint, trains boolean, text string")
+    assert scoring.score_texts(df).where("doc_id = -1").first()["bits_per_byte"] < 1
+
+
 def test_sections_share_all_tokens_of_a_text(spark):
     tokenizer = encoding(read_vocabulary())
     rows = documents() + [(7000, "a\n\nb\n 你好\n", None, None, None)]
