@@ -51,15 +51,19 @@ def with_watermark_before(df: DataFrame, event_ts: str, arrival: list[str],
 
 
 def split_late(df: DataFrame, event_ts: str, arrival: list[str], length: str,
-               lag_seconds: float = 0.0, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+               lag_seconds: float = 0.0, chunk_rows: int = CHUNK_ROWS,
+               reached: Column | None = None) -> DataFrame:
     """Tag rows of an event-time window stream as late or on time.
 
     A row is late when the watermark before it is at or past the end of its
     window, so the window had already closed and the row would be dropped.
     Adds ``window_start``, ``window_end``, ``watermark`` and ``late``.
+    ``reached`` is the watermark that rows before those of ``df`` had reached.
     """
     tagged = with_watermark_before(with_window(df, event_ts, length), event_ts,
                                    arrival, lag_seconds, chunk_rows=chunk_rows)
+    if reached is not None:
+        tagged = tagged.withColumn("watermark", F.greatest("watermark", reached))
     return tagged.withColumn(
         "late", F.coalesce(F.col("watermark") >= F.col("window_end"), F.lit(False)))
 

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from eventide.operators import records
 from eventide.operators.joins import audit_records
 from eventide.operators.keyed import latest_by
+from eventide.operators.windows import split_late
 from eventide.plans.matching import DEFAULT_AUDIT_TAGS
 from eventide.session import checkpoint_location, ensure_utc, ship_package
 from eventide.sinks.files import write_json_partitioned
-from eventide.sinks.batches import read_batches, write_batch
+from eventide.sinks.batches import finished_paths, read_batch, read_batches, write_batch
 from eventide.sinks.keyed import UpsertLog
 from eventide.sinks.topics import as_messages, publish
 from eventide.sources import read_line_table, read_table, read_topic_table
@@ -362,25 +363,58 @@ def stream_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, os.path.join(out, "purchases"))
 
 
-def stream_purchase_windows_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+HELD = ("partition int, offset bigint, uid int, product string, ts timestamp, "
+        "window_start timestamp, window_end timestamp")
+
+
+def pass_windows_on(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Add a micro-batch of purchases to their windows and write the windows that close.
+
+    A purchase is dropped when an earlier one, of this or any earlier batch,
+    has a time at or past the end of its window.  The highest time so far and
+    the purchases of open windows are kept for the next batch.
+    """
+    windows, held, highest = (os.path.join(out, name) for name in ("windows", "held", "highest"))
+    spark = batch.sparkSession
+    before = read_batch(spark, highest, batch_id - 1)
+    reached = before.first()["micros"] if before is not None else None
+    tagged = split_late(batch, "ts", ARRIVAL, "2 seconds",
+                        reached=F.timestamp_micros(F.lit(reached).cast("bigint"))).persist()
+    try:
+        now = tagged.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(reached).cast("bigint"))
+                         .alias("micros"))
+        write_batch(now, highest, batch_id)
+        now = F.timestamp_micros(F.lit(read_batch(spark, highest, batch_id).first()["micros"])
+                                 .cast("bigint"))
+        rows = tagged.where(~F.col("late")).select(
+            "partition", "offset", "uid", "product", "ts", "window_start", "window_end")
+        if before is not None:
+            rows = rows.unionByName(read_batch(spark, held, batch_id - 1))
+        closed = F.coalesce(F.col("window_end") <= now, F.lit(False))
+        write_batch(rows.where(closed), windows, batch_id)
+        write_batch(rows.where(~closed), held, batch_id)
+    finally:
+        tagged.unpersist()
+
+
+def stream_purchase_windows_late_drop(spark: SparkSession, data_dir: str,
+                                      pieces: int = PIECES) -> DataFrame:
     """Per-user two-second event-time windows with a zero-lag watermark.
 
-    Spark moves the watermark between micro-batches, so a purchase is
-    dropped when its window closed before the batch it arrives in.
+    Every purchase moves the watermark for those after it, so which ones are
+    late does not depend on how the input is cut into micro-batches.  The end
+    of the input closes the windows that are still open.
     """
-    topic = _topic(spark, data_dir, "purchase_topic")
-    # End-of-input marker: an undecodable message a day after the last one,
-    # carrying a purchase time past every window.
-    closing = topic.agg(F.max("timestamp").alias("t")).select(
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(F.concat(F.lit("0,0,,$0,,"), F.date_format(
-            F.col("t") + F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd'T'HH:mm:ss'Z'")), "UTF-8")
-        .alias("value"), F.lit("purchases").alias("topic"),
-        F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
-        (F.col("t") + F.expr("INTERVAL 1 DAY")).alias("timestamp"))
-    build = _append_sink(lambda s: T.purchase_windows_late_drop(records.purchase_messages(s)))
-    out = run_fed_stream(spark, "late_drop", topic, ARRIVAL, build, closing=closing)
-    return spark.read.parquet(out).where(F.col("partition") >= 0)
+    def build(stream, checkpoint, out, trigger):
+        return (records.purchase_messages(stream).writeStream
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, batch_id: pass_windows_on(batch, batch_id, out))
+                .trigger(**trigger).start())
+    out = run_fed_stream(spark, "late_drop", _topic(spark, data_dir, "purchase_topic"), ARRIVAL,
+                         build, pieces=pieces)
+    closed = read_batches(spark, os.path.join(out, "windows"), HELD)
+    still_open = finished_paths(spark, os.path.join(out, "held"))[-1:]
+    return closed.unionByName(spark.read.parquet(still_open[0][1])) if still_open else closed
 
 
 # The order job with its side outputs ------------------------------------------

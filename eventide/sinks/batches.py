@@ -66,6 +66,12 @@ def finished_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """What one finished batch wrote, or None if there is no such batch."""
+    done = _finished(spark, f"{root.rstrip('/')}/batch={batch_id}")
+    return spark.read.parquet(done[0]) if done else None
+
+
 def read_batches(spark: SparkSession, root: str, schema=None,
                  batch_col: str | None = None) -> DataFrame:
     """All finished batches as one DataFrame, optionally tagged with the batch id.

@@ -111,18 +111,3 @@ def first_match_orders(users: DataFrame, purchases: DataFrame) -> DataFrame:
     return u.unionByName(p).groupBy("uid").transformWithStateInPandas(
         statefulProcessor=FirstMatchProcessor(), outputStructType=FIRST_MATCH_OUTPUT,
         outputMode="Append", timeMode="None")
-
-
-def purchase_windows_late_drop(purchases: DataFrame, length: str = "2 seconds") -> DataFrame:
-    """Purchases held per user in event-time windows, late ones dropped.
-
-    The watermark has zero lag; each window is emitted once when it closes,
-    and its purchases pass on unchanged with the window bounds.
-    """
-    held = (purchases.withWatermark("ts", "0 seconds")
-            .groupBy("uid", F.window("ts", length).alias("_w"))
-            .agg(F.collect_list(F.struct("partition", "offset", "product", "ts")).alias("_rows")))
-    return held.select("uid", F.col("_w.start").alias("window_start"),
-                       F.col("_w.end").alias("window_end"),
-                       F.explode("_rows").alias("_r")).select(
-        "_r.partition", "_r.offset", "uid", "_r.product", "_r.ts", "window_start", "window_end")

@@ -48,6 +48,13 @@ def test_late_drop_stream_keeps_every_window_row_once(spark, small):
     assert 0 < got.count() <= valid
 
 
+@pytest.mark.parametrize("pieces", [1, 5])
+def test_late_purchases_are_dropped_within_their_own_batch_too(spark, small, pieces):
+    path, con = small
+    assert_same(streams.stream_purchase_windows_late_drop(spark, path, pieces), con,
+                purchases.PURCHASE_WINDOW_PASSTHROUGH_SQL)
+
+
 def test_failed_batch_is_retried_from_the_checkpoint(spark, small, tmp_path):
     """A sink that fails once mid-run: the restart loses and repeats nothing."""
     from eventide.plans.streams import run_fed_stream
