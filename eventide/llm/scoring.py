@@ -60,6 +60,17 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield rows
 
 
+def _distinct(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct grams and how often each occurs."""
+    found = grams(text)
+    found.sort()
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+    counts = np.diff(np.append(starts, len(found)))
+    distinct = found[starts]
+    real = (distinct & np.uint64(255)) != START[0]
+    return distinct[real], counts[real]
+
+
 def _summed(found: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of several lists, in order, with the sums of their counts."""
     distinct, codes = np.unique(np.concatenate(found), return_inverse=True)
@@ -107,11 +118,11 @@ def _listed(docs: DataFrame) -> DataFrame:
             if training:
                 counts += np.bincount(np.concatenate(own[:training]), minlength=len(counts))
             spelled = [_spelled(words) for words in texts]
-            codes, distinct = pd.factorize(grams(b"".join(spelled)))
-            sums = np.bincount(codes[:sum(map(len, spelled[:training]))], minlength=len(distinct))
-            real = (distinct & np.uint64(255)) != START[0]
-            found.append(distinct[real])
-            often.append(sums[real])
+            del texts
+            for weight, part in ((1, spelled[:training]), (0, spelled[training:])):
+                distinct, sums = _distinct(b"".join(part))
+                found.append(distinct)
+                often.append(sums * weight)
             size += sum(len(text or "") for *_, text in rows)
             if size >= LISTED_BYTES:
                 yield from lists()
