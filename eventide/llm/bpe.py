@@ -25,7 +25,7 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -37,7 +37,7 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     """The tokenizer of a vocabulary text; special tokens' strings are ordinary text."""
     model = json.loads(vocabulary)
     special = {t["content"] for t in model.get("added_tokens", ())}
-    byte_of = _byte_characters()
+    byte_of = byte_characters()
     ranks = {bytes(byte_of[c] for c in piece): rank
              for piece, rank in model["model"]["vocab"].items() if piece not in special}
     return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks,
