@@ -49,15 +49,16 @@ def possible_cuts(ends: np.ndarray, sentences: np.ndarray, size: int = SEQUENCE_
     """
     total = int(ends[-1])
     step = min(INNER_STEP, max(1, size // 4))
-    natural = np.union1d(ends, sentences)
-    gaps = np.diff(natural, prepend=0)
-    inner = [start + np.arange(step, gap, step) for start, gap in zip(
-        (natural - gaps)[gaps > step], gaps[gaps > step])]
-    places = np.unique(np.concatenate([natural, *inner, np.arange(max(1, total - size), total)]))
-    costs = np.full(len(places), INNER_CUT)
-    costs[np.searchsorted(places, sentences)] = SENTENCE_CUT
-    costs[np.searchsorted(places, ends)] = 0
-    return places, costs
+    cost = np.full(total + 1, -1, np.int8)
+    cost[sentences] = SENTENCE_CUT
+    cost[ends] = 0
+    natural = np.append(0, np.flatnonzero(cost >= 0))
+    for sentence in np.flatnonzero(np.diff(natural) > step):
+        cost[natural[sentence] + step:natural[sentence + 1]:step] = INNER_CUT
+    tail = cost[max(1, total - size):]
+    tail[tail < 0] = INNER_CUT
+    places = np.flatnonzero(cost >= 0)
+    return places, cost[places]
 
 
 def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int = SEQUENCE_TOKENS

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import regex
@@ -46,7 +46,7 @@ def read_word_vocabulary(path: str | None = None) -> str:
 
 
 class Words(dict):
-    """The ids of each word, found by the tokenizer when first asked for."""
+    """The ids of each word, packed in bytes, found by the tokenizer when first asked for."""
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -66,20 +66,21 @@ class Words(dict):
         self.merges = tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}",
                                         mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, word: bytes) -> list[int]:
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         # Special tokens are written between these marks.
         if _COMMON.fullmatch(text) and "<|" not in text:
             ids = self.merges.encode_ordinary(_END.join([*_PARTS.findall(text.lower()), ""]))
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
         if len(self) < REMEMBERED and len(word) <= REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+            self[word] = packed
+        return packed
 
     def encode(self, text: bytes) -> np.ndarray:
         """Token ids of a whole text in UTF-8, as unsigned 32-bit integers."""
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, text.split())), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.uint32)
 
 
 @lru_cache(maxsize=2)
