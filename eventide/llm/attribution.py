@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bpe import encode, encoding, read_vocabulary
+from eventide.llm.bpe import encoding, read_vocabulary
 from eventide.llm.tables import map_batches
 from eventide.sources.tables import read_table
 
@@ -65,15 +65,13 @@ def section_tokens(docs: DataFrame, vocabulary: str, sections=line_starts, id_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(shared.value)
-        sizes = np.array([len(tokenizer.decode_single_token_bytes(i)) for i in
-                          range(tokenizer.n_vocab)])
         for batch in batches:
             places, columns = [], [[], [], [], []]
             for place, value in enumerate(batch.column(1)):
                 text = value.as_py() or ""
                 starts = sections(text)
-                counts = attribute(starts, *token_spans(text, encode(tokenizer, text), sizes),
-                                   len(text))
+                spans = token_spans(text, tokenizer.encode(text), tokenizer.sizes)
+                counts = attribute(starts, *spans, len(text))
                 places.append(np.full(len(starts), place))
                 for column, values in zip(columns, (np.arange(len(starts)), starts, np.diff(
                         starts, append=len(text)), counts)):

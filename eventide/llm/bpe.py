@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # Split pattern of the byte-level vocabularies.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -32,18 +33,39 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class ByteTokenizer:
+    """The tokenizer of a vocabulary text, with special tokens wherever a text holds them."""
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
+        model = json.loads(vocabulary)
+        special = {t["content"]: t["id"] for t in model.get("added_tokens", ())}
+        byte_of = byte_characters()
+        ranks = {bytes(byte_of[c] for c in piece): rank
+                 for piece, rank in model["model"]["vocab"].items() if piece not in special}
+        self.merges = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks,
+                                        special_tokens=special)
+
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """A tokenizer of the same vocabulary that is slower but takes any text."""
+        return Tokenizer.from_str(self.vocabulary)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The bytes of each token."""
+        return np.array([len(self.merges.decode_single_token_bytes(i))
+                         for i in range(self.merges.n_vocab)])
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a whole text as unsigned 32-bit integers."""
+        try:
+            return self.merges.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The split pattern runs out of stack on very long runs of white space.
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 @lru_cache(maxsize=2)
-def encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The tokenizer of a vocabulary text; special tokens' strings are ordinary text."""
-    model = json.loads(vocabulary)
-    special = {t["content"] for t in model.get("added_tokens", ())}
-    byte_of = byte_characters()
-    ranks = {bytes(byte_of[c] for c in piece): rank
-             for piece, rank in model["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
-
-
-def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids of a whole text as unsigned 32-bit integers."""
-    return tokenizer.encode_to_numpy(text, disallowed_special=())
+def encoding(vocabulary: str) -> ByteTokenizer:
+    return ByteTokenizer(vocabulary)

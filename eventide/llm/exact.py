@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import apart, store
+from eventide.llm.tables import apart, packed_rows, same_row, store, text_mark
 from eventide.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -46,12 +46,12 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     while True:
         level = active.withColumn(
             "_lead", F.substring(without_white_space(F.col("_text")).cast("binary"), 1, reach))
-        best = F.struct(F.char_length(F.coalesce("_text", F.lit(""))).alias("size"),
-                        F.col("doc_id").isNotNull().alias("named"), (-F.col("doc_id")).alias("low"))
+        first = F.struct((-F.char_length(F.coalesce("_text", F.lit("")))).alias("size"),
+                         F.col("doc_id").isNull().alias("unnamed"), "doc_id")
         groups = (level.groupBy("_lead")
-                  .agg(F.count(F.lit(1)).alias("group_size"), F.max(best).alias("best"))
+                  .agg(F.count(F.lit(1)).alias("group_size"), F.min(first).alias("first"))
                   .where("group_size > 1")
-                  .select("_lead", "group_size", (-F.col("best.low")).alias("keep_id")))
+                  .select("_lead", "group_size", F.col("first.doc_id").alias("keep_id")))
         open_ = F.col("group_size").isNotNull() & (F.octet_length("_lead") == reach)
         split = level.join(apart(groups), "_lead", "left").withColumn("_open", open_)
         alone = F.col("group_size").isNull()
@@ -75,19 +75,20 @@ def first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """The rows of ``docs``, with all their columns, less all copies but the one that stays.
 
     Rows are told apart by their id and a hash of their text, so an id that
-    occurs with several texts does no harm.  Rows that repeat both stay once.
+    occurs with several texts does no harm.  Rows that repeat both stay once,
+    whichever of them.  Null texts count as empty, and so as copies of one
+    another; other columns are kept as they are, whatever their names.
     """
-    mark = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    groups = exact_groups(docs, id_col, text_col, carry={"mark": mark})
+    groups = exact_groups(docs, id_col, text_col, carry={"mark": text_mark(F.col(text_col))})
     copies = groups.where("group_size > 1").groupBy("doc_id", "mark", "kept").agg(
         F.count(F.lit(1)).alias("n"))
-    marked = docs.withColumn("_mark", mark)
-    same = (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.col("_mark") == F.col("mark"))
-    dropped, repeated = (apart(copies.where(c).select(F.col("doc_id").alias("_id"), "mark"))
+    dropped, repeated = (apart(copies.where(c).select("doc_id", "mark"))
                          for c in ("NOT kept OR n > 1", "kept AND n > 1"))
-    single = marked.join(dropped, same, "left_anti")
-    once = marked.join(repeated, same, "left_semi").dropDuplicates([id_col, "_mark"])
-    return single.union(once).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = packed_rows(docs, id_col, text_col)
+    single = rows.join(dropped, same_row(dropped), "left_anti")
+    once = rows.join(repeated, same_row(repeated), "left_semi").dropDuplicates(
+        ["row_id", "row_mark"])
+    return single.union(once).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

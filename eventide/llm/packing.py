@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.bpe import encode, encoding, read_vocabulary
+from eventide.llm.bpe import encoding, read_vocabulary
 from eventide.llm.tables import map_batches, store
 from eventide.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
         for batch in batches:
             rows, places = defaultdict(list), []
             for place, text in enumerate(batch.column(1)):
-                ids = np.append(encode(tokenizer, text.as_py() or ""), END_OF_TEXT).astype("<u4")
+                ids = np.append(tokenizer.encode(text.as_py() or ""), END_OF_TEXT).astype("<u4")
                 first = (len(ids) - 1) % size + 1
                 for piece, stop in enumerate(range(first, len(ids) + 1, size)):
                     start = max(0, stop - size) if piece else 0

@@ -180,7 +180,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the classifier accepts."""
+    """The rows of ``docs``, with all their columns, that the classifier accepts.
+
+    A row is judged by its text alone, so repeated rows stay or go together;
+    null texts are judged as empty ones.
+    """
     labels = read_table(spark, data_dir, "labels")
     measured = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", text_statistics(spark, F.col("text")).alias("stats"))

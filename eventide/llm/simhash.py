@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import apart, connected_components, map_batches, store
+from eventide.llm.tables import (
+    apart, connected_components, map_batches, packed_rows, same_row, store, text_mark)
 from eventide.sources.tables import read_table
 
 BITS = 64
@@ -55,10 +56,6 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big")
 
 
-def text_mark(text: Column) -> Column:
-    return F.xxhash64(F.coalesce(text, F.lit("")))
-
-
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``doc_id`` and the ``print`` of each row, the 64 bits as a signed bigint.
@@ -171,6 +168,29 @@ def _around(value: Column, masks: list[int]) -> Column:
     return F.explode(F.transform(F.lit(np.array(masks, np.int64)), lambda m: value.bitwiseXOR(m)))
 
 
+def _shared_signatures(prints: DataFrame, groups: list[list[int]], thresholds: list[int]
+                       ) -> DataFrame:
+    """Every print's signatures that others have too, with the number ``n`` of those that do."""
+    signs = None
+    for part, (group, near) in enumerate(zip(groups, thresholds)):
+        if near >= 0:
+            kept = F.col("print").bitwiseAND(F.lit(_signed(sum(1 << b for b in group))))
+            own = prints.select("owner", "print", F.lit(part).alias("part"),
+                                _around(kept, _flips(group, (near + 1) // 2)).alias("sign"))
+            signs = own if signs is None else signs.union(own)
+    shared = signs.groupBy("part", "sign").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return _meeting(signs, apart(shared), ["part", "sign"])
+
+
+def _meeting(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join two tables that Spark must not broadcast.
+
+    It estimates them by what was stored, before each print was multiplied by
+    its signatures, and so takes them for small whatever their size.
+    """
+    return left.hint("merge").join(right.hint("merge"), keys)
+
+
 def close_prints(prints: DataFrame, distance: int = MAX_DISTANCE, parts: int = 2,
                  crowded: int = CROWDED) -> DataFrame:
     """Links ``a, b`` that join all distinct prints within ``distance`` bits.
@@ -186,15 +206,8 @@ def close_prints(prints: DataFrame, distance: int = MAX_DISTANCE, parts: int = 2
     """
     together = _bit_counts(prints)
     groups = group_bits(together, parts)
-    signs = None
-    for part, (group, near) in enumerate(zip(groups, allocate(together, groups, distance))):
-        if near >= 0:
-            kept = F.col("print").bitwiseAND(F.lit(_signed(sum(1 << b for b in group))))
-            own = prints.select("owner", "print", F.lit(part).alias("part"),
-                                _around(kept, _flips(group, (near + 1) // 2)).alias("sign"))
-            signs = own if signs is None else signs.union(own)
-    shared = (signs.groupBy("part", "sign").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    signs = store(signs.join(apart(shared), ["part", "sign"]), "signatures")
+    signs = store(_shared_signatures(prints, groups, allocate(together, groups, distance)),
+                  "signatures")
 
     few = signs.where(F.col("n") <= crowded)
     # A pair shares several signatures; it is formed at the one halfway between its prints.
@@ -210,7 +223,7 @@ def close_prints(prints: DataFrame, distance: int = MAX_DISTANCE, parts: int = 2
         rest = rest.bitwiseXOR(lowest)
     left, right = (few.select("part", "sign", F.col("owner").alias(o), F.col("print").alias(p))
                    for o, p in (("a", "p"), ("b", "q")))
-    pairs = left.join(right, ["part", "sign"]).where(
+    pairs = _meeting(left, right, ["part", "sign"]).where(
         (F.col("a") < F.col("b")) & (F.col("sign") == halfway)
         & (F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= distance))
     many = signs.where(F.col("n") > crowded).select("owner", "print").distinct()
@@ -228,8 +241,9 @@ def _hubs(prints: DataFrame, distance: int) -> DataFrame:
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("number"))) <= distance // 2
     least = met.groupBy("number").agg(F.min(F.when(near, F.col("owner"))).alias("a"),
                                       F.count(F.lit(1)).alias("n"))
-    return met.join(apart(least.where("n > 1 AND a IS NOT NULL")), "number").where(
-        "a != owner").select("a", F.col("owner").alias("b"))
+    least = least.where("n > 1 AND a IS NOT NULL")
+    return _meeting(met, apart(least), ["number"]).where("a != owner").select(
+        "a", F.col("owner").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
@@ -257,12 +271,13 @@ def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id names their group.
 
-    Rows without an id stay, as nothing tells which of them to keep.
+    Rows without an id stay, as nothing tells which of them to keep, and so do
+    rows that repeat an id that stays.  Other columns may have any names.
     """
-    dropped = near_duplicates(docs, words, distance, id_col, text_col).where(
-        "doc_id != component_id").select(F.col("doc_id").alias("_id"), "mark").distinct()
-    return docs.join(apart(dropped), (F.col(id_col) == F.col("_id"))
-                     & (text_mark(F.col(text_col)) == F.col("mark")), "left_anti")
+    dropped = apart(near_duplicates(docs, words, distance, id_col, text_col).where(
+        "doc_id != component_id").select("doc_id", "mark").distinct())
+    return packed_rows(docs, id_col, text_col).join(
+        dropped, same_row(dropped), "left_anti").select("row.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

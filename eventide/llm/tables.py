@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_location, ship_package
@@ -40,6 +40,22 @@ def apart(df: DataFrame) -> DataFrame:
     return df.hint("rebalance")
 
 
+def text_mark(text: Column) -> Column:
+    """A hash that tells rows with the same id apart; null counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def packed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Whole rows as ``row``, with ``row_id`` and ``row_mark``, so that no names clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col(id_col).alias("row_id"), text_mark(F.col(text_col)).alias("row_mark"))
+
+
+def same_row(found: DataFrame) -> Column:
+    """Joins packed rows to a table of their ``doc_id`` and ``mark``."""
+    return F.col("row_id").eqNullSafe(found["doc_id"]) & (F.col("row_mark") == found["mark"])
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Label every node of an undirected graph with the smallest node it reaches.
 

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from eventide.llm import exact, simhash
-from eventide.llm.tables import connected_components
+from eventide.llm.tables import connected_components, store
 from tests.llm.rows import SCHEMA, documents, words
 
 
@@ -112,6 +112,40 @@ def test_near_duplicates_of_odd_tables(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_meeting_tables_are_never_broadcast(spark):
+    """Thousands of near copies make tables far larger than what was stored of them."""
+    rng = np.random.default_rng(8)
+    prints = {0} | {sum(1 << int(b) for b in rng.choice(62, 4, replace=False)) for _ in range(3000)}
+    df = store(spark.createDataFrame(list(enumerate(sorted(prints))), "owner bigint, print bigint"),
+               "prints")
+    groups = [list(range(32)), list(range(32, 64))]
+    links = simhash.close_prints(df, 4, crowded=100)
+    for plan in (simhash._shared_signatures(df, groups, [2, 1]), simhash._hubs(df, 4), links):
+        assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+    found = connected_components(links, "a", "b").select("component").distinct().collect()
+    assert [tuple(r) for r in found] == [(0,)]
+
+
+def test_rows_that_stay_keep_columns_of_any_name(spark):
+    rows = [(1, "a  b"), (2, "a b"), (3, "ab c"), (-2**63, "abc"), (5, None), (6, ""), (6, ""),
+            (None, "z"), (7, words(9, 300)), (8, words(9, 300) + " more")]
+    df = spark.createDataFrame([(*r, n, n, n, n) for n, r in enumerate(rows)], "doc_id bigint, "
+                               "text string, mark int, _mark int, _id int, row int")
+    kept = exact.first_copies(df)
+    assert kept.columns == df.columns
+    got = sorted(kept.collect(), key=lambda r: r["mark"])
+    assert [r["doc_id"] for r in got] == [1, 3, 5, None, 7, 8]
+    assert all(r["mark"] == r["_mark"] == r["_id"] == r["row"] for r in got)
+    near = simhash.one_of_each_group(df)
+    assert near.columns == df.columns
+    prints = {n: slow_print(r[1]) for n, r in enumerate(rows)}
+    label = slow_components(prints, 4)
+    least = {c: min((rows[n][0] for n in prints if label[n] == c and rows[n][0] is not None),
+                    default=None) for c in set(label.values())}
+    assert sorted(r["mark"] for r in near.collect()) == [
+        n for n, r in enumerate(rows) if r[0] is None or r[0] == least[label[n]]]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, n) for n in range(101, 140)] + [
         (7, 7), (None, 3)]

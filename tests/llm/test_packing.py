@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from eventide.llm import packing
-from eventide.llm.bpe import encode, encoding, read_vocabulary
+from eventide.llm.bpe import encoding, read_vocabulary
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -20,8 +20,9 @@ def tokenizer():
 
 def test_ids_equal_those_of_the_tokenizer_file(tokenizer):
     fast = encoding(read_vocabulary())
-    for _, text, *_ in documents():
-        assert encode(fast, text or "").tolist() == tokenizer.encode(
+    odd = ["a <|endoftext|> b<|endoftext|>", " " * 1_000_000 + "a", "a" + "\n " * 500_000]
+    for text in [*odd, *(row[1] for row in documents())]:
+        assert fast.encode(text or "").tolist() == tokenizer.encode(
             text or "", add_special_tokens=False).ids
 
 

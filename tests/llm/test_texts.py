@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import archives, attribution, chat, embeddings, quality, scoring
-from eventide.llm.bpe import encode, encoding, read_vocabulary
+from eventide.llm.bpe import encoding, read_vocabulary
 from tests.llm.rows import SCHEMA, documents, words
 
 
@@ -49,7 +49,7 @@ def test_sections_share_all_tokens_of_a_text(spark):
     got = attribution.section_tokens(spark.createDataFrame(rows, SCHEMA), read_vocabulary())
     sums = {r[0]: (r[1], r[2]) for r in got.groupBy("doc_id").agg(
         F.sum("n_tokens"), F.sum("length")).collect()}
-    assert sums == {i: (len(encode(tokenizer, t or "")), len(t or "")) for i, t, *_ in rows}
+    assert sums == {i: (len(tokenizer.encode(t or "")), len(t or "")) for i, t, *_ in rows}
 
 
 def test_a_crossing_token_goes_to_the_section_with_most_of_it():
