@@ -195,10 +195,10 @@ def score_grams(counted: DataFrame) -> DataFrame:
 
 
 def score_block(known: np.ndarray, logs: np.ndarray, texts: list[bytes],
-                tokens: list[np.ndarray]) -> np.ndarray:
+                tokens: list[np.ndarray], sizes: list[np.ndarray]) -> np.ndarray:
     """log10 of each spelled text's probability, from the scores of all ``known`` grams.
 
-    The model's probability of a token is refined by how often the text has
+    ``sizes`` are the bytes that each token takes in its spelled text.  The model's probability of a token is refined by how often the text has
     had it so far.
     """
     data = b"".join(texts)
@@ -206,9 +206,7 @@ def score_block(known: np.ndarray, logs: np.ndarray, texts: list[bytes],
     real = (found & np.uint64(255)) != START[0]
     values = np.zeros(len(found))
     values[real] = logs[np.searchsorted(known, found[real])]
-    letters = np.frombuffer(data, np.uint8)
-    ends = np.flatnonzero((letters == 32) | (letters == 0))
-    model = np.add.reduceat(values[codes], np.append(0, ends[:-1] + 1))
+    model = np.add.reduceat(values[codes], np.append(0, np.cumsum(np.concatenate(sizes))[:-1]))
     del codes
     lengths = np.array([len(own) for own in tokens])
     tokens = np.concatenate(tokens)
@@ -260,17 +258,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
         words = facts["word"].to_numpy()[named]
         size = np.array([len(word) for word in words])
         base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
-        out, scores, spelled, tokens, held = [], [], [], [], 0
+        out, scores, spelled, tokens, sizes, held = [], [], [], [], [], 0
         for data in texts["tokens"]:
             own = np.frombuffer(zlib.decompress(data), np.uint32)
             length = int(size[own].sum()) + len(own)
             out.append((len(own), int((count[own] > 0).sum()), total, base[own].sum(), length))
             spelled.append(_spelled(words[own[:-1]]))
             tokens.append(own)
+            # A space or the end follows each word; what stands before a text adds to its first.
+            sizes.append(size[own] + 1)
+            sizes[-1][0] += len(START) * PREDICTORS
             held += length
             if held >= BLOCK_BYTES or len(out) == len(texts):
-                scores.append(score_block(known, logs, spelled, tokens))
-                spelled, tokens, held = [], [], 0
+                scores.append(score_block(known, logs, spelled, tokens, sizes))
+                spelled, tokens, sizes, held = [], [], [], 0
         sums = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score",
                                           "length"])
         sums["score"] = np.concatenate(scores)

@@ -81,6 +81,38 @@ def count_windows(df: DataFrame, keys: list[str], order: list[str],
             .withColumn("average", F.col("total") / F.lit(float(size))))
 
 
+def window_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: list[Column],
+                      size: int = 10, chunk_rows: int = CHUNK_ROWS,
+                      materialize: bool = False) -> DataFrame:
+    """Any aggregates over tumbling count windows: ``keys, window_no`` and ``aggs``.
+
+    Windows are those of :func:`count_windows`.  One holds ``size`` rows, so
+    aggregates that gather their values, such as a median, stay small.
+    """
+    scanned = running_totals(df, keys, order, chunk_rows=chunk_rows, materialize=materialize)
+    window = F.floor((F.col("running_count") - 1) / size).cast("bigint").alias("window_no")
+    return scanned.groupBy(*keys, window).agg(F.count(F.lit(1)).alias("_rows"), *aggs).where(
+        F.col("_rows") == size).drop("_rows")
+
+
+def exact_percentiles(df: DataFrame, key: str, value: str, percents: dict[str, int],
+                      chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each key's smallest value that at least so many percent of its rows do not exceed.
+
+    ``percents`` maps an output name to a whole percentage.  Equal values are
+    counted first, and ranks come from running sums of the counts, so no task
+    has to sort or hold all rows of a key.
+    """
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = keyed_scan(counts, [key], [value], {"_upto": ("sum", "_n")}, chunk_rows,
+                        materialize=True)
+    # Dealt out anew, so that a key with many values can be split in the join.
+    totals = ranked.groupBy(key).agg(F.max("_upto").alias("_all")).hint("rebalance")
+    return ranked.join(totals, key).groupBy(key).agg(*[
+        F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()])
+
+
 def latest_by(df: DataFrame, keys: list[str], order: str | Column,
               values: list[str]) -> DataFrame:
     """Each key's values from its row that is last in ``order``.

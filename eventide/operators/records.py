@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import (
-    first_failure, format_instant, join_fields, mask_digits, parse_instant, parse_int,
+    first_failure, format_instant, java_trim, join_fields, mask_digits, parse_instant, parse_int,
     parse_money, split_fields, utf8_text)
 from eventide.schemas import USER_FIELDS
 
@@ -43,10 +43,10 @@ def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*cols))))
 
 
-def _parsed(topic: DataFrame) -> DataFrame:
-    keep = [c for c in _POSITION if c in topic.columns]
-    with_text = evaluate_once(topic.select(*keep, "value"),
-                              utf8_text(F.col("value")).alias("text")).drop("value")
+def _parsed(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    kept = [c for c in _POSITION if c in topic.columns] + (keep or [])
+    with_text = evaluate_once(topic.select(*kept, F.col("value").alias("_value")),
+                              utf8_text(F.col("_value")).alias("text")).drop("_value")
     split = evaluate_once(with_text, split_fields(F.col("text")).alias("_fields"))
     return split.withColumn("_n", F.size("_fields"))
 
@@ -84,13 +84,14 @@ def user_rejects(topic: DataFrame) -> DataFrame:
 
 # Purchases ----------------------------------------------------------------
 
-def parse_purchase_messages(topic: DataFrame) -> DataFrame:
+def parse_purchase_messages(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Purchases: ``uid,credit_card,invoice_address,price,product,timestamp``.
 
     ``amount`` is the price with every ``$`` removed, trimmed, read as a plain
     decimal number.  ``ts`` is the purchase time, an ISO-8601 ``...Z`` instant.
+    The topic's columns named in ``keep`` stay beside its position.
     """
-    p = _parsed(topic)
+    p = _parsed(topic, keep)
     fields = F.col("_fields")
     out = evaluate_once(
         p, parse_int(_field(fields, 0)).alias("uid"),
@@ -116,6 +117,44 @@ def purchase_messages(topic: DataFrame) -> DataFrame:
     return parse_purchase_messages(topic).where(F.col("reason").isNull()).drop("reason", "text")
 
 
+def recover_purchases(rejects: DataFrame) -> DataFrame:
+    """Read rejected purchases from both ends: ``value`` with its fields, null if unreadable.
+
+    A comma in the invoice address or in the price shifts the fields between
+    the card and the product.  The first two fields and the last two are
+    certain; in between, the price starts at the last field that begins with
+    ``$``.  Its commas may only group thousands.  A card written ``null`` is
+    a missing one.
+    """
+    fields, n = F.col("_fields"), F.size("_fields")
+    split = evaluate_once(rejects, split_fields(F.col("value")).alias("_fields"))
+    # Places are counted from 0, and the price lies before the product.
+    starts = F.filter(F.sequence(F.lit(3), n - 3),
+                      lambda i: java_trim(F.get(fields, i)).startswith("$"))
+    split = evaluate_once(split, F.when(n == 6, F.lit(3)).when(n > 6, F.array_max(starts))
+                          .alias("_at"))
+
+    def between(first: Column, end: Column) -> Column:
+        return F.when(F.col("_at").isNotNull(),
+                      F.array_join(F.slice(fields, first + 1, end - first), ","))
+
+    price = evaluate_once(split, between(F.col("_at"), n - 2).alias("price"))
+    plain = java_trim(F.replace("price", F.lit("$"), F.lit("")))
+    grouped = plain.rlike(r"^[+-]?\d{1,3}(,\d{3})+([^,\d][^,]*)?\z")
+    read = evaluate_once(
+        price, parse_int(_field(fields, 0)).alias("uid"),
+        parse_int(_field(fields, 1), bits=64).alias("credit_card"),
+        (_field(fields, 1) == "null").alias("_no_card"),
+        between(F.lit(2), F.col("_at")).alias("invoice_address"),
+        F.get(fields, n - 2).alias("product"), parse_instant(F.get(fields, n - 1)).alias("ts"),
+        parse_money(F.when(grouped, F.replace("price", F.lit(","), F.lit(""))).otherwise(
+            F.col("price"))).alias("amount"))
+    whole = (F.col("uid").isNotNull() & (F.col("credit_card").isNotNull() | F.col("_no_card"))
+             & F.col("ts").isNotNull() & F.col("amount").isNotNull())
+    return read.withColumn("recovered", F.coalesce(whole, F.lit(False))).drop(
+        "_fields", "_at", "_no_card")
+
+
 def purchase_rejects(topic: DataFrame) -> DataFrame:
     return _rejects(parse_purchase_messages(topic))
 

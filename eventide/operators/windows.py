@@ -50,6 +50,25 @@ def with_watermark_before(df: DataFrame, event_ts: str, arrival: list[str],
         .drop("_wm_micros")
 
 
+def sessions(df: DataFrame, key: str, ts: str, order: list[str], pause: str,
+             aggs: list[Column], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Aggregates over a key's rows between pauses longer than ``pause``.
+
+    Returns ``key, session_start, session_end`` (the first and last time) and
+    ``aggs``.  Rows count by their time ``ts``, whatever their order of
+    arrival; ``order`` tells apart rows of equal time.  Each row's session
+    start is found by running maxima, which need no task to hold all rows of
+    a key.
+    """
+    every = [ts, *order]
+    rows = keyed_scan(df, [key], every, {"_before": ("max", ts)}, chunk_rows, inclusive=False,
+                      materialize=True)
+    starts = F.col("_before").isNull() | (F.col(ts) > F.col("_before") + F.expr(f"INTERVAL {pause}"))
+    rows = keyed_scan(rows.withColumn("_new", F.when(starts, F.col(ts))), [key], every,
+                      {"session_start": ("max", "_new")}, chunk_rows, materialize=True)
+    return rows.groupBy(key, "session_start").agg(F.max(ts).alias("session_end"), *aggs)
+
+
 def split_late(df: DataFrame, event_ts: str, arrival: list[str], length: str,
                lag_seconds: float = 0.0, chunk_rows: int = CHUNK_ROWS,
                reached: Column | None = None) -> DataFrame:

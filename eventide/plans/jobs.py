@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans import courses, loaders, matching, names, numbers, relay
+from eventide.operators.records import encode_orders, recover_purchases
+from eventide.operators.routing import write_routes
+from eventide.plans import courses, loaders, matching, messages, names, numbers, relay, texts
 from eventide.sinks.files import (
     print_lines, write_bucketed_lines, write_json_partitioned, write_lines, write_or_print)
 from eventide.sinks.topics import publish
@@ -95,6 +97,45 @@ def run_order_audit_records(spark: SparkSession, data_dir: str, output: str,
     write_json_partitioned(matching.order_audit_records(spark, data_dir, tags), output)
 
 
+def _write_order_rejects(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Set the user and purchase messages aside that do not decode, by topic."""
+    bad = [find(spark, data_dir).withColumn("topic", F.lit(topic)) for topic, find in (
+        ("users", messages.user_message_rejects), ("purchases", messages.purchase_message_rejects))]
+    write_routes(bad[0].union(bad[1]), "topic", os.path.join(output, "rejects"))
+
+
+def run_address_at_purchase_orders(spark: SparkSession, data_dir: str, output: str,
+                                   bootstrap_servers: str | None = None,
+                                   topic: str = "transportOrders") -> None:
+    """Publish one order per purchase, to the address at that time; set bad messages aside."""
+    orders = matching.address_at_purchase_orders(spark, data_dir)
+    publish(orders.select(encode_orders().alias("value")), "value", topic, bootstrap_servers,
+            os.path.join(output, topic))
+    _write_order_rejects(spark, data_dir, output)
+
+
+def run_route_purchase_messages(spark: SparkSession, data_dir: str, output: str,
+                                rule: Column | None = None) -> None:
+    """Write each label's purchase messages, as received, to their own output."""
+    routed = matching.routed_purchases(spark, data_dir, rule)
+    write_routes(routed.select("partition", "offset", "timestamp", "value", "label"), "label",
+                 output)
+
+
+def run_recover_rejected_purchases(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write the rejected purchases that can be read after all, and those that cannot."""
+    found = recover_purchases(messages.purchase_message_rejects(spark, data_dir))
+    found.where("recovered").select(*messages.RECOVERED_COLUMNS).write.parquet(
+        os.path.join(output, "recovered"))
+    found.where("NOT recovered").select("partition", "offset", "value", "reason").write.parquet(
+        os.path.join(output, "unreadable"))
+
+
+def run_word_index(spark: SparkSession, path: str, output: str) -> None:
+    """Index the words of the text files under ``path``."""
+    texts.word_index(spark, path).write.parquet(output)
+
+
 def run_socket_copy(spark: SparkSession, host: str, port: int, checkpoint: str,
                     output: str | None = None):
     """Copy lines from a socket to text files, or to the console; returns the query.

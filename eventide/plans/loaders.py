@@ -33,7 +33,7 @@ def parse_user_csv(lines: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         split, F.size(f).alias("_n"), parse_int(F.get(f, 0)).alias("id"),
         *[F.get(f, i).alias(n) for i, n in enumerate(USER_FIELDS) if i > 0]).drop("_f")
-    reason = first_failure([(F.col("_n") != 7, "field_count"),
+    reason = first_failure([(F.col("_n") != 7, "wrong_field_count"),
                              (F.col("id").isNull(), "bad_id")])
     return parsed.withColumn("reason", reason).drop("_n")
 
@@ -53,8 +53,8 @@ def parse_purchase_csv(lines: DataFrame) -> DataFrame:
         *[F.get(f, i).alias(n) for i, n in zip((2, 3, 4), PURCHASE_TEXT)],
         parse_instant_or_epoch(F.get(f, 5)).alias("ts")).drop("_f")
     reason = first_failure([
-        (F.col("_n") != 6, "field_count"),
-        (F.col("uid").isNull(), "bad_uid"),
+        (F.col("_n") != 6, "wrong_field_count"),
+        (F.col("uid").isNull(), "bad_id"),
         (~F.col("_no_card") & F.col("credit_card").isNull(), "bad_card"),
         (F.col("ts").isNull(), "bad_timestamp"),
     ])
@@ -126,3 +126,15 @@ def load_purchases_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_purchases_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _purchase_messages(spark, data_dir).where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason")
+
+
+def csv_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of both files that no message is made of, each with its first reason.
+
+    Blank lines are skipped, not rejected, so these, the blank lines and the
+    loaded messages add up to all lines.
+    """
+    both = [F.lit(source).alias("source") for source in ("users", "purchases")]
+    users, bought = (find(spark, data_dir).select(source, "file_name", "line_no", "line", "reason")
+                     for find, source in zip((load_users_rejects, load_purchases_rejects), both))
+    return users.union(bought)

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.operators import joins
+from eventide.operators import joins, records
+from eventide.operators.asof import latest_before
 from eventide.operators.records import encode_orders
-from eventide.plans.messages import purchases, users
+from eventide.operators.routing import mark_known
+from eventide.operators.scan import CHUNK_ROWS
+from eventide.plans.messages import PURCHASES, purchases, users
+from eventide.plans.purchases import deduplicated_purchases
 from eventide.plans.sqlparts import (
     DECODED_PURCHASES_SQL, DECODED_USERS_SQL, VALID_PURCHASES_SQL, VALID_USERS_SQL,
     with_ctes)
+from eventide.session import ensure_utc
+from eventide.sources import read_topic_table
 
 # Tags written on every audit record when the caller gives none.
 DEFAULT_AUDIT_TAGS = {
@@ -57,6 +64,53 @@ def order_audit_records(spark: SparkSession, data_dir: str,
     return joins.audit_records(orders, tags or DEFAULT_AUDIT_TAGS, clock)
 
 
+def address_at_purchase_orders(spark: SparkSession, data_dir: str,
+                               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """One order per distinct purchase, sent to where the user lived when buying.
+
+    Users send their record again when they move, so the address is that of
+    the latest user message up to the purchase time, or of the earliest one
+    for purchases before it.  Repeated deliveries add no order, and neither
+    do purchases of unknown users.
+    """
+    bought = deduplicated_purchases(spark, data_dir).select(
+        "partition", "offset", "uid", "product", "ts")
+    known = users(spark, data_dir).select(
+        F.col("id").alias("uid"), "timestamp", "partition", "offset", "address")
+    found = latest_before(bought, known, "uid", F.col("ts"), F.col("timestamp"),
+                          ["partition", "offset"], ["address"], first_if_none=True,
+                          chunk_rows=chunk_rows)
+    return found.select("partition", "offset", "uid", "address", "product", "ts")
+
+
+def purchase_route() -> Column:
+    """Messages that do not decode, that have a user to send to, and the others."""
+    return (F.when(F.col("reason").isNotNull(), "rejected")
+            .when(F.col("has_user"), "matched").otherwise("unmatched"))
+
+
+def routed_purchases(spark: SparkSession, data_dir: str, rule: Column | None = None) -> DataFrame:
+    """Every purchase message with its ``value`` as received and its ``label``.
+
+    ``rule`` may use the decoded fields, the ``reason`` why a message does
+    not decode and ``has_user``, which tells whether its user ever sent a
+    record.  The default is :func:`purchase_route`.
+    """
+    ensure_utc(spark)
+    topic = read_topic_table(spark, data_dir, PURCHASES)
+    parsed = records.parse_purchase_messages(topic, keep=["value"])
+    known = mark_known(parsed, "uid", users(spark, data_dir), "id", "has_user")
+    return known.withColumn("label", purchase_route() if rule is None else rule)
+
+
+def route_purchase_messages(spark: SparkSession, data_dir: str,
+                            rule: Column | None = None) -> DataFrame:
+    """Where each purchase message goes, so that none is lost on the way to an order."""
+    return routed_purchases(spark, data_dir, rule).select(
+        "partition", "offset", F.when(F.col("reason").isNull(), F.col("uid")).alias("uid"),
+        "label")
+
+
 # Reference SQL (DuckDB) for the clock-free matching jobs above.
 
 _BOTH = with_ctes(DECODED_USERS_SQL, VALID_USERS_SQL, DECODED_PURCHASES_SQL,
@@ -95,3 +149,25 @@ SELECT r.topic AS trigger_topic, r."partition" AS trigger_partition,
 FROM ranked r JOIN starts s USING (uid) JOIN first_user fu USING (uid)
 JOIN first_purchase fp USING (uid)
 WHERE s.start IS NOT NULL AND r.rn >= s.start"""
+
+
+ADDRESS_AT_PURCHASE_ORDERS_SQL = _BOTH.rstrip("\n") + """,
+bought AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY text
+      ORDER BY "timestamp", "partition", "offset") AS rn FROM purchases) WHERE rn = 1),
+candidates AS (
+  SELECT p."partition", p."offset", p.uid, u.address, p.product, p.ts,
+         CASE WHEN u."timestamp" <= p.ts THEN -1 ELSE 1 END AS side,
+         epoch_us(u."timestamp") AS arrived, u."partition" AS up, u."offset" AS uo
+  FROM bought p JOIN users u ON u.id = p.uid)
+SELECT "partition", "offset", uid, address, product, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY "partition", "offset"
+      ORDER BY side, side * arrived, side * up, side * uo) AS rn FROM candidates)
+WHERE rn = 1"""
+
+ROUTE_PURCHASE_MESSAGES_SQL = with_ctes(
+    DECODED_USERS_SQL, VALID_USERS_SQL, DECODED_PURCHASES_SQL) + """
+SELECT "partition", "offset", CASE WHEN reason IS NULL THEN uid END AS uid,
+  CASE WHEN reason IS NOT NULL THEN 'rejected'
+       WHEN uid IN (SELECT id FROM users) THEN 'matched' ELSE 'unmatched' END AS label
+FROM purchases_checked"""

@@ -45,3 +45,6 @@ FROM (SELECT line_id, {int_sql('value')} AS n FROM number_lines) WHERE n IS NOT
 
 NUMBER_PARITY_COUNTS_SQL = f"""
 SELECT label, count(*) AS count FROM ({PARITY_SPLIT_NUMBERS_SQL}) GROUP BY label"""
+
+PARITY_REJECTS_SQL = f"""
+SELECT line_id, value AS text FROM number_lines WHERE {int_sql('value')} IS NULL"""

@@ -7,16 +7,16 @@ and offset, which is total and comparable across partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import java_trim
 from eventide.functions.unicode import nfc
 from eventide.operators import records
 from eventide.operators.keyed import (
-    count_windows, key_totals, latest_by, milestones, running_totals)
+    count_windows, key_totals, latest_by, milestones, running_totals, window_aggregates)
 from eventide.operators.scan import CHUNK_ROWS
-from eventide.operators.windows import split_late, tumbling_counts
+from eventide.operators.windows import sessions, split_late, tumbling_counts
 from eventide.plans.messages import purchases
 from eventide.plans.sqlparts import (
     DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL, trim_sql, window_start_sql, with_ctes)
@@ -124,6 +124,42 @@ def late_purchase_rows(spark: SparkSession, data_dir: str,
         "partition", "offset", "uid", "ts", "window_end", "watermark")
 
 
+def window_profile() -> list[Column]:
+    """What is told of each run of purchases.
+
+    Few dear products in little time may be a burst with a stolen card.
+    """
+    return [F.min("amount").alias("lowest"), F.median("amount").alias("median"),
+            F.max("amount").alias("highest"),
+            F.size(F.collect_set("product")).cast("bigint").alias("products"),
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+
+
+def purchase_window_profiles(spark: SparkSession, data_dir: str, size: int = 10,
+                             aggs: list[Column] | None = None,
+                             chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Profile every complete run of ``size`` consecutive purchases per user.
+
+    ``aggs`` are any aggregates over the decoded purchase columns; the
+    default is :func:`window_profile`.
+    """
+    p = purchases(spark, data_dir).drop("topic")
+    return window_aggregates(p, ["uid"], ARRIVAL, window_profile() if aggs is None else aggs,
+                             size, chunk_rows, materialize=True)
+
+
+def user_purchase_sessions(spark: SparkSession, data_dir: str, pause: str = "30 minutes",
+                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each user's shopping sessions: purchases no further apart than ``pause``.
+
+    Sessions follow the purchase time, so late messages join the session they
+    belong to.
+    """
+    p = purchases(spark, data_dir).select("uid", "ts", "amount", *ARRIVAL)
+    return sessions(p, "uid", "ts", ARRIVAL, pause, [
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total")], chunk_rows)
+
+
 # Reference SQL (DuckDB) over the purchase topic, one statement per job above.
 
 _PURCHASES = with_ctes(DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL)
@@ -157,6 +193,24 @@ windows AS (
 PURCHASE_COUNT_WINDOW_AVERAGES_SQL = _WINDOWS + """
 SELECT uid, window_no, average FROM windows"""
 
+PURCHASE_WINDOW_PROFILES_SQL = _RUNNING + """
+SELECT uid, (running_count - 1) // 10 AS window_no, min(amount) AS lowest,
+  median(amount) AS median, max(amount) AS highest, count(DISTINCT product) AS products,
+  min(ts) AS first_ts, max(ts) AS last_ts
+FROM running GROUP BY uid, (running_count - 1) // 10 HAVING count(*) = 10"""
+
+USER_PURCHASE_SESSIONS_SQL = _PURCHASES.rstrip("\n") + """,
+starts AS (
+  SELECT *, CASE WHEN ts <= lag(ts) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM purchases WINDOW w AS (PARTITION BY uid ORDER BY ts, "timestamp", "partition", "offset")),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY uid ORDER BY ts, "timestamp", "partition", "offset"
+                              ROWS UNBOUNDED PRECEDING) AS session
+  FROM starts)
+SELECT uid, min(ts) AS session_start, max(ts) AS session_end, count(*) AS purchases,
+  sum(amount) AS total
+FROM numbered GROUP BY uid, session"""
+
 LATEST_USER_AVERAGE_SQL = _WINDOWS + """
 SELECT CAST(uid AS BIGINT) AS uid, arg_max(average, window_no) AS average
 FROM windows GROUP BY uid"""

@@ -19,7 +19,8 @@ def print_lines(df: DataFrame, column: str) -> None:
     """
     def show(rows):
         for row in rows:
-            print(row[0], flush=True)
+            # In one piece, so that the lines of tasks that print at once stay whole.
+            print(f"{row[0]}\n", end="", flush=True)
 
     df.select(F.col(column).cast("string")).foreachPartition(show)
 

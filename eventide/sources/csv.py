@@ -14,14 +14,15 @@ from eventide.functions import java_trim
 
 # A field after its comma: quoted from end to end, or else up to the next comma.
 # A stray quote inside an unquoted field is ordinary text.
-_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
+_QUOTED = r'"(?:[^"]|"")*+"'
+_FIELD = rf',({_QUOTED}(?=,|\z)|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:
     """All fields of a CSV line, trailing empty fields included."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
-        f.rlike(r'(?s)^".*"\z'),
+        f.rlike(rf"^{_QUOTED}\z"),
         F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(f))
 

@@ -27,42 +27,55 @@ def stream_line_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as lines: ``file_name, line_no, value``.
-
-    Spark's text reader keeps no line numbers, so they are recovered from the
-    read order.  ``monotonically_increasing_id`` holds the input split in its
-    upper bits and the row's place in the split below, and a split holds
-    consecutive lines of a file.  A line's number is the count of its file's
-    lines in earlier splits plus its place in its own split.  Only the small
-    per-(file, split) table is aggregated and broadcast back (one row per
-    split and file), so large files are numbered in parallel and the lines
-    are never shuffled.
+def _placed_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their file and the place in it where their part of the file starts."""
+    place = F.col("_metadata")
+    # Spark gives names as in a URI, where a plus sign is no space.
+    name = F.url_decode(F.replace(place["file_name"], F.lit("+"), F.lit("%2B")))
+    return lines.select(place["file_path"].alias("path"), name.alias("file_name"),
+                        place["file_block_start"].alias("_part"), "value")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of text files: ``path, file_name, line_no, value``.
+
+    ``lines`` has ``path, file_name, value`` and ``_part``, where in the file
+    the line's part starts.  Large files are read in parts by several tasks,
+    each of which sees its part's lines in a row, so a line's number is the
+    count of all lines in earlier parts plus its place in its own.  Only the
+    table of parts is aggregated; Spark broadcasts it if it is small.
     """
-    df = (spark.read.text(path)
-          .withColumn("file_name", F.input_file_name())
-          .withColumn("_pos", F.monotonically_increasing_id())
-          .withColumn("_split", F.shiftright(F.col("_pos"), 33)))
-    splits = df.groupBy("file_name", "_split").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
+    lines = lines.withColumn("_at", F.monotonically_increasing_id())
+    parts = lines.groupBy("path", "_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
+    before = Window.partitionBy("path").orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        F.col("file_name").alias("_file"), F.col("_split").alias("_s"), "_first",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    joined = df.join(F.broadcast(offsets), (df["file_name"] == offsets["_file"])
-                     & (df["_split"] == offsets["_s"]))
-    line_no = F.col("_before") + F.col("_pos") - F.col("_first") + 1
-    return joined.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
+    parts = parts.select("path", "_part", (
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(parts, ["path", "_part"]).select(
+        "path", "file_name", (F.col("_at") + F.col("_shift")).alias("line_no"), "value")
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as numbered lines: ``path, file_name, line_no, value``.
+
+    ``path`` names a file, a folder of files or a pattern.  Only a line feed
+    ends a line; a carriage return before it stays in the text.
+    """
+    return number_lines(_placed_lines(spark.read.option("lineSep", "\n").text(path)))
 
 
 def stream_text_files(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """New text files under ``path`` as a stream of lines."""
-    reader = spark.readStream
+    """New text files under ``path`` as a stream of lines.
+
+    A micro-batch has whole files, so :func:`number_lines` can number its
+    lines within ``foreachBatch``.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path).withColumn("file_name", F.input_file_name())
+    return _placed_lines(reader.text(path))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -57,6 +57,20 @@ CASES = {
     "user_address_changes": (messages.user_address_changes, messages.USER_ADDRESS_CHANGES_SQL),
     "normalised_product_counts": (purchases.normalised_product_counts,
                                   purchases.NORMALISED_PRODUCT_COUNTS_SQL),
+    "parity_rejects": (numbers.parity_rejects, numbers.PARITY_REJECTS_SQL),
+    "address_at_purchase_orders": (matching.address_at_purchase_orders,
+                                   matching.ADDRESS_AT_PURCHASE_ORDERS_SQL),
+    "route_purchase_messages": (matching.route_purchase_messages,
+                                matching.ROUTE_PURCHASE_MESSAGES_SQL),
+    "purchase_window_profiles": (purchases.purchase_window_profiles,
+                                 purchases.PURCHASE_WINDOW_PROFILES_SQL),
+    "user_purchase_sessions": (purchases.user_purchase_sessions,
+                               purchases.USER_PURCHASE_SESSIONS_SQL),
+    "topic_field_profile": (messages.topic_field_profile, messages.TOPIC_FIELD_PROFILE_SQL),
+    "order_processing_times": (messages.order_processing_times,
+                               messages.ORDER_PROCESSING_TIMES_SQL),
+    "recover_rejected_purchases": (messages.recover_rejected_purchases,
+                                   messages.RECOVER_REJECTED_PURCHASES_SQL),
 }
 
 
@@ -83,6 +97,10 @@ SPLIT = [
     ("purchase_spend_milestones", purchases.purchase_spend_milestones, KEYED),
     ("purchase_count_window_averages", purchases.purchase_count_window_averages, KEYED),
     ("latest_user_average", purchases.latest_user_average, KEYED),
+    ("address_at_purchase_orders", matching.address_at_purchase_orders, KEYED),
+    ("purchase_window_profiles", purchases.purchase_window_profiles, KEYED),
+    ("user_purchase_sessions", purchases.user_purchase_sessions, KEYED),
+    ("order_processing_times", messages.order_processing_times, KEYED),
     ("late_purchase_rows", purchases.late_purchase_rows, {"chunk_rows": 500}),
     ("purchase_window_passthrough", purchases.purchase_window_passthrough, {"chunk_rows": 500}),
 ]
