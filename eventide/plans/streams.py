@@ -2,7 +2,8 @@
 
 Each job reads its table as a stream.  The table is cut into contiguous runs
 of its order, which are fed to the stream one micro-batch at a time, so
-state must carry across batches.  Results go to an exactly-once file sink or
+state must carry across batches.  A run has at most about BATCH_ROWS rows,
+however large the table, which bounds the rows that one key has in a batch.  Results go to an exactly-once file sink or
 a keyed upsert table in the session's checkpoint folder, and the function
 returns what the sink holds once all input is processed.  Jobs that promise
 to survive a stop are stopped midway and resumed from their checkpoint.
@@ -10,9 +11,11 @@ to survive a stop are stopped midway and resumed from their checkpoint.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +29,13 @@ from eventide.session import checkpoint_location, ensure_utc, ship_package
 from eventide.sinks.files import write_json_partitioned
 from eventide.sinks.batches import finished_paths, read_batch, read_batches, write_batch
 from eventide.sinks.keyed import UpsertLog
-from eventide.sinks.topics import as_messages, publish
+from eventide.sinks.topics import as_messages, publish, publish_stream
 from eventide.sources import read_line_table, read_table, read_topic_table
 from eventide.streaming import transforms as T
 from eventide.streaming.runner import Feed, drain, stage_in_order
 
-PIECES = 4
+# The fewest micro-batches that a table is cut into, and the rows aimed at in each.
+PIECES, BATCH_ROWS = 4, 1_000_000
 LINE_ORDER = ["file_name", "line_no"]
 ARRIVAL = ["timestamp", "partition", "offset"]
 TOPIC_ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -44,23 +48,32 @@ def _prepare(spark: SparkSession) -> None:
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
+Build = Callable[[DataFrame, str, str, dict], object]
+
+
 def run_fed_stream(spark: SparkSession, name: str, table: DataFrame, order: list[str],
-                   build: Callable[[DataFrame], object], pieces: int = PIECES,
-                   stop_after: int | None = None, closing: DataFrame | None = None,
-                   trigger: dict | None = None, state_partitions: int | None = None) -> str:
+                   build: Build | list[Build], pieces: int | None = None, stop: bool = False,
+                   closing: DataFrame | None = None, trigger: dict | None = None,
+                   state_partitions: int | None = None, batch_rows: int | None = None,
+                   out: str | None = None) -> str:
     """Feed ``table`` in ordered pieces to the query that ``build`` starts.
 
-    ``build(stream, checkpoint, out)`` returns a started query writing under
-    ``out``.  With ``stop_after`` the query is stopped after that many
-    pieces and started again on the same checkpoint.  ``closing`` rows are
-    fed last (an end-of-input marker that closes open event-time windows).
+    ``build(stream, checkpoint, out, trigger)`` returns a started query
+    writing under ``out``, by default a new folder; several may be given for
+    queries that read the same stream, each with a checkpoint of its own.
+    There are ``pieces`` pieces, or as many as it takes for ``batch_rows``
+    rows in each.  With ``stop`` the queries are stopped after half of them
+    and started again on the same checkpoints.  ``closing`` rows are fed last
+    (an end-of-input marker that closes open event-time windows).
     ``state_partitions`` (default: the cluster's parallelism) is the number
     of partitions of keyed state; a checkpoint keeps it for good.  Returns
     ``out``.
     """
     _prepare(spark)
+    pieces = pieces or max(PIECES, math.ceil(table.count() / (batch_rows or BATCH_ROWS)))
+    builds = build if isinstance(build, list) else [build]
     with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
-        return _run_fed(spark, name, table, order, build, pieces, stop_after, closing, trigger)
+        return _run_fed(spark, name, table, order, builds, pieces, stop, closing, trigger, out)
 
 
 @contextmanager
@@ -75,38 +88,39 @@ def _shuffle_partitions(spark: SparkSession, n: int):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def _run_fed(spark, name, table, order, build, pieces, stop_after, closing, trigger) -> str:
+def _run_fed(spark, name, table, order, builds, pieces, stop, closing, trigger, out) -> str:
     work = checkpoint_location(spark, name)
+    out = out or os.path.join(work, "out")
     feed = Feed(spark, os.path.join(work, "feed"), table.schema)
     staged = stage_in_order(table, order, work, pieces)
-    checkpoint, out = os.path.join(work, "checkpoint"), os.path.join(work, "out")
-
-    def start():
-        return build(feed.stream(), checkpoint, out, trigger or {"processingTime": "0 seconds"})
-
-    query = None
+    starts = [partial(lambda build, checkpoint: build(
+        feed.stream(), checkpoint, out, trigger or {"processingTime": "0 seconds"}),
+        build, os.path.join(work, f"checkpoint-{i}")) for i, build in enumerate(builds)]
+    queries = [None] * len(starts)
     try:
         for i, piece in enumerate(staged):
             feed.add(piece)
-            query = drain(query, start)
-            if stop_after is not None and i + 1 == stop_after:
-                query.stop()
-                query = None
+            queries = [drain(query, start) for query, start in zip(queries, starts)]
+            if stop and i + 1 == len(staged) // 2:
+                for query in queries:
+                    query.stop()
+                queries = [None] * len(starts)
         if closing is not None:
             feed.add(closing)
-            query = drain(query, start)
             # One more trigger lets the advanced watermark close the last windows.
-            query = drain(query, start)
+            for _ in range(2):
+                queries = [drain(query, start) for query, start in zip(queries, starts)]
     finally:
-        if query is not None:
-            query.stop()
+        for query in queries:
+            if query is not None:
+                query.stop()
     return out
 
 
-def _append_sink(transform: Callable[[DataFrame], DataFrame]):
+def _append_sink(transform: Callable[[DataFrame], DataFrame], folder: str = "") -> Build:
     def build(stream, checkpoint, out, trigger):
         return (transform(stream).writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", checkpoint).option("path", out)
+                .option("checkpointLocation", checkpoint).option("path", os.path.join(out, folder))
                 .trigger(**trigger).start())
     return build
 
@@ -124,14 +138,14 @@ def stream_running_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
     Stopped after half the input and resumed from the checkpoint.
     """
     out = run_fed_stream(spark, "running_name_count", _lines(spark, data_dir), LINE_ORDER,
-                         _append_sink(T.running_name_count), stop_after=PIECES // 2)
+                         _append_sink(T.running_name_count), stop=True)
     return spark.read.parquet(out)
 
 
-def _milestones(spark, data_dir, name, keep_history, stop_after=None, trigger=None):
+def _milestones(spark, data_dir, name, keep_history, stop=False, trigger=None):
     out = run_fed_stream(spark, name, _lines(spark, data_dir), LINE_ORDER,
                          _append_sink(lambda s: T.name_milestones(s, 5, keep_history)),
-                         stop_after=stop_after, trigger=trigger)
+                         stop=stop, trigger=trigger)
     return spark.read.parquet(out)
 
 
@@ -149,8 +163,7 @@ def name_milestones_checkpointed(spark: SparkSession, data_dir: str,
     exactly once, so no row is lost or repeated.
     """
     return _milestones(spark, data_dir, "milestones_checkpointed", keep_history=False,
-                       stop_after=PIECES // 2,
-                       trigger=trigger or {"processingTime": "1 second"})
+                       stop=True, trigger=trigger or {"processingTime": "1 second"})
 
 
 def stream_name_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +241,7 @@ def _averages_branch(stream, table: UpsertLog):
 
 
 def purchase_averages_upsert(spark: SparkSession, data_dir: str,
-                             stop_after: int | None = None) -> DataFrame:
+                             stop: bool = False) -> DataFrame:
     """Latest ten-purchase averages merged into the keyed averages table.
 
     The table starts as ``averages``; each micro-batch upserts the users
@@ -243,84 +256,83 @@ def purchase_averages_upsert(spark: SparkSession, data_dir: str,
         return (windows.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(upsert).trigger(**trigger).start())
     out = run_fed_stream(spark, "averages_upsert", _topic(spark, data_dir, "purchase_topic"),
-                         ARRIVAL, build, stop_after=stop_after)
+                         ARRIVAL, build, stop=stop)
     return UpsertLog(out, ["uid"], ["average"]).read(spark)
 
 
-def order_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both order-job branches on one checkpoint root, stopped and resumed.
+ORDERS_TOPIC = "transportOrders"
+
+
+def _publish_orders(orders: Callable[[DataFrame], DataFrame]) -> Build:
+    """Publish the orders made of a stream to the orders topic under the output folder."""
+    def build(stream, checkpoint, out, trigger):
+        texts = orders(stream).select(records.encode_orders("order_time").alias("value"))
+        return publish_stream(texts, "value", ORDERS_TOPIC, checkpoint,
+                              path=os.path.join(out, ORDERS_TOPIC), trigger=trigger)
+    return build
+
+
+def _pairs(stream: DataFrame) -> DataFrame:
+    """All orders between the users and the purchases of one stream of both topics."""
+    return T.orders_between_streams(
+        records.user_messages(stream.where(F.col("topic") == "users")),
+        records.purchase_messages(stream.where(F.col("topic") == "purchases")))
+
 
-    Matching publishes every user/purchase pair as a transport order; the
-    averaging branch upserts the averages table.  Returns the final table.
+def _rejects(stream: DataFrame) -> DataFrame:
+    """The messages of a stream of both topics that do not decode."""
+    users, purchases = (stream.where(F.col("topic") == t) for t in ("users", "purchases"))
+    return records.user_rejects(users).withColumn("topic", F.lit("users")).unionByName(
+        records.purchase_rejects(purchases).withColumn("topic", F.lit("purchases")))
+
+
+def run_order_job(spark: SparkSession, data_dir: str, output_dir: str, stop: bool = False,
+                  trigger: dict | None = None) -> UpsertLog:
+    """Match and average as one job, whose branches resume from their checkpoints.
+
+    Every user/purchase pair is published to the topic table
+    ``transportOrders`` under ``output_dir``, messages that do not decode go
+    to ``rejects``, and the averages table is kept up to date; it is returned.
+    With ``stop`` the job is stopped midway and started again.
     """
-    _prepare(spark)
-    work = checkpoint_location(spark, "order_job")
     both = (_topic(spark, data_dir, "user_topic")
             .unionByName(_topic(spark, data_dir, "purchase_topic")))
-    feed = Feed(spark, os.path.join(work, "feed"), both.schema)
-    staged = stage_in_order(both, TOPIC_ORDER, work, PIECES)
-    table = UpsertLog(os.path.join(work, "averages"), ["uid"], ["average"])
+    table = UpsertLog(os.path.join(output_dir, "averages"), ["uid"], ["average"])
     table.write_base(read_table(spark, data_dir, "averages").select("uid", "average"))
-    orders_out = os.path.join(work, "orders")
 
-    def start_orders():
-        stream = feed.stream()
-        users = records.user_messages(stream.where(F.col("topic") == "users"))
-        purchases = records.purchase_messages(stream.where(F.col("topic") == "purchases"))
-        orders = T.orders_between_streams(users, purchases).withColumn(
-            "value", records.encode_orders("order_time"))
-        return (orders.writeStream.format("parquet")
-                .option("checkpointLocation", os.path.join(work, "ckpt-orders"))
-                .option("path", orders_out).trigger(processingTime="6 seconds").start())
-
-    def start_averages():
-        windows, upsert = _averages_branch(
-            feed.stream().where(F.col("topic") == "purchases"), table)
-        return (windows.writeStream.option("checkpointLocation", os.path.join(work, "ckpt-avg"))
-                .foreachBatch(upsert).trigger(processingTime="6 seconds").start())
-
-    starts = [start_orders, start_averages]
-    queries = [None, None]
-    with _shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
-        _feed_both(staged, feed, queries, starts)
-    return table.read(spark)
-
-
-def _feed_both(staged, feed, queries, starts) -> None:
-    try:
-        for i, piece in enumerate(staged):
-            feed.add(piece)
-            queries = [drain(q, start) for q, start in zip(queries, starts)]
-            if i + 1 == PIECES // 2:
-                for q in queries:
-                    q.stop()
-                queries = [None, None]
-    finally:
-        for q in queries:
-            if q is not None:
-                q.stop()
+    def averages(stream, checkpoint, out, trigger):
+        windows, upsert = _averages_branch(stream.where(F.col("topic") == "purchases"), table)
+        return (windows.writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(upsert).trigger(**trigger).start())
+
+    run_fed_stream(spark, "order_job", both, TOPIC_ORDER,
+                   [_publish_orders(_pairs), averages, _append_sink(_rejects, "rejects")],
+                   stop=stop, trigger=trigger or {"processingTime": "6 seconds"}, out=output_dir)
+    return table
+
+
+def order_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order job, stopped midway and resumed: the final averages table."""
+    out = checkpoint_location(spark, "order_job_output")
+    return run_order_job(spark, data_dir, out, stop=True).read(spark)
 
 
 def stream_transport_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming purchases matched against the users table."""
+    """Streaming purchases matched against the users table, as published to the topic."""
     users = records.user_messages(_topic(spark, data_dir, "user_topic"))
-    build = _append_sink(lambda s: T.orders_against_table(records.purchase_messages(s), users))
+    build = _publish_orders(
+        lambda s: T.orders_against_table(records.purchase_messages(s), users))
     out = run_fed_stream(spark, "stream_static_orders",
                          _topic(spark, data_dir, "purchase_topic"), ARRIVAL, build)
-    return spark.read.parquet(out)
+    sent = records.order_messages(spark.read.parquet(os.path.join(out, ORDERS_TOPIC)))
+    return sent.select("uid", "address", "product", F.col("ts").alias("order_time"))
 
 
 def stream_stream_transport_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and purchases both streamed and matched with no time bound."""
     both = (_topic(spark, data_dir, "user_topic")
             .unionByName(_topic(spark, data_dir, "purchase_topic")))
-
-    def transform(stream):
-        users = records.user_messages(stream.where(F.col("topic") == "users"))
-        purchases = records.purchase_messages(stream.where(F.col("topic") == "purchases"))
-        return T.orders_between_streams(users, purchases)
-    out = run_fed_stream(spark, "stream_stream_orders", both, TOPIC_ORDER,
-                         _append_sink(transform))
+    out = run_fed_stream(spark, "stream_stream_orders", both, TOPIC_ORDER, _append_sink(_pairs))
     return spark.read.parquet(out)
 
 
@@ -340,27 +352,16 @@ def stream_first_match_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases decoded continuously into a typed table and a rejects table.
 
-    Each micro-batch writes both tables into folders named by its batch id,
-    overwriting on replay, so every batch commits exactly once.  The job is
-    stopped halfway and resumed.
+    Each table has a streaming query of its own, whose file sink commits
+    every batch exactly once.  The job is stopped halfway and resumed.
     """
-    def build(stream, checkpoint, out, trigger):
-        def write(batch, batch_id):
-            parsed = records.parse_purchase_messages(batch).persist()
-            try:
-                write_batch(parsed.where(F.col("reason").isNull()).select(
-                    "partition", "offset", "uid", "credit_card", "invoice_address", "price",
-                    "product", "ts", "amount"), os.path.join(out, "purchases"), batch_id)
-                write_batch(parsed.where(F.col("reason").isNotNull()).select(
-                    "partition", "offset", F.col("text").alias("value"), "reason"),
-                    os.path.join(out, "rejects"), batch_id)
-            finally:
-                parsed.unpersist()
-        return (stream.writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(write).trigger(**trigger).start())
+    typed = _append_sink(lambda s: records.purchase_messages(s).select(
+        "partition", "offset", "uid", "credit_card", "invoice_address", "price", "product", "ts",
+        "amount"), "purchases")
     out = run_fed_stream(spark, "purchase_ingest", _topic(spark, data_dir, "purchase_topic"),
-                         ARRIVAL, build, stop_after=PIECES // 2)
-    return read_batches(spark, os.path.join(out, "purchases"))
+                         ARRIVAL, [typed, _append_sink(records.purchase_rejects, "rejects")],
+                         stop=True)
+    return spark.read.parquet(os.path.join(out, "purchases"))
 
 
 HELD = ("partition int, offset bigint, uid int, product string, ts timestamp, "
@@ -398,7 +399,7 @@ def pass_windows_on(batch: DataFrame, batch_id: int, out: str) -> None:
 
 
 def stream_purchase_windows_late_drop(spark: SparkSession, data_dir: str,
-                                      pieces: int = PIECES) -> DataFrame:
+                                      pieces: int | None = None) -> DataFrame:
     """Per-user two-second event-time windows with a zero-lag watermark.
 
     Every purchase moves the watermark for those after it, so which ones are
@@ -433,9 +434,9 @@ def write_order_batch(batch: DataFrame, batch_id: int, output_dir: str,
     try:
         orders = batch.where(F.col("reason").isNull())
         if bootstrap_servers:
-            publish(orders, "value", "transportOrders", bootstrap_servers)
+            publish(orders, "value", ORDERS_TOPIC, bootstrap_servers)
         else:
-            write_batch(as_messages(orders, "value", "transportOrders"),
+            write_batch(as_messages(orders, "value", ORDERS_TOPIC),
                         os.path.join(output_dir, "transport_orders"), batch_id)
         write_batch(audit_records(orders, tags or DEFAULT_AUDIT_TAGS),
                     os.path.join(output_dir, "audit"), batch_id, write_json_partitioned)
@@ -462,15 +463,8 @@ def run_transport_orders_job(spark: SparkSession, data_dir: str, output_dir: str
             .unionByName(_topic(spark, data_dir, "purchase_topic")))
 
     def build(stream, checkpoint, out, trig):
-        users = stream.where(F.col("topic") == "users")
-        purchases = stream.where(F.col("topic") == "purchases")
-        orders = T.orders_between_streams(
-            records.user_messages(users), records.purchase_messages(purchases)).withColumn(
-            "value", records.encode_orders("order_time"))
-        rejects = (records.user_rejects(users).withColumn("topic", F.lit("users"))
-                   .unionByName(records.purchase_rejects(purchases)
-                                .withColumn("topic", F.lit("purchases"))))
-        return (orders.unionByName(rejects, allowMissingColumns=True).writeStream
+        orders = _pairs(stream).withColumn("value", records.encode_orders("order_time"))
+        return (orders.unionByName(_rejects(stream), allowMissingColumns=True).writeStream
                 .option("checkpointLocation", checkpoint)
                 .foreachBatch(lambda batch, batch_id: write_order_batch(
                     batch, batch_id, output_dir, bootstrap_servers, tags))

@@ -72,20 +72,13 @@ def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | Non
     return spark.read.parquet(done[0]) if done else None
 
 
-def read_batches(spark: SparkSession, root: str, schema=None,
-                 batch_col: str | None = None) -> DataFrame:
-    """All finished batches as one DataFrame, optionally tagged with the batch id.
+def with_batch(df: DataFrame, name: str) -> DataFrame:
+    """Add the number of the batch that wrote each row, from its file's path."""
+    return df.withColumn(name, F.regexp_extract(
+        F.input_file_name(), r"/batch=(-?\d+)/", 1).cast("bigint"))
 
-    One scan over the finished attempt folders; the batch id comes from each
-    file's path.
-    """
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All finished batches as one DataFrame, in one scan over their folders."""
     paths = [path for _, path in finished_paths(spark, root)]
-    if not paths:
-        if schema is None:
-            raise FileNotFoundError(root)
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(*paths)
-    if batch_col:
-        df = df.withColumn(batch_col, F.regexp_extract(
-            F.input_file_name(), r"/batch=(-?\d+)/", 1).cast("bigint"))
-    return df
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -4,8 +4,9 @@
 changed rows per micro-batch, named by the batch id (see
 ``sinks.batches``): a replayed batch is not written twice and nothing is
 ever deleted.  Reading takes, per key, the row from the latest batch: a
-partial ``max_by`` aggregation, so no key gathers in one task.  ``compact``
-folds the changes into a new base.
+partial ``max_by`` aggregation, so no key gathers in one task.  After every
+``compact_every`` batches the table is written as a new base, so a read never
+looks at more than that many folders of changes.
 
 ``merge_into_jdbc`` is the same upsert against a database table: the batch
 is staged through Spark's JDBC writer and one ``MERGE`` statement applies it.
@@ -19,16 +20,19 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.sinks.batches import finished_paths, read_batches, write_batch
+from eventide.sinks.batches import finished_paths, with_batch, write_batch
 
 BATCH_COL = "_batch"
+COMPACT_EVERY = 50
 
 
 class UpsertLog:
-    def __init__(self, path: str, keys: list[str], values: list[str]):
+    def __init__(self, path: str, keys: list[str], values: list[str],
+                 compact_every: int = COMPACT_EVERY):
         self.path = path
         self.keys = keys
         self.values = values
+        self.compact_every = compact_every
 
     @property
     def _changes(self) -> str:
@@ -45,27 +49,25 @@ class UpsertLog:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Upsert one batch; its rows must have one row per key."""
         write_batch(df.select(*self.keys, *self.values), self._changes, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            write_batch(self.read(df.sparkSession), self._base, batch_id)
+
+    def _folders(self, spark: SparkSession) -> list[str]:
+        """The latest base and the changes since."""
+        bases = finished_paths(spark, self._base)[-1:]
+        since = bases[0][0] if bases else -1
+        return [path for _, path in bases] + [
+            path for batch, path in finished_paths(spark, self._changes) if batch > since]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table now: per key, the row of the latest batch that wrote it."""
-        parts = []
-        for root in (self._base, self._changes):
-            if finished_paths(spark, root):
-                parts.append(read_batches(spark, root, batch_col=BATCH_COL))
-        if not parts:
+        folders = self._folders(spark)
+        if not folders:
             raise FileNotFoundError(self.path)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        rows = with_batch(spark.read.parquet(*folders), BATCH_COL)
         latest = F.max_by(F.struct(*self.values), F.col(BATCH_COL)).alias("_row")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_row.*")
 
-    def compact(self, spark: SparkSession, path: str) -> "UpsertLog":
-        """Write the current table as the base of a new log at ``path``."""
-        table = UpsertLog(path, self.keys, self.values)
-        table.write_base(self.read(spark))
-        return table
-
 
 def merge_statement(table: str, staging: str, keys: list[str], values: list[str]) -> str:
     """``MERGE`` of ``staging`` into ``table`` on ``keys``: update, else insert."""

@@ -101,3 +101,50 @@ def test_staged_runs_are_contiguous_and_ordered(spark, small, tmp_path):
     assert sum(b.n for b in bounds) == lines.count()
     for before, after in zip(bounds, bounds[1:]):
         assert tuple(before.hi) < tuple(after.lo)
+
+
+def test_larger_tables_make_more_batches(spark, small, monkeypatch):
+    path, con = small
+    lines = spark.read.parquet(os.path.join(path, "name_lines.parquet"))
+    sizes = []
+
+    def counted(stream, checkpoint, out, trigger):
+        return (stream.writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, _: sizes.append(batch.count()))
+                .trigger(**trigger).start())
+    streams.run_fed_stream(spark, "sizes", lines, ["file_name", "line_no"], counted, batch_rows=80)
+    assert sum(sizes) == lines.count() == 800
+    assert len([n for n in sizes if n]) == 10 and max(sizes) < 160
+    monkeypatch.setattr(streams, "BATCH_ROWS", 100)
+    assert_same(streams.stream_running_name_count(spark, path), con, names.RUNNING_NAME_COUNT_SQL)
+
+
+def test_order_job_publishes_over_a_restart(spark, small, tmp_path):
+    path, con = small
+    table = streams.run_order_job(spark, path, str(tmp_path), stop=True,
+                                  trigger={"processingTime": "0 seconds"})
+    assert_same(table.read(spark), con, purchases.PURCHASE_AVERAGES_UPSERT_SQL)
+    topic = spark.read.parquet(str(tmp_path / "transportOrders"))
+    assert topic.where("key IS NOT NULL OR topic != 'transportOrders'").count() == 0
+    sent = topic.selectExpr("substring_index(decode(value, 'UTF-8'), ',', 3) AS text")
+    pairs = matching.transport_orders_job(spark, path).selectExpr(
+        "concat_ws(',', cast(uid AS string), address, product) AS text")
+    assert sent.count() == pairs.count()
+    assert pairs.exceptAll(sent).count() == 0
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert rejects.count() == (messages.user_message_rejects(spark, path).count()
+                               + messages.purchase_message_rejects(spark, path).count())
+
+
+def test_keyed_tables_are_compacted_as_they_grow(spark, tmp_path):
+    from eventide.sinks.keyed import UpsertLog
+    table = UpsertLog(str(tmp_path), ["k"], ["v"], compact_every=3)
+    table.write_base(spark.createDataFrame([(k, -1) for k in range(5)], "k int, v int"))
+    expected = dict.fromkeys(range(5), -1)
+    for batch in range(8):
+        rows = {batch % 4: batch, 9: batch}
+        for _ in range(2):  # a replay changes nothing
+            table.write_batch(spark.createDataFrame(list(rows.items()), "k int, v int"), batch)
+        expected |= rows
+        assert {r["k"]: r["v"] for r in table.read(spark).collect()} == expected
+        assert len(table._folders(spark)) <= 3
