@@ -33,12 +33,13 @@ ARC_FIELDS = {
 }
 _RECORD = pa.schema([
     ("record_id", pa.string()), ("kind", pa.string()), ("uri", pa.string()), ("ip", pa.string()),
-    ("date", pa.string()), ("content_type", pa.string()), ("http", pa.string()),
+    ("date", pa.string()), ("content_type", pa.string()), ("http", pa.binary()),
     ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
 _RECORD_SQL = ("record_id string, kind string, uri string, ip string, date string, "
-               "content_type string, http string, payload binary, payload_bytes bigint, "
+               "content_type string, http binary, payload binary, payload_bytes bigint, "
                "payload_digest string")
 MAX_RECORDS_PER_FILE = 200_000
+EARLIEST = "00000101000000"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -81,7 +82,9 @@ def read_arc(content: bytes, name: str) -> Iterator[dict]:
             if block.startswith(b"HTTP/"):
                 http, gap, payload = block.partition(b"\r\n\r\n")
                 kind, http = "response", http + gap
-        when = values["date"].decode().ljust(14, "0")
+        # Shorter dates mean the start of the time that they name.
+        when = values["date"].decode()
+        when += EARLIEST[len(when):]
         yield {
             "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number}')}>",
             "kind": kind, "uri": values["url"].decode("utf-8", "replace"),
@@ -90,7 +93,7 @@ def read_arc(content: bytes, name: str) -> Iterator[dict]:
             "content_type": ("application/http; msgtype=response" if kind == "response" else
                              "application/warc-fields" if kind == "warcinfo" else
                              values["type"].decode()),
-            "http": http.decode("latin-1"), "payload": payload, "payload_bytes": len(payload),
+            "http": http, "payload": payload, "payload_bytes": len(payload),
             "payload_digest": payload_digest(payload)}
         number += 1
 
@@ -157,8 +160,8 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip",
     lines = F.concat_ws("\r\n", F.lit("WARC/1.0"), *[
         F.when(value.isNotNull() & (value != ""), F.concat(F.lit(f"{name}: "), value))
         for name, value in fields])
-    (records.select(F.concat(lines, F.lit("\r\n\r\n"), F.col("http"), payload.cast("string"))
-                    .alias("value"))
+    block = F.concat(F.col("http"), payload).cast("string")
+    (records.select(F.concat(lines, F.lit("\r\n\r\n"), block).alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", compression)
      .option("maxRecordsPerFile", max_records_per_file).text(path))
 

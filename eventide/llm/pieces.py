@@ -26,7 +26,7 @@ SPACE = "▁"
 # A character without a piece costs this much more than the worst piece.
 BYTE_PENALTY = 10.0
 # Words whose pieces a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 # Before the first of some spaces.
 _WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
@@ -94,6 +94,27 @@ class Pieces:
                     back = [-1] + [place - common for place in back[common + 1:]]
         yield from self._path(held, back, len(held))
 
+    def search(self, word: str) -> list[int]:
+        """Ids of the best pieces of a word that fits in the window.
+
+        The same search as :meth:`stream`, which could give out none of them earlier.
+        """
+        tails, worst, best, back = self.tails.get, self.least, [0.0], [-1]
+        for end in range(1, len(word) + 1):
+            top, origin = best[-1] + worst, end - 1
+            for start in range(end - 1, -1, -1):
+                score = tails(word[start:end], 0)
+                if score is None:
+                    continue
+                if not score:         # no piece ends like this
+                    break
+                score += best[start]
+                if score > top:
+                    top, origin = score, start
+            best.append(top)
+            back.append(origin)
+        return self._path(word, back, len(word))
+
     def _common(self, back: list[int], end: int) -> int:
         """The last boundary that all paths to the ends still in reach go through, or 0."""
         live = set(range(end - self.longest + 1, end + 1))
@@ -127,7 +148,8 @@ class Pieces:
             for word in _WORD_START.split(literal) if self.by_word else [literal]:
                 ids = self.known.get(word)
                 if ids is None:
-                    ids = tuple(self.stream(word))
+                    ids = tuple(self.search(word) if len(word) < 2 * self.longest
+                                else self.stream(word))
                     if len(self.known) < REMEMBERED and len(word) < 40:
                         self.known[word] = ids
                 out += ids

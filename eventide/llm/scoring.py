@@ -248,14 +248,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counted = store(own.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
     scored = own.select("block", "gram").join(score_grams(counted), "gram").select(
         F.col("block").alias("own_block"), F.col("gram").alias("item"),
-        F.lit(None).cast("binary").alias("word"), "value")
+        F.lit(None).cast("binary").alias("word"), F.col("value").cast("float").cast("double")
+        .alias("value"))
 
     def add_up(texts: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
-        facts = facts.sort_values("item")
         named = facts["word"].notna().to_numpy()
         item, value = facts["item"].to_numpy(), facts["value"].to_numpy()
-        known, logs, count = item[~named].view(np.uint64), value[~named], value[named]
-        words = facts["word"].to_numpy()[named]
+        order = np.flatnonzero(~named)[np.argsort(item[~named])]
+        known, logs = item[order].view(np.uint64), value[order]
+        order = np.flatnonzero(named)[np.argsort(item[named])]
+        words, count = facts["word"].to_numpy()[order], value[order].astype(np.float64)
+        del facts, item, value, order, named
         size = np.array([len(word) for word in words])
         base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
         out, scores, spelled, tokens, sizes, held = [], [], [], [], [], 0

@@ -16,6 +16,8 @@ from tests.llm.rows import SCHEMA, documents, words
 
 def test_text_scores_match_brute_force(spark):
     rows = [(i, i % 3 > 0, t) for i, t, *_ in documents()]
+    # Bytes that mark ends elsewhere, inside and around words.
+    rows += [(8000, True, "a\x00b \x00 c\x00"), (8001, False, "\x00"), (8002, False, "a\x00b é")]
     df = spark.createDataFrame(rows, "doc_id bigint, trains boolean, text string")
     tokens = {i: [*(t or "").encode().lower().split(), b""] for i, _, t in rows}
     count = Counter(w for i, trains, _ in rows if trains for w in tokens[i])
@@ -95,7 +97,7 @@ def test_chat_logs_fold_and_render_reversibly(spark):
 
 def test_archives_of_both_versions_become_warc(spark, tmp_path):
     # Archive files made up for the test.
-    page = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
+    page = b"HTTP/1.1 200 OK\r\nX-Name: \xe9\xff\r\nContent-Length: 5\r\n\r\nhello"
     for version, more in ((1, b""), (2, b" 200 - - 0 x.arc")):
         about = b"%d 0 test\nfields\n" % version
         data = b"filedesc://x 0.0.0.0 2001 text/plain %d\n%s\n" % (len(about), about)
@@ -105,8 +107,10 @@ def test_archives_of_both_versions_become_warc(spark, tmp_path):
         (tmp_path / "arc").mkdir(exist_ok=True)
         (tmp_path / "arc" / f"{version}.arc").write_bytes(data)
     archives.convert(spark, str(tmp_path / "arc"), str(tmp_path / "warc"), order=F.col("uri"))
-    got = {r["uri"]: r for r in archives.warc_records(spark, str(tmp_path / "warc"))
-           .where("kind != 'warcinfo' AND kind != 'resource'").collect()}
+    found = archives.warc_records(spark, str(tmp_path / "warc")).collect()
+    assert {r["date"] for r in found if r["kind"] == "warcinfo"} == {"2001-01-01T00:00:00Z"}
+    got = {r["uri"]: r for r in found if r["kind"] in ("response", "revisit")}
+    assert all("X-Name: \xe9\xff\r\n" in r["http"] for r in got.values())
     assert {u: (r["kind"], r["payload_bytes"]) for u, r in got.items()} == {
         "http://a/1": ("revisit", 5), "http://a/2": ("response", 5)}
     assert got["http://a/1"]["refers_to"] == got["http://a/2"]["record_id"]
