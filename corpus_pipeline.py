@@ -22,18 +22,22 @@ from eventide.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts, with all their columns."""
     return accepted_documents(spark, docs, sf_dir)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of texts that are equal but for white space."""
     return first_copies(docs)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns."""
     return one_of_each_group(docs, SHINGLE_WORDS, MAX_DISTANCE)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The pieces of all documents with their places in training sequences."""
     return pack(docs, read_vocabulary())
 
 
