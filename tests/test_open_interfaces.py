@@ -11,7 +11,7 @@ from eventide.operators.asof import latest_before
 from eventide.operators.codec import decode_messages, field_profile
 from eventide.operators.keyed import exact_percentiles, window_aggregates
 from eventide.plans import jobs, loaders, matching, messages
-from eventide.plans.texts import word_index
+from eventide.plans.texts import name_keys, watch_names, word_index
 from eventide.sources import csv_fields
 
 TOPIC = ("offset long, partition int, key binary, value binary, topic string, "
@@ -199,3 +199,20 @@ def test_stray_quotes_stay_in_the_text(spark):
     got = [r[0] for r in df.select(csv_fields(F.col("line"))).collect()]
     assert got == [csv_split(line) for line in lines]
     assert got[0] == ['"a"b"'] and got[1] == ['a"b']
+
+
+def test_arriving_names_keep_their_numbers(spark, out):
+    watched, keys, checkpoint = (os.path.join(out, n) for n in ("in", "keys", "checkpoint"))
+    os.makedirs(watched)
+    # Made-up name files, arriving one after another; the last brings nothing new.
+    files = {"a": "Bo\nAnn\n\nBo \n", "b": "Ann\ncy\r\nCy\n", "c": "", "d": "Zoë\nBo\nAl\n", "e": "Al"}
+    expected, seen = {}, {}
+    for name, text in files.items():
+        with open(os.path.join(watched, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+        for number, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1):
+            expected.setdefault(line, (len(expected) + 1, name, number))
+        watch_names(spark, watched, keys, checkpoint).awaitTermination()
+        got = {r[0]: tuple(r[1:]) for r in name_keys(keys).read(spark).collect()}
+        assert got == expected and seen.items() <= got.items()
+        seen = got
