@@ -113,6 +113,20 @@ def exact_percentiles(df: DataFrame, key: str, value: str, percents: dict[str, i
         for name, percent in percents.items()])
 
 
+def count_below(df: DataFrame, value: str, name: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add ``name``: how many of all rows have a strictly lower ``value``.
+
+    Equal values are counted first and ranked by a running sum over chunks,
+    so no task sees all rows.  No value may be null.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = keyed_scan(counts, [], [value], {"_lower": ("sum", "_n")}, chunk_rows,
+                        inclusive=False, materialize=True)
+    # Dealt out anew, so that the rows of a frequent value can be split in the join.
+    lower = ranked.select(value, F.coalesce("_lower", F.lit(0)).alias(name)).hint("rebalance")
+    return df.join(lower, value)
+
+
 def latest_by(df: DataFrame, keys: list[str], order: str | Column,
               values: list[str]) -> DataFrame:
     """Each key's values from its row that is last in ``order``.

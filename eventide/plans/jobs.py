@@ -82,6 +82,14 @@ def run_load_users(spark: SparkSession, data_dir: str, output: str,
         print_lines(users.select(F.to_json(F.struct("*")).alias("value")), "value")
 
 
+def run_load_changed_users(spark: SparkSession, data_dir: str, output: str,
+                           bootstrap_servers: str | None = None) -> None:
+    """Publish only new and changed users to the ``users`` topic; set bad lines aside."""
+    publish(loaders.load_changed_users(spark, data_dir), "value", "users", bootstrap_servers,
+            os.path.join(output, "users"))
+    loaders.load_users_rejects(spark, data_dir).write.parquet(os.path.join(output, "rejects"))
+
+
 def run_load_purchases(spark: SparkSession, data_dir: str, output: str,
                        bootstrap_servers: str | None = None) -> None:
     """Publish valid purchases to the ``purchases`` topic; set bad lines aside."""

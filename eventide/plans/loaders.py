@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import first_failure, parse_instant_or_epoch, parse_int
+from eventide.operators.keyed import latest_by
 from eventide.operators.records import (
     encode_purchases, encode_users, evaluate_once, has_comma)
+from eventide.plans.messages import latest_user_records
 from eventide.schemas import USER_FIELDS
 from eventide.session import ensure_utc
 from eventide.sources import csv_fields, is_blank, read_line_table
@@ -138,3 +140,22 @@ def csv_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     users, bought = (find(spark, data_dir).select(source, "file_name", "line_no", "line", "reason")
                      for find, source in zip((load_users_rejects, load_purchases_rejects), both))
     return users.union(bought)
+
+
+def load_changed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users of the file that the topic does not have yet or has otherwise.
+
+    Every user message makes an order with every purchase, so sending users
+    again that have not changed multiplies orders.  Of a user's valid lines
+    the last counts, and it is compared with the user's latest message.
+    """
+    texts = USER_FIELDS[1:]
+    lines = _user_messages(spark, data_dir).where(F.col("reason").isNull())
+    last = latest_by(lines, ["id"], F.struct("file_name", "line_no"), texts)
+    sent = latest_user_records(spark, data_dir).select(
+        F.col("id").alias("sent_id"), F.struct(*texts).alias("sent"))
+    both = last.join(sent, last["id"] == sent["sent_id"], "left")
+    change = F.when(F.col("sent_id").isNull(), "new").when(
+        ~F.struct(*texts).eqNullSafe(F.col("sent")), "changed")
+    return both.select("id", change.alias("change"), encode_users().alias("value")).where(
+        "change IS NOT NULL")

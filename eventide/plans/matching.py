@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from eventide.operators import joins, records
 from eventide.operators.asof import latest_before
+from eventide.operators.keyed import key_totals
 from eventide.operators.records import encode_orders
 from eventide.operators.routing import mark_known
 from eventide.operators.scan import CHUNK_ROWS
-from eventide.plans.messages import PURCHASES, purchases, users
+from eventide.plans.messages import ORDERS, PURCHASES, purchases, users
 from eventide.plans.purchases import deduplicated_purchases
 from eventide.plans.sqlparts import (
-    DECODED_PURCHASES_SQL, DECODED_USERS_SQL, VALID_PURCHASES_SQL, VALID_USERS_SQL,
-    with_ctes)
+    DECODED_ORDERS_SQL, DECODED_PURCHASES_SQL, DECODED_USERS_SQL, VALID_ORDERS_SQL,
+    VALID_PURCHASES_SQL, VALID_USERS_SQL, with_ctes)
 from eventide.session import ensure_utc
 from eventide.sources import read_topic_table
 
@@ -111,6 +112,25 @@ def route_purchase_messages(spark: SparkSession, data_dir: str,
         "label")
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and product: purchases due for an order, orders published, and what is wrong.
+
+    ``missing`` purchases were never sent on, and ``unexplained`` orders have
+    no purchase.  Repeated deliveries count once; a user who was sent several
+    times has several orders for a purchase, which is still ``covered``.
+    """
+    keys = ["uid", "product"]
+    bought = mark_known(deduplicated_purchases(spark, data_dir).select(*keys), "uid",
+                        users(spark, data_dir), "id", "has_user").where("has_user")
+    parsed = records.parse_order_messages(read_topic_table(spark, data_dir, ORDERS))
+    sent = parsed.where(F.col("reason").isNull()).select("text", *keys).distinct()
+    both = key_totals(bought, keys, count_name="purchases").join(
+        key_totals(sent, keys, count_name="orders"), keys, "full")
+    status = (F.when(F.col("purchases") == 0, "unexplained")
+              .when(F.col("orders") < F.col("purchases"), "missing").otherwise("covered"))
+    return both.na.fill(0, ["purchases", "orders"]).withColumn("status", status)
+
+
 # Reference SQL (DuckDB) for the clock-free matching jobs above.
 
 _BOTH = with_ctes(DECODED_USERS_SQL, VALID_USERS_SQL, DECODED_PURCHASES_SQL,
@@ -171,3 +191,15 @@ SELECT "partition", "offset", CASE WHEN reason IS NULL THEN uid END AS uid,
   CASE WHEN reason IS NOT NULL THEN 'rejected'
        WHEN uid IN (SELECT id FROM users) THEN 'matched' ELSE 'unmatched' END AS label
 FROM purchases_checked"""
+
+ORDER_RECONCILIATION_SQL = with_ctes(
+    DECODED_USERS_SQL, VALID_USERS_SQL, DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL,
+    DECODED_ORDERS_SQL, VALID_ORDERS_SQL).rstrip() + """,
+due AS (
+  SELECT uid, product, count(DISTINCT text) AS purchases FROM purchases
+  WHERE uid IN (SELECT id FROM users) GROUP BY uid, product),
+sent AS (SELECT uid, product, count(DISTINCT text) AS orders FROM orders GROUP BY uid, product)
+SELECT uid, product, coalesce(purchases, 0) AS purchases, coalesce(orders, 0) AS orders,
+  CASE WHEN purchases IS NULL THEN 'unexplained' WHEN coalesce(orders, 0) < purchases THEN 'missing'
+       ELSE 'covered' END AS status
+FROM due FULL JOIN sent USING (uid, product)"""

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from eventide.operators import records
 from eventide.operators.codec import STATES, field_profile
 from eventide.operators.keyed import exact_percentiles, latest_by
-from eventide.operators.scan import CHUNK_ROWS
+from eventide.operators.scan import CHUNK_ROWS, keyed_scan
 from eventide.operators.windows import repair_order_times as _repair
 from eventide.schemas import PURCHASE, TRANSPORT_ORDER, USER, USER_FIELDS
 from eventide.session import ensure_utc
@@ -82,6 +82,27 @@ RECOVERED_COLUMNS = ["partition", "offset", "uid", "credit_card", "invoice_addre
                      "product", "ts", "amount"]
 
 
+def user_record_history(spark: SparkSession, data_dir: str,
+                        chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Every version of each user's record, with the time from and to which it held.
+
+    A message whose texts equal those of the one before it continues its
+    version; texts that return after others are a new one.
+    """
+    texts, arrival = USER_FIELDS[1:], ["timestamp", "partition", "offset"]
+    sent = users(spark, data_dir).select("id", *arrival, F.struct(*texts).alias("texts"))
+    # Messages are scanned in order of arrival, so the greatest so far is the last one.
+    before = keyed_scan(sent, ["id"], arrival, {"before": ("max", F.struct(*arrival, "texts"))},
+                        chunk_rows, inclusive=False, materialize=True)
+    starts = before.where(~F.col("texts").eqNullSafe(F.col("before.texts"))).drop("before")
+    versions = keyed_scan(starts, ["id"], arrival, {"version": ("count", None)}, chunk_rows,
+                          materialize=True)
+    until = versions.select("id", (F.col("version") - 1).alias("version"),
+                            F.col("timestamp").alias("valid_to"))
+    return versions.join(until, ["id", "version"], "left").select(
+        "id", "version", "texts.*", F.col("timestamp").alias("valid_from"), "valid_to")
+
+
 def recover_rejected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected purchases that can be read after all, one row per message.
 
@@ -308,3 +329,15 @@ read AS (
 SELECT * EXCLUDE (no_card) FROM read
 WHERE uid IS NOT NULL AND (credit_card IS NOT NULL OR no_card) AND ts IS NOT NULL
   AND amount IS NOT NULL"""
+
+
+USER_RECORD_HISTORY_SQL = with_ctes(DECODED_USERS_SQL, VALID_USERS_SQL).rstrip() + """,
+texts AS (
+  SELECT *, row(first_name, last_name, email, gender, ip_address, address) AS texts FROM users),
+marked AS (
+  SELECT *, lag(texts) OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS before
+  FROM texts)
+SELECT id, row_number() OVER w AS version, first_name, last_name, email, gender, ip_address,
+  address, "timestamp" AS valid_from, lead("timestamp") OVER w AS valid_to
+FROM marked WHERE texts IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY id ORDER BY "timestamp", "partition", "offset")"""

@@ -14,13 +14,14 @@ from eventide.functions import java_trim
 from eventide.functions.unicode import nfc
 from eventide.operators import records
 from eventide.operators.keyed import (
-    count_windows, key_totals, latest_by, milestones, running_totals, window_aggregates)
+    count_below, count_windows, key_totals, latest_by, milestones, running_totals,
+    window_aggregates)
 from eventide.operators.scan import CHUNK_ROWS
 from eventide.operators.windows import sessions, split_late, tumbling_counts
 from eventide.plans.messages import purchases
 from eventide.plans.sqlparts import (
     DECODED_PURCHASES_SQL, VALID_PURCHASES_SQL, trim_sql, window_start_sql, with_ctes)
-from eventide.session import ship_package
+from eventide.session import checkpoint_root, ship_package
 from eventide.sources import read_topic_table
 
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -294,6 +295,37 @@ def deduplicated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("_first.*", "deliveries"))
 
 
+def customer_scores(spark: SparkSession, data_dir: str, grades: int = 5,
+                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Score each customer by how recently, how often and for how much they bought.
+
+    The best fifth in a respect scores 5, and equal values score equally.
+    Repeated deliveries count once.
+    """
+    scored = deduplicated_purchases(spark, data_dir).groupBy("uid").agg(
+        F.max("ts").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"),
+        F.round(F.sum("amount"), 2).alias("spend"))
+    checkpoint_root(spark)
+    scored = scored.checkpoint()
+    customers = scored.count()
+    for value, score in (("last_purchase", "recency"), ("purchases", "frequency"),
+                         ("spend", "monetary")):
+        scored = count_below(scored, value, "_lower", chunk_rows).withColumn(
+            score, (1 + F.floor(F.col("_lower") * grades / customers)).cast("int")).drop("_lower")
+    return scored.select("uid", "last_purchase", "purchases", "spend", "recency", "frequency",
+                         "monetary")
+
+
+CUSTOMER_SCORES_SQL = _PURCHASES.rstrip("\n") + """,
+customers AS (
+  SELECT uid, max(ts) AS last_purchase, count(*) AS purchases, round(sum(amount), 2) AS spend
+  FROM (SELECT DISTINCT text, uid, ts, amount FROM purchases) GROUP BY uid)
+SELECT *,
+  1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS recency,
+  1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS frequency,
+  1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS monetary
+FROM customers"""
+
 PURCHASE_ARRIVAL_LAG_SQL = _PURCHASES + """
 SELECT CAST(ts AS DATE) AS day,
   CASE WHEN lag < 0 THEN 'negative' WHEN lag < 1 THEN 'under_1s' WHEN lag < 60 THEN 'under_1m'

@@ -216,3 +216,31 @@ def test_arriving_names_keep_their_numbers(spark, out):
         got = {r[0]: tuple(r[1:]) for r in name_keys(keys).read(spark).collect()}
         assert got == expected and seen.items() <= got.items()
         seen = got
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_only_new_and_changed_users_are_loaded(spark, data_root, out, folder):
+    path = os.path.join(data_root, folder)
+    got = {r["id"]: (r["change"], r["value"]) for r in loaders.load_changed_users(spark, path).collect()}
+    texts = ["first_name", "last_name", "email", "gender", "ip_address", "address"]
+    sent = {r["id"]: [r[t] for t in texts] for r in messages.latest_user_records(spark, path).collect()}
+    expected = {}
+    for r in loaders.read_user_csv(spark, path).orderBy("file_name", "line_no").collect():
+        own = [r[t] for t in texts]
+        if own[-1] and not any("," in t for t in own):
+            expected.pop(r["id"], None)
+            if sent.get(r["id"]) != own:
+                expected[r["id"]] = ("changed" if r["id"] in sent else "new",
+                                     ",".join([str(r["id"]), *own]))
+    assert got == expected
+    # Once the messages are on the topic, there is nothing left to load.
+    topic = spark.read.parquet(os.path.join(path, "user_topic.parquet"))
+    values = spark.createDataFrame([(v.encode(), i) for i, (_, v) in enumerate(got.values())],
+                                   "value binary, offset bigint")
+    topic.unionByName(values.selectExpr(
+        "value", "offset", "CAST(NULL AS binary) AS key", "'users' AS topic", "99 AS partition",
+        "TIMESTAMP '2030-01-01' AS timestamp").select(topic.columns)).write.parquet(
+        os.path.join(out, "user_topic.parquet"))
+    spark.read.parquet(os.path.join(path, "user_file.parquet")).write.parquet(
+        os.path.join(out, "user_file.parquet"))
+    assert loaders.load_changed_users(spark, out).count() == 0

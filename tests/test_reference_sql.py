@@ -71,6 +71,9 @@ CASES = {
                                messages.ORDER_PROCESSING_TIMES_SQL),
     "recover_rejected_purchases": (messages.recover_rejected_purchases,
                                    messages.RECOVER_REJECTED_PURCHASES_SQL),
+    "user_record_history": (messages.user_record_history, messages.USER_RECORD_HISTORY_SQL),
+    "order_reconciliation": (matching.order_reconciliation, matching.ORDER_RECONCILIATION_SQL),
+    "customer_scores": (purchases.customer_scores, purchases.CUSTOMER_SCORES_SQL),
 }
 
 
@@ -101,6 +104,8 @@ SPLIT = [
     ("purchase_window_profiles", purchases.purchase_window_profiles, KEYED),
     ("user_purchase_sessions", purchases.user_purchase_sessions, KEYED),
     ("order_processing_times", messages.order_processing_times, KEYED),
+    ("user_record_history", messages.user_record_history, {"chunk_rows": 8}),
+    ("customer_scores", purchases.customer_scores, KEYED),
     ("late_purchase_rows", purchases.late_purchase_rows, {"chunk_rows": 500}),
     ("purchase_window_passthrough", purchases.purchase_window_passthrough, {"chunk_rows": 500}),
 ]
