@@ -2,10 +2,11 @@
 
 Tokens are words, and the end of a text.  One pass over the texts lists the
 distinct tokens and byte grams of each block of documents, so that they are
-sent and counted once per block, however often they occur there.  The mixing
-model of :mod:`eventide.llm.mixing` keeps a count for every context of the
-corpus; they are dealt out by context, each distinct gram is scored where its
-contexts are, and its score is joined back to the blocks that have it.
+sent and counted once per block, however often they occur there.  A list is cut
+into parts by a hash of its items, and each part travels as one packed row.
+The mixing model of :mod:`eventide.llm.mixing` keeps a count for every context
+of the corpus; distinct grams are dealt out by context and scored where their
+contexts are, and the scores go back to the blocks that list the grams.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.mixing import GATES, PREDICTORS, START, Follows, Mixer, grams
-from eventide.llm.tables import apart, map_batches, store
+from eventide.llm.tables import map_batches, store
 from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
 # Bytes of text that are scored at once, and for which tokens are listed together.
-BLOCK_BYTES, LISTED_BYTES = 1 << 23, 1 << 25
+BLOCK_BYTES, LISTED_BYTES = 1 << 22, 1 << 25
+# Listed tokens or grams, of all blocks together, aimed at per part of the lists.
+PART_ITEMS = 1 << 20
 # Distinct grams aimed at per part of the model, and those learned or scored at once.
 PART_GRAMS, BATCH_GRAMS = 1 << 17, 10_000
 # Contexts up to this length have at most 2**24 grams in any corpus.
@@ -77,33 +80,64 @@ def _summed(found: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return distinct, np.bincount(codes, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers in few bytes: those of equal rank stand together, as they are alike."""
+    ranks = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return zlib.compress(np.ascontiguousarray(ranks), 1)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    ranks = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(ranks.T).view(kind).ravel()
+
+
+def _pack_keys(keys: list[bytes] | np.ndarray) -> bytes:
+    """Some words, or grams in ascending order."""
+    if isinstance(keys, list):
+        return zlib.compress(b" ".join(keys), 1)
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes, named: bool) -> list[bytes] | np.ndarray:
+    if named:
+        return zlib.decompress(data).split(b" ")
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+def _part_of(keys: list[bytes] | np.ndarray, parts: int) -> np.ndarray:
+    """The part that each word or gram belongs to."""
+    if isinstance(keys, list):
+        return np.array([zlib.crc32(word) for word in keys], np.int64) % parts
+    return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % parts
+
+
 def _listed(docs: DataFrame) -> DataFrame:
     """Documents as numbers of their block's distinct tokens, and what their block has.
 
-    A row is either a document (``tokens`` holds packed 32-bit numbers), a
-    distinct token of a block (``item`` is its number, ``word`` its text) or a
-    distinct gram of a block (``item``, without a word).  ``count`` is how
-    often the block's training documents have the token or gram.
+    A row is either a document (``tokens`` holds packed 32-bit numbers) or a
+    list of all ``size`` distinct words (``named``) or grams of a block, as
+    packed ``keys``.  ``counts`` has how often the block's training documents
+    have each.  A document's numbers are places in the list of words.
     """
     schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("trains", pa.bool_()),
-                        ("tokens", pa.binary()), ("item", pa.int64()), ("word", pa.binary()),
-                        ("count", pa.int64())])
+                        ("tokens", pa.binary()), ("named", pa.bool_()), ("size", pa.int64()),
+                        ("keys", pa.binary()), ("counts", pa.binary())])
 
-    def table(block: int, size: int, **columns) -> pa.RecordBatch:
-        columns["block"] = np.full(size, block)
+    def table(block: int, rows: int, **columns) -> pa.RecordBatch:
+        columns["block"] = np.full(rows, block)
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type)
              for f in schema], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         size, numbers, counts, found, often = 0, {b"": 0}, np.zeros(1, np.int64), [], []
 
-        def lists() -> Iterator[pa.RecordBatch]:
-            yield table(block, len(numbers), item=np.arange(len(numbers)), word=list(numbers),
-                        count=counts)
+        def lists() -> pa.RecordBatch:
             distinct, sums = _summed(found, often)
-            yield table(block, len(distinct), item=distinct.view(np.int64), count=sums)
+            return table(block, 2, named=[True, False], size=[len(numbers), len(distinct)],
+                         keys=[_pack_keys(list(numbers)), _pack_keys(distinct)],
+                         counts=[_pack(counts), _pack(sums)])
 
         for rows in _blocks(batches):
             rows.sort(key=lambda row: not row[1])
@@ -117,22 +151,93 @@ def _listed(docs: DataFrame) -> DataFrame:
             counts = np.append(counts, np.zeros(len(numbers) - len(counts), np.int64))
             if training:
                 counts += np.bincount(np.concatenate(own[:training]), minlength=len(counts))
+            size += sum(len(text or "") for *_, text in rows)
+            del rows, own
             spelled = [_spelled(words) for words in texts]
             del texts
             for weight, part in ((1, spelled[:training]), (0, spelled[training:])):
                 distinct, sums = _distinct(b"".join(part))
                 found.append(distinct)
                 often.append(sums * weight)
-            size += sum(len(text or "") for *_, text in rows)
+            del spelled, part
             if size >= LISTED_BYTES:
-                yield from lists()
+                yield lists()
                 block += 1
                 size, numbers, counts, found, often = 0, {b"": 0}, np.zeros(1, np.int64), [], []
         if found:
-            yield from lists()
+            yield lists()
 
     return map_batches(docs, run, "block bigint, doc_id bigint, trains boolean, tokens binary, "
-                                  "item bigint, word binary, count bigint")
+                                  "named boolean, size bigint, keys binary, counts binary")
+
+
+def _in_parts(lists: DataFrame, named: bool) -> tuple[DataFrame, int]:
+    """The blocks' lists of words or grams, cut into parts, and the number of parts.
+
+    ``places`` tells where in the block's list the items of a part stand.
+    Every part has about PART_ITEMS items of all blocks together.
+    """
+    lists = lists.where(F.col("named") == named)
+    parts = math.ceil((lists.agg(F.sum("size")).first()[0] or 0) / PART_ITEMS) or 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = _unpack_keys(row["keys"], named)
+                counts = _unpack(row["counts"], np.int64)
+                part = _part_of(keys, parts)
+                order = np.argsort(part, kind="stable")
+                cuts = np.flatnonzero(np.diff(part[order])) + 1
+                out = [(int(part[places[0]]), row["block"], _pack(places.astype(np.uint32)),
+                        _pack_keys([keys[i] for i in places] if named else keys[places]),
+                        _pack(counts[places])) for places in np.split(order, cuts) if len(places)]
+                if out:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column) for column in zip(*out)],
+                        names=["part", "block", "places", "keys", "counts"])
+
+    return map_batches(lists.select("block", "keys", "counts"), run,
+                       "part bigint, block bigint, places binary, keys binary, "
+                       "counts binary"), parts
+
+
+def _count_words(rows: pa.Table) -> pa.Table:
+    """For each block's words of one part: how often all training documents have them.
+
+    The first row has no block, but the part's ``total`` of training tokens
+    and how many are ``distinct``.
+    """
+    lists = [_unpack_keys(data.as_py(), True) for data in rows.column("keys")]
+    counts = np.concatenate([_unpack(data.as_py(), np.int64) for data in rows.column("counts")])
+    ends = np.cumsum([len(words) for words in lists])
+    codes, words = pd.factorize(np.array([w for words in lists for w in words], object))
+    sums = np.bincount(codes, counts, len(words)).astype(np.int64)
+    values = [_pack(sums[own]) for own in np.split(codes, ends[:-1])]
+    return pa.table({
+        "own_block": pa.array([None, *rows.column("block").to_pylist()], pa.int64()),
+        "named": [True] * (len(values) + 1),
+        "places": pa.array([None, *rows.column("places").to_pylist()], pa.binary()),
+        "values": pa.array([None, *values], pa.binary()),
+        "total": pa.array([int(sums.sum())] + [None] * len(values), pa.int64()),
+        "distinct": pa.array([int((sums > 0).sum())] + [None] * len(values), pa.int64())})
+
+
+def _count_grams(rows: pa.Table) -> pa.Table:
+    """The distinct grams of one part with their counts in all training documents."""
+    found, counts = _summed([_unpack_keys(data.as_py(), False) for data in rows.column("keys")],
+                            [_unpack(data.as_py(), np.int64) for data in rows.column("counts")])
+    return pa.table({"gram": found.view(np.int64), "count": counts})
+
+
+def _send_scores(rows: pa.Table, scores: pa.Table) -> pa.Table:
+    """For each block's grams of one part: their scores."""
+    known, logs = scores.column("gram").to_numpy(), scores.column("value").to_numpy()
+    order = np.argsort(known)
+    known, logs = known[order].view(np.uint64), logs[order].astype(np.float32)
+    values = [_pack(logs[np.searchsorted(known, _unpack_keys(data.as_py(), False))])
+              for data in rows.column("keys")]
+    return pa.table({"own_block": rows.column("block"), "named": [False] * len(values),
+                     "places": rows.column("places"), "values": pa.array(values, pa.binary())})
 
 
 def score_grams(counted: DataFrame) -> DataFrame:
@@ -198,8 +303,9 @@ def score_block(known: np.ndarray, logs: np.ndarray, texts: list[bytes],
                 tokens: list[np.ndarray], sizes: list[np.ndarray]) -> np.ndarray:
     """log10 of each spelled text's probability, from the scores of all ``known`` grams.
 
-    ``sizes`` are the bytes that each token takes in its spelled text.  The model's probability of a token is refined by how often the text has
-    had it so far.
+    ``sizes`` are the bytes that each token takes in its spelled text.  The
+    model's probability of a token is refined by how often the text has had it
+    so far.
     """
     data = b"".join(texts)
     codes, found = pd.factorize(grams(data))
@@ -236,29 +342,39 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "trains", F.col("text").cast("string"))
     rows = store(_listed(docs), "tokens")
-    lists = rows.where("word IS NOT NULL").select("block", "item", "word", "count")
-    words = store(lists.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    total, distinct = words.where("count > 0").agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
-    placed = lists.select("block", "item", "word").join(apart(words), "word").select(
-        F.col("block").alias("own_block"), "item", "word",
-        F.col("count").cast("double").alias("value"))
-    own = rows.where("item IS NOT NULL AND word IS NULL").select(
-        "block", F.col("item").alias("gram"), "count")
-    counted = store(own.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
-    scored = own.select("block", "gram").join(score_grams(counted), "gram").select(
-        F.col("block").alias("own_block"), F.col("gram").alias("item"),
-        F.lit(None).cast("binary").alias("word"), F.col("value").cast("float").cast("double")
-        .alias("value"))
-
-    def add_up(texts: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
-        named = facts["word"].notna().to_numpy()
-        item, value = facts["item"].to_numpy(), facts["value"].to_numpy()
-        order = np.flatnonzero(~named)[np.argsort(item[~named])]
-        known, logs = item[order].view(np.uint64), value[order]
-        order = np.flatnonzero(named)[np.argsort(item[named])]
-        words, count = facts["word"].to_numpy()[order], value[order].astype(np.float64)
-        del facts, item, value, order, named
+    answer = "own_block bigint, named boolean, places binary, values binary"
+    words, _ = _in_parts(rows, True)
+    words = store(words.groupBy("part").applyInArrow(
+        _count_words, f"{answer}, total bigint, distinct bigint"), "vocabulary")
+    total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)),
+                                F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    lists, parts = _in_parts(rows, False)
+    counted = store(lists.groupBy("part").applyInArrow(_count_grams, "gram bigint, count bigint"),
+                    "grams")
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch.column("gram").to_numpy().view(np.uint64)
+            yield batch.append_column("part", pa.array(_part_of(grams, parts)))
+
+    scored = map_batches(score_grams(counted), place, "gram bigint, value double, part bigint")
+    sent = lists.groupBy("part").cogroup(scored.groupBy("part")).applyInArrow(_send_scores, answer)
+
+    def placed(facts: pd.DataFrame, size: int, kind: type) -> np.ndarray:
+        out = np.empty(size, kind)
+        for places, values in zip(facts["places"], facts["values"]):
+            out[_unpack(places, np.uint32)] = _unpack(values, kind)
+        return out
+
+    def add_up(rows: pd.DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
+        texts = rows[rows["tokens"].notna()]
+        keys = {bool(row.named): _unpack_keys(row.keys, row.named)
+                for row in rows[rows["tokens"].isna()][["named", "keys"]].itertuples(index=False)}
+        named = facts["named"].astype(bool)
+        words, known = np.array(keys[True], object), keys[False]
+        count = placed(facts[named], len(words), np.int64)
+        logs = placed(facts[~named], len(known), np.float32).astype(np.float64)
+        del rows, facts, keys
         size = np.array([len(word) for word in words])
         base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
         out, scores, spelled, tokens, sizes, held = [], [], [], [], [], 0
@@ -281,9 +397,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         sums["bits_per_byte"] = -sums["score"] * math.log2(10) / sums.pop("length")
         return pd.concat([texts[["doc_id", "trains"]].reset_index(drop=True), sums], axis=1)
 
-    texts = rows.where("tokens IS NOT NULL").select("block", "doc_id", "trains", "tokens")
-    facts = placed.unionByName(scored).groupBy("own_block")
-    return texts.groupBy("block").cogroup(facts).applyInPandas(
+    facts = words.where("own_block IS NOT NULL").select("own_block", "named", "places", "values")
+    return rows.select("block", "doc_id", "trains", "tokens", "named", "keys").groupBy(
+        "block").cogroup(facts.unionByName(sent).groupBy("own_block")).applyInPandas(
         add_up, "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, "
                 "train_tokens bigint, base_score double, score double, bits_per_byte double")
 

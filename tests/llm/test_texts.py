@@ -34,6 +34,14 @@ def test_text_scores_match_brute_force(spark):
     assert scoring.score_texts(df.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_lists_are_cut(spark, monkeypatch):
+    df = spark.createDataFrame([(i, i % 3 > 0, t) for i, t, *_ in documents()],
+                               "doc_id bigint, trains boolean, text string").repartition(3, "doc_id")
+    whole = {tuple(r) for r in scoring.score_texts(df).collect()}
+    monkeypatch.setattr(scoring, "PART_ITEMS", 100)
+    assert {tuple(r) for r in scoring.score_texts(df).collect()} == whole
+
+
 def test_contexts_share_no_counts_in_a_corpus_of_a_million_grams(spark):
     # Random letters, made up for the test.  Every text is there twice, so its
     # contexts tell what follows.
