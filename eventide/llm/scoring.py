@@ -28,7 +28,9 @@ from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
 # Bytes of text that are scored at once, and for which tokens are listed together.
-BLOCK_BYTES, LISTED_BYTES = 1 << 22, 1 << 25
+BLOCK_BYTES, LISTED_BYTES = 1 << 21, 1 << 24
+# Texts sent to Python at once; Spark's own 10,000 can take a task's whole memory.
+SENT_TEXTS = 500
 # Listed tokens or grams, of all blocks together, aimed at per part of the lists.
 PART_ITEMS = 1 << 20
 # Distinct grams aimed at per part of the model, and those learned or scored at once.
@@ -341,7 +343,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     count as empty: they hold the end of a text alone.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "trains", F.col("text").cast("string"))
-    rows = store(_listed(docs), "tokens")
+    conf, batch_rows = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(batch_rows)
+    conf.set(batch_rows, SENT_TEXTS)
+    try:
+        rows = store(_listed(docs), "tokens")
+    finally:
+        conf.set(batch_rows, before)
     answer = "own_block bigint, named boolean, places binary, values binary"
     words, _ = _in_parts(rows, True)
     words = store(words.groupBy("part").applyInArrow(
