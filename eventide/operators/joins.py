@@ -70,14 +70,16 @@ def first_order_per_user(users: DataFrame, purchases: DataFrame) -> DataFrame:
     return first_per_id(users, purchases).drop("start")
 
 
-def first_match_orders(users: DataFrame, purchases: DataFrame) -> DataFrame:
+def first_match_orders(users: DataFrame, purchases: DataFrame,
+                       firsts: DataFrame | None = None) -> DataFrame:
     """First-match orders: one row per message arriving once both sides exist.
 
     A message triggers when its arrival is at or after the later of the id's
     first user and first purchase; the row always carries the first address
-    and the first product.
+    and the first product.  ``firsts`` is :func:`first_per_id` of all messages
+    so far, where these are only the latest ones.
     """
-    firsts = first_per_id(users, purchases)
+    firsts = first_per_id(users, purchases) if firsts is None else firsts
     place = ["timestamp", "topic", "partition", "offset"]
     msgs = (users.select(F.col("id").alias("_id"), F.lit(0).alias("_side"), *place)
             .unionByName(purchases.select(F.col("uid").alias("_id"), F.lit(1).alias("_side"),

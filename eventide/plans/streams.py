@@ -3,7 +3,9 @@
 Each job reads its table as a stream.  The table is cut into contiguous runs
 of its order, which are fed to the stream one micro-batch at a time, so
 state must carry across batches.  A run has at most about BATCH_ROWS rows,
-however large the table, which bounds the rows that one key has in a batch.  Results go to an exactly-once file sink or
+however large the table, which bounds the rows that one key has in a batch.
+Streams made of joins and aggregations alone hold no key's rows together and
+take runs of up to about JOIN_BATCH_ROWS rows.  Results go to an exactly-once file sink or
 a keyed upsert table in the session's checkpoint folder, and the function
 returns what the sink holds once all input is processed.  Jobs that promise
 to survive a stop are stopped midway and resumed from their checkpoint.
@@ -35,7 +37,7 @@ from eventide.streaming import transforms as T
 from eventide.streaming.runner import Feed, drain, stage_in_order
 
 # The fewest micro-batches that a table is cut into, and the rows aimed at in each.
-PIECES, BATCH_ROWS = 4, 1_000_000
+PIECES, BATCH_ROWS, JOIN_BATCH_ROWS = 4, 1_000_000, 8_000_000
 LINE_ORDER = ["file_name", "line_no"]
 ARRIVAL = ["timestamp", "partition", "offset"]
 TOPIC_ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -72,20 +74,27 @@ def run_fed_stream(spark: SparkSession, name: str, table: DataFrame, order: list
     _prepare(spark)
     pieces = pieces or max(PIECES, math.ceil(table.count() / (batch_rows or BATCH_ROWS)))
     builds = build if isinstance(build, list) else [build]
-    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+    with _stream_settings(spark, state_partitions or spark.sparkContext.defaultParallelism):
         return _run_fed(spark, name, table, order, builds, pieces, stop, closing, trigger, out)
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int):
-    # Stateful operators take their partition count from this setting when a
-    # checkpoint is first written.
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+def _stream_settings(spark: SparkSession, n: int):
+    # Stateful operators take their partition count from the first setting when a
+    # checkpoint is first written.  The second gives a micro-batch several reading
+    # tasks per core: those that start before the decoder is compiled stay slow.
+    settings = {"spark.sql.shuffle.partitions": n, "spark.sql.files.minPartitionNum": 4 * n}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _run_fed(spark, name, table, order, builds, pieces, stop, closing, trigger, out) -> str:
@@ -97,10 +106,14 @@ def _run_fed(spark, name, table, order, builds, pieces, stop, closing, trigger,
         feed.stream(), checkpoint, out, trigger or {"processingTime": "0 seconds"}),
         build, os.path.join(work, f"checkpoint-{i}")) for i, build in enumerate(builds)]
     queries = [None] * len(starts)
+
+    def drained():
+        return [drain(query, start) for query, start in zip(queries, starts)]
+
     try:
         for i, piece in enumerate(staged):
             feed.add(piece)
-            queries = [drain(query, start) for query, start in zip(queries, starts)]
+            queries = drained()
             if stop and i + 1 == len(staged) // 2:
                 for query in queries:
                     query.stop()
@@ -109,7 +122,7 @@ def _run_fed(spark, name, table, order, builds, pieces, stop, closing, trigger,
             feed.add(closing)
             # One more trigger lets the advanced watermark close the last windows.
             for _ in range(2):
-                queries = [drain(query, start) for query, start in zip(queries, starts)]
+                queries = drained()
     finally:
         for query in queries:
             if query is not None:
@@ -125,6 +138,15 @@ def _append_sink(transform: Callable[[DataFrame], DataFrame], folder: str = "")
     return build
 
 
+def _batch_sink(transform: Callable[[DataFrame], DataFrame],
+                write: Callable[[DataFrame, int, str], None]) -> Build:
+    def build(stream, checkpoint, out, trigger):
+        return (transform(stream).writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, batch_id: write(batch, batch_id, out))
+                .trigger(**trigger).start())
+    return build
+
+
 def _lines(spark, data_dir, name="name_lines", cols=("line_id", "file_name", "line_no",
                                                       "value", "arrived")) -> DataFrame:
     return read_line_table(spark, data_dir, name).select(*cols)
@@ -221,23 +243,42 @@ def _topic(spark, data_dir, name) -> DataFrame:
     return read_topic_table(spark, data_dir, name)
 
 
+WINDOWS = "uid int, window_no bigint, count bigint, total double, seen bigint"
+
+
+def write_count_windows(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Add a micro-batch of purchases to their users' windows of ten.
+
+    The windows it completes are written with every user's open window, from
+    which the next batch goes on.
+    """
+    purchases = batch.select("uid", "amount", *ARRIVAL).persist()
+    try:
+        before = read_batch(batch.sparkSession, out, batch_id - 1)
+        write_batch(T.count_windows(purchases, before), out, batch_id)
+    finally:
+        purchases.unpersist()
+
+
 def stream_count_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-purchase window averages, the open window carried across batches."""
-    build = _append_sink(lambda s: T.count_window_averages(records.purchase_messages(s)))
     out = run_fed_stream(spark, "count_windows", _topic(spark, data_dir, "purchase_topic"),
-                         ARRIVAL, build)
-    return spark.read.parquet(out)
-
+                         ARRIVAL, _batch_sink(records.purchase_messages, write_count_windows),
+                         batch_rows=JOIN_BATCH_ROWS)
+    return T.count_window_averages(read_batches(spark, out, WINDOWS))
 
-def _averages_branch(stream, table: UpsertLog):
-    windows = T.count_window_averages(records.purchase_messages(stream))
 
-    def upsert(batch, batch_id):
+def _upsert_averages(table: UpsertLog) -> Callable[[DataFrame, int, str], None]:
+    """Keep each user's latest ten-purchase average in ``table``."""
+    def write(batch, batch_id, _):
+        windows = os.path.join(table.path, "windows")
+        write_count_windows(batch, batch_id, windows)
+        closed = T.count_window_averages(read_batch(batch.sparkSession, windows, batch_id))
         # One batch can close several windows of a user: keep the latest.
-        latest = latest_by(batch, ["uid"], "window_no", ["average"])
+        latest = latest_by(closed, ["uid"], "window_no", ["average"])
         table.write_batch(latest.select(F.col("uid").cast("bigint").alias("uid"), "average"),
                           batch_id)
-    return windows, upsert
+    return write
 
 
 def purchase_averages_upsert(spark: SparkSession, data_dir: str,
@@ -247,17 +288,11 @@ def purchase_averages_upsert(spark: SparkSession, data_dir: str,
     The table starts as ``averages``; each micro-batch upserts the users
     whose window closed, keyed by uid, idempotently per batch.
     """
-    averages = read_table(spark, data_dir, "averages").select("uid", "average")
-
-    def build(stream, checkpoint, out, trigger):
-        table = UpsertLog(out, ["uid"], ["average"])
-        table.write_base(averages)
-        windows, upsert = _averages_branch(stream, table)
-        return (windows.writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(upsert).trigger(**trigger).start())
-    out = run_fed_stream(spark, "averages_upsert", _topic(spark, data_dir, "purchase_topic"),
-                         ARRIVAL, build, stop=stop)
-    return UpsertLog(out, ["uid"], ["average"]).read(spark)
+    table = UpsertLog(checkpoint_location(spark, "averages"), ["uid"], ["average"])
+    table.write_base(read_table(spark, data_dir, "averages").select("uid", "average"))
+    run_fed_stream(spark, "averages_upsert", _topic(spark, data_dir, "purchase_topic"), ARRIVAL,
+                   _batch_sink(records.purchase_messages, _upsert_averages(table)), stop=stop)
+    return table.read(spark)
 
 
 ORDERS_TOPIC = "transportOrders"
@@ -300,11 +335,9 @@ def run_order_job(spark: SparkSession, data_dir: str, output_dir: str, stop: boo
     table = UpsertLog(os.path.join(output_dir, "averages"), ["uid"], ["average"])
     table.write_base(read_table(spark, data_dir, "averages").select("uid", "average"))
 
-    def averages(stream, checkpoint, out, trigger):
-        windows, upsert = _averages_branch(stream.where(F.col("topic") == "purchases"), table)
-        return (windows.writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(upsert).trigger(**trigger).start())
-
+    averages = _batch_sink(
+        lambda s: records.purchase_messages(s.where(F.col("topic") == "purchases")),
+        _upsert_averages(table))
     run_fed_stream(spark, "order_job", both, TOPIC_ORDER,
                    [_publish_orders(_pairs), averages, _append_sink(_rejects, "rejects")],
                    stop=stop, trigger=trigger or {"processingTime": "6 seconds"}, out=output_dir)
@@ -336,6 +369,27 @@ def stream_stream_transport_orders(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(out)
 
 
+FIRST_MATCHES = ("trigger_topic string, trigger_partition int, trigger_offset bigint, "
+                 "uid int, address string, product string")
+
+
+def write_first_matches(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Write the first-match orders that a micro-batch of messages triggers.
+
+    Each id's first user and first purchase message are kept for the next batch.
+    """
+    firsts, orders = (os.path.join(out, name) for name in ("firsts", "orders"))
+    spark = batch.sparkSession
+    messages = batch.persist()
+    try:
+        write_batch(T.first_messages(messages, read_batch(spark, firsts, batch_id - 1)),
+                    firsts, batch_id)
+        write_batch(T.first_match_orders(messages, read_batch(spark, firsts, batch_id)),
+                    orders, batch_id)
+    finally:
+        messages.unpersist()
+
+
 def stream_first_match_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-user, first-purchase match on both topics as one stream."""
     both = (_topic(spark, data_dir, "user_topic")
@@ -344,9 +398,10 @@ def stream_first_match_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     def transform(stream):
         users = records.user_messages(stream.where(F.col("topic") == "users"))
         purchases = records.purchase_messages(stream.where(F.col("topic") == "purchases"))
-        return T.first_match_orders(users, purchases)
-    out = run_fed_stream(spark, "stream_first_match", both, TOPIC_ORDER, _append_sink(transform))
-    return spark.read.parquet(out)
+        return T.messages_by_id(users, purchases)
+    out = run_fed_stream(spark, "stream_first_match", both, TOPIC_ORDER,
+                         _batch_sink(transform, write_first_matches))
+    return read_batches(spark, os.path.join(out, "orders"), FIRST_MATCHES)
 
 
 def stream_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,13 +461,8 @@ def stream_purchase_windows_late_drop(spark: SparkSession, data_dir: str,
     late does not depend on how the input is cut into micro-batches.  The end
     of the input closes the windows that are still open.
     """
-    def build(stream, checkpoint, out, trigger):
-        return (records.purchase_messages(stream).writeStream
-                .option("checkpointLocation", checkpoint)
-                .foreachBatch(lambda batch, batch_id: pass_windows_on(batch, batch_id, out))
-                .trigger(**trigger).start())
     out = run_fed_stream(spark, "late_drop", _topic(spark, data_dir, "purchase_topic"), ARRIVAL,
-                         build, pieces=pieces)
+                         _batch_sink(records.purchase_messages, pass_windows_on), pieces=pieces)
     closed = read_batches(spark, os.path.join(out, "windows"), HELD)
     still_open = finished_paths(spark, os.path.join(out, "held"))[-1:]
     return closed.unionByName(spark.read.parquet(still_open[0][1])) if still_open else closed

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -73,101 +73,3 @@ class RunningCountProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class CountWindowProcessor(StatefulProcessor):
-    """Tumbling count windows per key: each run of ``size`` rows, in order.
-
-    State: the open window's number, row count and sum.  A window is emitted
-    as soon as its last row arrives, even when one batch closes several.
-    """
-
-    STATE = StructType([StructField("window_no", LongType()), StructField("count", LongType()),
-                        StructField("total", DoubleType())])
-
-    def __init__(self, order: list[str], value: str, size: int = 10):
-        self.order, self.value, self.size = order, value, size
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("open_window", self.STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, self.order)
-        if pdf.empty:
-            return
-        window_no, count, total = self.state.get() if self.state.exists() else (0, 0, 0.0)
-        vals = pdf[self.value].astype("float64").to_numpy()
-        done = []
-        for v in vals:
-            total += v
-            count += 1
-            if count == self.size:
-                done.append((window_no, total / self.size))
-                window_no, count, total = window_no + 1, 0, 0.0
-        self.state.update((int(window_no), int(count), float(total)))
-        if done:
-            yield pd.DataFrame({"uid": [key[0]] * len(done),
-                                "window_no": [w for w, _ in done],
-                                "average": [a for _, a in done]})
-
-    def close(self) -> None:
-        pass
-
-
-class FirstMatchProcessor(StatefulProcessor):
-    """The first-user, first-purchase match on one stream of both topics.
-
-    Input rows carry ``topic`` (``users`` or ``purchases``), ``partition``,
-    ``offset``, ``timestamp``, ``address`` and ``product``.  State keeps only
-    the key's first user address and first purchase product; every message
-    arriving once both exist emits one row with them.
-    """
-
-    ORDER = ["timestamp", "topic", "partition", "offset"]
-    FIRST = StructType([StructField("text", StringType())])
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first_user = handle.getValueState("first_user", self.FIRST)
-        self.first_purchase = handle.getValueState("first_purchase", self.FIRST)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, self.ORDER)
-        if pdf.empty:
-            return
-        is_user = (pdf["topic"] == "users").to_numpy()
-        address = self.first_user.get()[0] if self.first_user.exists() else None
-        product = self.first_purchase.get()[0] if self.first_purchase.exists() else None
-        have_user, have_purchase = self.first_user.exists(), self.first_purchase.exists()
-        user_at = 0 if have_user else _first(is_user)
-        purchase_at = 0 if have_purchase else _first(~is_user)
-        if not have_user and user_at is not None:
-            address = pdf["address"].iloc[user_at]
-            self.first_user.update((address,))
-        if not have_purchase and purchase_at is not None:
-            product = pdf["product"].iloc[purchase_at]
-            self.first_purchase.update((product,))
-        if user_at is None or purchase_at is None:
-            return
-        fire = pdf.iloc[max(user_at, purchase_at):]
-        yield pd.DataFrame({
-            "trigger_topic": fire["topic"].to_numpy(),
-            "trigger_partition": fire["partition"].to_numpy(),
-            "trigger_offset": fire["offset"].to_numpy(),
-            "uid": [key[0]] * len(fire),
-            "address": [address] * len(fire),
-            "product": [product] * len(fire),
-        })
-
-    def close(self) -> None:
-        pass
-
-
-def _first(mask: np.ndarray) -> int | None:
-    hits = np.flatnonzero(mask)
-    return int(hits[0]) if len(hits) else None
-
-
-# Output schemas of the processors' rows.
-FIRST_MATCH_OUTPUT = ("trigger_topic string, trigger_partition int, trigger_offset bigint, "
-                      "uid int, address string, product string")
-COUNT_WINDOW_OUTPUT = "uid int, window_no bigint, average double"

@@ -38,22 +38,38 @@ def drain(query: StreamingQuery | None, start: Callable[[], StreamingQuery],
     raise RuntimeError("unreachable")
 
 
+# Rows per piece that are looked at to place the pieces' bounds, and the fewest
+# rows that are worth a file of their own.
+BOUND_SAMPLE, FILE_ROWS = 1000, 10_000
+
+
 def stage_in_order(df: DataFrame, order: list[str], folder: str, pieces: int,
                    partitions: int | None = None) -> list[str]:
     """Cut a bounded table into ``pieces`` contiguous runs of ``order``.
 
-    The table is range partitioned into ``partitions`` (default: the
-    cluster's parallelism, at least ``pieces``) ordered partitions, and each
-    run takes a block of consecutive ones, so every run is a contiguous
-    stretch of the order and is still written by many tasks.  The runs are
-    written once under ``folder`` and their paths returned in order, ready
-    to be fed to a stream one micro-batch at a time.
+    A sample of the order columns gives the bounds between runs, and every
+    task writes its rows to the runs they belong to, without a shuffle.  Each
+    run has about ``partitions`` files or more (default: four for each core)
+    if it is large, so that all cores read it at once.  The runs are written once under
+    ``folder`` and their paths returned in order, ready to be fed to a stream
+    one micro-batch at a time.
     """
     staged = os.path.join(folder, "staged")
-    parts = max(pieces, partitions or df.sparkSession.sparkContext.defaultParallelism)
-    piece = F.floor(F.spark_partition_id() * pieces / parts).cast("int")
-    (df.repartitionByRange(parts, *order).withColumn("_piece", piece)
-     .write.partitionBy("_piece").parquet(staged))
+    rows = df.count()
+    files = pieces * (partitions or 4 * df.sparkSession.sparkContext.defaultParallelism)
+    piece = F.lit(0)
+    if pieces > 1:
+        seen = df.select(F.struct(*order).alias("_at")).sample(
+            min(1.0, pieces * BOUND_SAMPLE / max(rows, 1)), seed=1)
+        found = seen.agg(F.sort_array(F.collect_list("_at")).alias("_seen"))
+        bounds = F.array(*[F.get("_seen", F.floor(F.size("_seen") * i / pieces).cast("int"))
+                           for i in range(1, pieces)])
+        df = df.crossJoin(F.broadcast(found.select(bounds.alias("_bounds"))))
+        here = F.struct(*order)
+        piece = F.size(F.filter("_bounds", lambda bound: bound <= here))
+    (df.withColumn("_piece", piece).drop("_bounds")
+     .write.option("maxRecordsPerFile", max(FILE_ROWS, rows // files))
+     .partitionBy("_piece").parquet(staged))
     spark = df.sparkSession
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(staged)

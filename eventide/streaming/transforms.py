@@ -1,8 +1,12 @@
 """Streaming DataFrame transforms.
 
 Each takes streaming DataFrames and returns one, to be written by a sink.
-Aggregations and joins use Spark's own stateful operators; per-row running
-values, count windows and the first-match orders use the keyed processors.
+Aggregations and joins use Spark's own stateful operators, and per-row running
+values use the keyed processor.
+
+Count windows and first messages take one micro-batch (see ``foreachBatch``)
+and what they returned for the one before it.  Their state is so an ordinary
+table, joined and aggregated for all keys at once.
 """
 
 from __future__ import annotations
@@ -10,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.keyed import count_text
-from eventide.streaming.processors import (
-    COUNT_WINDOW_OUTPUT, FIRST_MATCH_OUTPUT, CountWindowProcessor, FirstMatchProcessor,
-    RunningCountProcessor)
+from eventide.operators import joins
+from eventide.operators.keyed import count_text, latest_by
+from eventide.operators.scan import CHUNK_ROWS, keyed_scan
+from eventide.streaming.processors import RunningCountProcessor
 
 LINE_ORDER = ["file_name", "line_no"]
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -74,12 +78,37 @@ def wall_clock_name_windows(lines: DataFrame, length: str = "20 seconds") -> Dat
                     F.col("_w.end").alias("window_end"), "count")
 
 
-def count_window_averages(purchases: DataFrame, size: int = 10) -> DataFrame:
-    """Each complete run of ``size`` purchases per user, emitted when it closes."""
-    rows = purchases.select("uid", "amount", *ARRIVAL)
-    return rows.groupBy("uid").transformWithStateInPandas(
-        statefulProcessor=CountWindowProcessor(ARRIVAL, "amount", size),
-        outputStructType=COUNT_WINDOW_OUTPUT, outputMode="Append", timeMode="None")
+def count_windows(purchases: DataFrame, before: DataFrame | None, size: int = 10,
+                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Runs of ``size`` purchases per user after a micro-batch.
+
+    ``before`` is the result for the micro-batch before it, None at first.
+    Returns ``uid, window_no, count, total, seen``: the windows that the batch
+    completes, whose ``count`` is ``size``, and the open window of every user
+    so far.  ``seen`` counts all purchases of the user up to the last one in
+    the window.
+    """
+    rows = purchases.select("uid", *ARRIVAL, F.lit(1).cast("bigint").alias("_new"),
+                            F.lit(1).cast("bigint").alias("count"), F.col("amount").alias("total"))
+    if before is not None:
+        # A user's open window goes first, as one row without a time of arrival.
+        last = latest_by(before, ["uid"], "seen", ["seen", "total"])
+        is_open = F.col("seen") % size > 0
+        rows = rows.unionByName(last.select(
+            "uid", *[F.lit(None).cast(purchases.schema[c].dataType).alias(c) for c in ARRIVAL],
+            F.col("seen").alias("_new"), (F.col("seen") % size).alias("count"),
+            F.when(is_open, F.col("total")).otherwise(F.lit(0.0)).alias("total")))
+    counted = keyed_scan(rows, ["uid"], ARRIVAL, {"seen": ("sum", "_new")}, chunk_rows)
+    # The window of the first purchase that a row stands for, or of the next one.
+    first = F.col("seen") - F.col("count")
+    return counted.groupBy("uid", F.floor(first / size).cast("bigint").alias("window_no")).agg(
+        F.sum("count").alias("count"), F.sum("total").alias("total"), F.max("seen").alias("seen"))
+
+
+def count_window_averages(windows: DataFrame, size: int = 10) -> DataFrame:
+    """The averages of the complete ones of :func:`count_windows`."""
+    return windows.where(F.col("count") == size).select(
+        "uid", "window_no", (F.col("total") / F.lit(float(size))).alias("average"))
 
 
 def orders_against_table(purchases: DataFrame, users: DataFrame) -> DataFrame:
@@ -102,12 +131,29 @@ def orders_between_streams(users: DataFrame, purchases: DataFrame) -> DataFrame:
             .select("uid", "address", "product", F.current_timestamp().alias("order_time")))
 
 
-def first_match_orders(users: DataFrame, purchases: DataFrame) -> DataFrame:
-    """First-match orders on two streams, keeping each id's first user and purchase."""
-    cols = ["timestamp", "topic", "partition", "offset"]
-    u = users.select(F.col("id").alias("uid"), *cols, "address",
-                     F.lit(None).cast("string").alias("product"))
-    p = purchases.select("uid", *cols, F.lit(None).cast("string").alias("address"), "product")
-    return u.unionByName(p).groupBy("uid").transformWithStateInPandas(
-        statefulProcessor=FirstMatchProcessor(), outputStructType=FIRST_MATCH_OUTPUT,
-        outputMode="Append", timeMode="None")
+def messages_by_id(users: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The messages of two streams as one: ``uid``, position, ``address`` and ``product``."""
+    cols = ["topic", *ARRIVAL]
+    return (users.select(F.col("id").alias("uid"), *cols, "address")
+            .unionByName(purchases.select("uid", *cols, "product"), allowMissingColumns=True))
+
+
+def first_messages(messages: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Each id's first message of either topic after a micro-batch of :func:`messages_by_id`.
+
+    ``before`` is the result for the micro-batch before it, None at first.
+    """
+    rows = messages if before is None else before.unionByName(messages)
+    kept = [*ARRIVAL, "address", "product"]
+    first = F.min_by(F.struct(*kept), F.struct(*ARRIVAL)).alias("_first")
+    return rows.groupBy("uid", "topic").agg(first).select("uid", "topic", "_first.*")
+
+
+def first_match_orders(messages: DataFrame, firsts: DataFrame) -> DataFrame:
+    """First-match orders of a micro-batch, from the :func:`first_messages` after it."""
+    return joins.first_match_orders(*_sides(messages), joins.first_per_id(*_sides(firsts)))
+
+
+def _sides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    users = messages.where(F.col("topic") == "users").withColumnRenamed("uid", "id")
+    return users, messages.where(F.col("topic") == "purchases")
