@@ -291,7 +291,8 @@ def purchase_averages_upsert(spark: SparkSession, data_dir: str,
     table = UpsertLog(checkpoint_location(spark, "averages"), ["uid"], ["average"])
     table.write_base(read_table(spark, data_dir, "averages").select("uid", "average"))
     run_fed_stream(spark, "averages_upsert", _topic(spark, data_dir, "purchase_topic"), ARRIVAL,
-                   _batch_sink(records.purchase_messages, _upsert_averages(table)), stop=stop)
+                   _batch_sink(records.purchase_messages, _upsert_averages(table)), stop=stop,
+                   batch_rows=JOIN_BATCH_ROWS)
     return table.read(spark)
 
 

@@ -31,3 +31,12 @@ def test_count_windows_go_on_over_batches_and_replays(spark, tmp_path):
     got = windows.collect()
     assert len(got) == len(expected)
     assert {(r.uid, r.window_no): r.average for r in got} == expected
+
+
+def test_a_frequent_users_windows_are_cut_into_chunks(spark):
+    rows = [(i, 1 if i % 4 else 2, i % 7) for i in range(400)]
+    whole = T.count_windows(_purchases(spark, rows), None)
+    first = T.count_windows(_purchases(spark, rows[:133]), None, chunk_rows=16)
+    then = T.count_windows(_purchases(spark, rows[133:]), first, chunk_rows=16)
+    both = T.count_window_averages(first).unionByName(T.count_window_averages(then))
+    assert sorted(both.collect()) == sorted(T.count_window_averages(whole).collect())
