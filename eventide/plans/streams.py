@@ -27,7 +27,7 @@ from eventide.operators.joins import audit_records
 from eventide.operators.keyed import latest_by
 from eventide.operators.windows import split_late
 from eventide.plans.matching import DEFAULT_AUDIT_TAGS
-from eventide.session import checkpoint_location, ensure_utc, ship_package
+from eventide.session import checkpoint_location, checkpoint_root, ensure_utc, ship_package
 from eventide.sinks.files import write_json_partitioned
 from eventide.sinks.batches import finished_paths, read_batch, read_batches, write_batch
 from eventide.sinks.keyed import UpsertLog
@@ -353,11 +353,15 @@ def order_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transport_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming purchases matched against the users table, as published to the topic."""
-    users = records.user_messages(_topic(spark, data_dir, "user_topic"))
+    checkpoint_root(spark)
+    # Decoded once, not in every micro-batch.
+    users = records.user_messages(_topic(spark, data_dir, "user_topic")).select(
+        "id", "address").checkpoint()
     build = _publish_orders(
         lambda s: T.orders_against_table(records.purchase_messages(s), users))
     out = run_fed_stream(spark, "stream_static_orders",
-                         _topic(spark, data_dir, "purchase_topic"), ARRIVAL, build)
+                         _topic(spark, data_dir, "purchase_topic"), ARRIVAL, build,
+                         batch_rows=JOIN_BATCH_ROWS)
     sent = records.order_messages(spark.read.parquet(os.path.join(out, ORDERS_TOPIC)))
     return sent.select("uid", "address", "product", F.col("ts").alias("order_time"))
 

@@ -112,9 +112,13 @@ def count_window_averages(windows: DataFrame, size: int = 10) -> DataFrame:
 
 
 def orders_against_table(purchases: DataFrame, users: DataFrame) -> DataFrame:
-    """Streaming purchases matched with a static users table (no state kept)."""
+    """Streaming purchases matched with a static users table (no state kept).
+
+    Users are shuffled to the purchases: a broadcast would send all of them
+    through the driver again for every micro-batch.
+    """
     p = purchases.select("uid", "product")
-    u = users.select(F.col("id").alias("_id"), "address")
+    u = users.select(F.col("id").alias("_id"), "address").hint("merge")
     return (p.join(u, p["uid"] == u["_id"], "inner")
             .select("uid", "address", "product", F.current_timestamp().alias("order_time")))
 

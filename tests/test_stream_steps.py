@@ -40,3 +40,11 @@ def test_a_frequent_users_windows_are_cut_into_chunks(spark):
     then = T.count_windows(_purchases(spark, rows[133:]), first, chunk_rows=16)
     both = T.count_window_averages(first).unionByName(T.count_window_averages(then))
     assert sorted(both.collect()) == sorted(T.count_window_averages(whole).collect())
+
+
+def test_users_are_not_sent_through_the_driver_to_match_purchases(spark):
+    purchases = spark.createDataFrame([(1, "lamp"), (2, "pen")], "uid int, product string")
+    users = spark.createDataFrame([(1, "1 Elm St")], "id int, address string")
+    orders = T.orders_against_table(purchases, users)
+    assert [r.address for r in orders.collect()] == ["1 Elm St"]
+    assert "Broadcast" not in orders._jdf.queryExecution().executedPlan().toString()
