@@ -370,7 +370,8 @@ def stream_stream_transport_orders(spark: SparkSession, data_dir: str) -> DataFr
     """Users and purchases both streamed and matched with no time bound."""
     both = (_topic(spark, data_dir, "user_topic")
             .unionByName(_topic(spark, data_dir, "purchase_topic")))
-    out = run_fed_stream(spark, "stream_stream_orders", both, TOPIC_ORDER, _append_sink(_pairs))
+    out = run_fed_stream(spark, "stream_stream_orders", both, TOPIC_ORDER, _append_sink(_pairs),
+                         batch_rows=JOIN_BATCH_ROWS)
     return spark.read.parquet(out)
 
 
