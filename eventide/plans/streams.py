@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 
@@ -108,7 +109,10 @@ def _run_fed(spark, name, table, order, builds, pieces, stop, closing, trigger,
     queries = [None] * len(starts)
 
     def drained():
-        return [drain(query, start) for query, start in zip(queries, starts)]
+        # Side by side, so that the queries' work and waits for a trigger overlap.
+        running = [query or start() for query, start in zip(queries, starts)]
+        with ThreadPoolExecutor(len(starts)) as pool:
+            return list(pool.map(drain, running, starts))
 
     try:
         for i, piece in enumerate(staged):
@@ -341,7 +345,8 @@ def run_order_job(spark: SparkSession, data_dir: str, output_dir: str, stop: boo
         _upsert_averages(table))
     run_fed_stream(spark, "order_job", both, TOPIC_ORDER,
                    [_publish_orders(_pairs), averages, _append_sink(_rejects, "rejects")],
-                   stop=stop, trigger=trigger or {"processingTime": "6 seconds"}, out=output_dir)
+                   stop=stop, trigger=trigger or {"processingTime": "6 seconds"}, out=output_dir,
+                   batch_rows=JOIN_BATCH_ROWS)
     return table
 
 

@@ -155,7 +155,10 @@ def first_messages(messages: DataFrame, before: DataFrame | None) -> DataFrame:
 
 def first_match_orders(messages: DataFrame, firsts: DataFrame) -> DataFrame:
     """First-match orders of a micro-batch, from the :func:`first_messages` after it."""
-    return joins.first_match_orders(*_sides(messages), joins.first_per_id(*_sides(firsts)))
+    users, purchases = _sides(firsts)
+    # Shuffled, not broadcast: a broadcast would go through the driver in every batch.
+    starts = joins.first_per_id(users.hint("merge"), purchases).hint("merge")
+    return joins.first_match_orders(*_sides(messages), starts)
 
 
 def _sides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

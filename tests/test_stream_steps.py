@@ -1,6 +1,7 @@
 """The steps of the stream jobs over rows built here."""
 
 import random
+import threading
 from datetime import datetime, timedelta
 
 from eventide.plans import streams
@@ -48,3 +49,14 @@ def test_users_are_not_sent_through_the_driver_to_match_purchases(spark):
     orders = T.orders_against_table(purchases, users)
     assert [r.address for r in orders.collect()] == ["1 Elm St"]
     assert "Broadcast" not in orders._jdf.queryExecution().executedPlan().toString()
+
+
+def test_queries_of_a_job_work_side_by_side(spark):
+    met = threading.Barrier(2, timeout=60)
+
+    def build(stream, checkpoint, out, trigger):
+        return (stream.writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, batch_id: met.wait() if batch_id == 0 else None)
+                .trigger(**trigger).start())
+    streams.run_fed_stream(spark, "side_by_side", spark.range(40), ["id"], [build, build], pieces=2)
+    assert not met.broken
