@@ -473,7 +473,8 @@ def stream_purchase_windows_late_drop(spark: SparkSession, data_dir: str,
     of the input closes the windows that are still open.
     """
     out = run_fed_stream(spark, "late_drop", _topic(spark, data_dir, "purchase_topic"), ARRIVAL,
-                         _batch_sink(records.purchase_messages, pass_windows_on), pieces=pieces)
+                         _batch_sink(records.purchase_messages, pass_windows_on), pieces=pieces,
+                         batch_rows=JOIN_BATCH_ROWS)
     closed = read_batches(spark, os.path.join(out, "windows"), HELD)
     still_open = finished_paths(spark, os.path.join(out, "held"))[-1:]
     return closed.unionByName(spark.read.parquet(still_open[0][1])) if still_open else closed

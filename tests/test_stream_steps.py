@@ -1,11 +1,13 @@
 """The steps of the stream jobs over rows built here."""
 
+import os
 import random
 import threading
 from datetime import datetime, timedelta
 
 from eventide.plans import streams
 from eventide.streaming import transforms as T
+from eventide.streaming.runner import stage_in_order
 
 START = datetime(2026, 3, 2)
 
@@ -51,6 +53,14 @@ def test_users_are_not_sent_through_the_driver_to_match_purchases(spark):
     assert "Broadcast" not in orders._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_run_of_a_sorted_table_has_files_for_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventide.streaming.runner.FILE_ROWS", 10)
+    runs = stage_in_order(spark.range(0, 4000, 1, 2), ["id"], str(tmp_path), 4, partitions=8)
+    assert len(runs) == 4
+    for run in runs:
+        assert len([f for f in os.listdir(run) if f.endswith(".parquet")]) >= 8
+
+
 def test_queries_of_a_job_work_side_by_side(spark):
     met = threading.Barrier(2, timeout=60)
 
