@@ -411,7 +411,7 @@ def stream_first_match_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         purchases = records.purchase_messages(stream.where(F.col("topic") == "purchases"))
         return T.messages_by_id(users, purchases)
     out = run_fed_stream(spark, "stream_first_match", both, TOPIC_ORDER,
-                         _batch_sink(transform, write_first_matches))
+                         _batch_sink(transform, write_first_matches), batch_rows=JOIN_BATCH_ROWS)
     return read_batches(spark, os.path.join(out, "orders"), FIRST_MATCHES)
 
 

@@ -5,11 +5,14 @@ import random
 import threading
 from datetime import datetime, timedelta
 
+from eventide.operators import joins
 from eventide.plans import streams
 from eventide.streaming import transforms as T
 from eventide.streaming.runner import stage_in_order
 
 START = datetime(2026, 3, 2)
+MESSAGES = ("uid int, topic string, timestamp timestamp, partition int, offset bigint, "
+            "address string, product string")
 
 
 def _purchases(spark, rows):
@@ -45,6 +48,26 @@ def test_a_frequent_users_windows_are_cut_into_chunks(spark):
     assert sorted(both.collect()) == sorted(T.count_window_averages(whole).collect())
 
 
+def test_first_matches_over_batches_equal_those_of_all_messages(spark, tmp_path):
+    rng = random.Random(5)
+    rows = []
+    for i in range(120):
+        topic = rng.choice(["users", "purchases", "purchases"])
+        rows.append((rng.randrange(12), topic, START + timedelta(seconds=i // 2), i % 3, i,
+                     f"{i} Elm St" if topic == "users" else None,
+                     f"lamp {i}" if topic == "purchases" else None))
+    rows.sort(key=lambda r: r[2:3] + r[1:2] + r[3:5])
+    for batch, start in enumerate(range(0, 120, 30)):
+        streams.write_first_matches(spark.createDataFrame(rows[start:start + 30], MESSAGES), batch,
+                                    str(tmp_path))
+    every = spark.createDataFrame(rows, MESSAGES)
+    expected = joins.first_match_orders(
+        every.where("topic = 'users'").withColumnRenamed("uid", "id"),
+        every.where("topic = 'purchases'"))
+    got = streams.read_batches(spark, str(tmp_path / "orders"), streams.FIRST_MATCHES)
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
 def test_users_are_not_sent_through_the_driver_to_match_purchases(spark):
     purchases = spark.createDataFrame([(1, "lamp"), (2, "pen")], "uid int, product string")
     users = spark.createDataFrame([(1, "1 Elm St")], "id int, address string")
